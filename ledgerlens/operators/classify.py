@@ -63,15 +63,16 @@ def rule_account_classes(facts: DataFrame, tax: TaxonomyIndex) -> DataFrame:
         .when(cls.isNotNull(), F.lit(0.5))
         .alias("confidence"),
     )
+    anc = tax.ancestors_expr("class_code")
     return out.select(
         "filing_id",
         "code",
         "norm_name",
         "nature",
         "class_code",
-        tax.ancestor_expr("class_code", 1).alias("level1"),
-        tax.ancestor_expr("class_code", 2).alias("level2"),
-        tax.ancestor_expr("class_code", 3).alias("level3"),
+        anc["l1"].alias("level1"),
+        anc["l2"].alias("level2"),
+        anc["l3"].alias("level3"),
         "hits",
         "confidence",
     )

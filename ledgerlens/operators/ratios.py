@@ -32,14 +32,25 @@ def _mean_non_null(*cols: Column) -> Column:
     return F.when(n > 0, s / n)
 
 
-def balance_sheet_ratios(wide: DataFrame) -> DataFrame:
-    """Liquidity, leverage and capital-structure ratios per company-year."""
+BS_RATIO_COLUMNS = [
+    "current", "quick", "cash_ratio", "general", "debt_ratio", "debt_pct", "short_term_share", "fixed_to_equity",
+    "fixed_to_long_funds", "debt_to_equity", "equity_share", "working_capital", "working_capital_to_assets",
+    "solvency",
+]
+PROFIT_COLUMNS = [
+    "gross_margin", "operating_margin", "net_margin", "ebitda", "ebitda_margin", "roa", "roe", "roic",
+    "asset_turnover", "equity_turnover", "equity_multiplier", "dupont_roe",
+]
+
+
+def with_bs_ratios(df: DataFrame) -> DataFrame:
+    """Add the balance sheet ratios to a frame holding the named components."""
     c = F.col
     ca, ncas, cl, ncl = c("current_assets"), c("non_current_assets"), c("current_liabilities"), c("non_current_liabilities")
     a, l, e = c("assets"), c("liabilities"), c("equity")
     wc = (ca - cl).cast(TOTAL)
-    return wide.select(
-        *CY,
+    return df.select(
+        "*",
         ratio(ca, cl).alias("current"),
         ratio(ca - c("inventory"), cl).alias("quick"),
         ratio(c("cash"), cl).alias("cash_ratio"),
@@ -57,26 +68,48 @@ def balance_sheet_ratios(wide: DataFrame) -> DataFrame:
     )
 
 
+def balance_sheet_ratios(wide: DataFrame) -> DataFrame:
+    """Liquidity, leverage and capital-structure ratios per company-year."""
+    return with_bs_ratios(wide).select(*CY, *BS_RATIO_COLUMNS)
+
+
+def _points(value: Column, edges: list[tuple[float, int]], higher_is_better: bool = True) -> Column:
+    e = None
+    for edge, pts in edges:
+        cond = value >= edge if higher_is_better else value <= edge
+        e = F.when(cond, pts) if e is None else e.when(cond, pts)
+    return F.when(value.isNull(), F.lit(None)).otherwise(e.otherwise(0)).cast("int")
+
+
+# Points for the current ratio (>= edge) and the debt ratio (<= edge).
+LIQUIDITY_POINTS = [(1.5, 100), (1.0, 70), (0.5, 40)]
+DEBT_POINTS = [(0.3, 100), (0.5, 70), (0.7, 40)]
+# Points for return on equity and net margin, in percent (>= edge).
+ROE_POINTS = [(20, 100), (15, 80), (10, 60), (5, 40), (0, 20)]
+MARGIN_POINTS = [(20, 100), (10, 70), (5, 50), (0, 30)]
+
+
+def with_health(df: DataFrame) -> DataFrame:
+    """Add liquidity and debt points, the health score and its grade."""
+    lp = _points(F.col("current"), LIQUIDITY_POINTS)
+    dp = _points(F.col("debt_ratio"), DEBT_POINTS, higher_is_better=False)
+    d = df.select("*", lp.alias("liquidity_points"), dp.alias("debt_points"))
+    d = d.select("*", _mean_non_null(F.col("liquidity_points"), F.col("debt_points")).alias("health_score"))
+    return d.select("*", _grade(F.col("health_score")).alias("health_grade"))
+
+
 def financial_health(bs_ratios: DataFrame) -> DataFrame:
     """Health score from the current ratio and the debt ratio, with its grade."""
-    cur, debt = F.col("current"), F.col("debt_ratio")
-    lp = F.when(cur.isNull(), F.lit(None)).when(cur >= 1.5, 100).when(cur >= 1, 70).when(cur >= 0.5, 40).otherwise(0)
-    dp = F.when(debt.isNull(), F.lit(None)).when(debt <= 0.3, 100).when(debt <= 0.5, 70).when(debt <= 0.7, 40).otherwise(0)
-    d = bs_ratios.select(*CY, lp.cast("int").alias("liquidity_points"), dp.cast("int").alias("debt_points"))
-    score = _mean_non_null(F.col("liquidity_points"), F.col("debt_points"))
-    return d.withColumn("health_score", score).withColumn("grade", _grade(F.col("health_score")))
+    return with_health(bs_ratios).select(
+        *CY, "liquidity_points", "debt_points", "health_score", F.col("health_grade").alias("grade")
+    )
 
 
-def profitability_ratios(income: DataFrame, wide: DataFrame) -> DataFrame:
-    """Margins, returns, turnover and DuPont per company-year.
+def with_profitability(df: DataFrame) -> DataFrame:
+    """Add margins, returns, turnover and DuPont to a frame joining both statements.
 
-    Full outer join of the two statements; a missing side counts as zeros.
+    Missing statement values count as zero.
     """
-    i = income.select(
-        *CY, "net_revenue", "net_income", "ebit", "gross_margin", "operating_margin", "net_margin"
-    )
-    w = wide.select(*CY, "assets", "equity", "current_liabilities")
-    j = i.join(w, CY, "full")
     z = F.lit(0).cast(TOTAL)
 
     def c(n: str) -> Column:
@@ -86,8 +119,9 @@ def profitability_ratios(income: DataFrame, wide: DataFrame) -> DataFrame:
         return F.coalesce(F.col(n), F.lit(0.0))
 
     rev, ni, ebit, a, e, cl = c("net_revenue"), c("net_income"), c("ebit"), c("assets"), c("equity"), c("current_liabilities")
-    s = j.select(
-        *CY,
+    others = [x for x in df.columns if x not in ("gross_margin", "operating_margin", "net_margin")]
+    s = df.select(
+        *others,
         zd("gross_margin").alias("gross_margin"),
         zd("operating_margin").alias("operating_margin"),
         zd("net_margin").alias("net_margin"),
@@ -100,24 +134,39 @@ def profitability_ratios(income: DataFrame, wide: DataFrame) -> DataFrame:
         ratio(rev, e).alias("equity_turnover"),
         ratio(a, e).alias("equity_multiplier"),
     )
-    return s.withColumn(
-        "dupont_roe",
-        F.col("net_margin") / 100.0 * F.col("asset_turnover") * F.col("equity_multiplier") * 100.0,
+    return s.select(
+        "*",
+        (F.col("net_margin") / 100.0 * F.col("asset_turnover") * F.col("equity_multiplier") * 100.0).alias("dupont_roe"),
+    )
+
+
+def profitability_ratios(income: DataFrame, wide: DataFrame) -> DataFrame:
+    """Margins, returns, turnover and DuPont per company-year.
+
+    Full outer join of the two statements; a missing side counts as zeros.
+    """
+    i = income.select(*CY, "net_revenue", "net_income", "ebit", "gross_margin", "operating_margin", "net_margin")
+    w = wide.select(*CY, "assets", "equity", "current_liabilities")
+    return with_profitability(i.join(w, CY, "full")).select(*CY, *PROFIT_COLUMNS)
+
+
+def with_profitability_grade(df: DataFrame) -> DataFrame:
+    """Add ROE and margin points, the profitability score and its grade."""
+    d = df.select(
+        "*",
+        _points(F.col("roe"), ROE_POINTS).alias("roe_points"),
+        _points(F.col("net_margin"), MARGIN_POINTS).alias("margin_points"),
     )
+    d = d.select("*", _mean_non_null(F.col("roe_points"), F.col("margin_points")).alias("profitability_score"))
+    return d.select("*", _grade(F.col("profitability_score")).alias("profitability_grade"))
 
 
 def profitability_grade(prof: DataFrame) -> DataFrame:
     """Profitability score from ROE and net margin, with its grade."""
-    roe, m = F.col("roe"), F.col("net_margin")
-    rp = (
-        F.when(roe.isNull(), F.lit(None))
-        .when(roe >= 20, 100).when(roe >= 15, 80).when(roe >= 10, 60).when(roe >= 5, 40).when(roe >= 0, 20)
-        .otherwise(0)
+    return with_profitability_grade(prof).select(
+        *CY, "roe_points", "margin_points",
+        F.col("profitability_score").alias("score"), F.col("profitability_grade").alias("grade"),
     )
-    mp = F.when(m.isNull(), F.lit(None)).when(m >= 20, 100).when(m >= 10, 70).when(m >= 5, 50).when(m >= 0, 30).otherwise(0)
-    d = prof.select(*CY, rp.cast("int").alias("roe_points"), mp.cast("int").alias("margin_points"))
-    d = d.withColumn("score", _mean_non_null(F.col("roe_points"), F.col("margin_points")))
-    return d.withColumn("grade", _grade(F.col("score")))
 
 
 def kanitz(wide: DataFrame, bs_ratios: DataFrame, prof: DataFrame, income: DataFrame, variant: str = "published") -> DataFrame:

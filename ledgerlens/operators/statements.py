@@ -36,26 +36,36 @@ BS_COMPONENTS = [
 ]
 
 
-def balance_sheet(classified: DataFrame, tax: TaxonomyIndex, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Balance sheet per company and year at taxonomy levels 1 to 3.
+def class_sums(classified: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Natural and debit-positive sums per (company, year, class).
 
-    One row per (company_id, year, node) for every node that is the class or an
-    ancestor of a classified row; each node is counted once.  Every row also
-    carries the company-year's assets, liabilities, equity and gap.
+    The one aggregate over the classified facts that both statements read, so
+    the heavy shuffle runs once per plan (the exchange is reused).
     """
     keys = CY + list(extra_keys)
-    per_class = (
-        classified.where(F.col("level1").isin("1", "2", "3"))
-        .groupBy(*keys, "class_code")
-        .agg(F.sum("natural_amount").alias("amt"))
+    return (
+        classified.where(F.col("class_code").isNotNull())
+        .groupBy(*keys, "class_code", "level1")
+        .agg(F.sum("natural_amount").alias("natural"), F.sum("debit_amount").alias("debit"))
     )
-    nodes = per_class.select(*keys, F.explode(tax.path_expr("class_code")).alias("node_code"), "amt")
+
+
+def balance_sheet(sums: DataFrame, tax: TaxonomyIndex, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Balance sheet per company and year at taxonomy levels 1 to 3.
+
+    Input is :func:`class_sums`.  One row per (company_id, year, node) for every
+    node that is the class or an ancestor of a classified row; each node is
+    counted once.  Every row also carries the company-year's assets,
+    liabilities, equity and gap.
+    """
+    keys = CY + list(extra_keys)
+    per_class = sums.where(F.col("level1").isin("1", "2", "3"))
+    nodes = per_class.select(*keys, F.explode(tax.path_expr("class_code")).alias("node_code"), "natural")
     lvl = tax.level_expr("node_code")
     by_node = (
         nodes.where(lvl.between(1, 3))
         .groupBy(*keys, "node_code")
-        .agg(F.sum("amt").cast(TOTAL).alias("amount"))
-        .withColumn("level", tax.level_expr("node_code"))
+        .agg(F.sum("natural").cast(TOTAL).alias("amount"))
     )
     w = Window.partitionBy(*keys)
 
@@ -65,16 +75,15 @@ def balance_sheet(classified: DataFrame, tax: TaxonomyIndex, extra_keys: tuple[s
     out = by_node.select(
         *keys,
         "node_code",
-        F.col("level").cast("int").alias("level"),
+        tax.level_expr("node_code").cast("int").alias("level"),
         "amount",
         group("1").alias("assets"),
         group("2").alias("liabilities"),
         group("3").alias("equity"),
     )
     le = (F.col("liabilities") + F.col("equity")).cast(TOTAL)
-    return out.withColumn("liabilities_equity", le).withColumn(
-        "gap", (F.col("assets") - F.col("liabilities_equity")).cast(TOTAL)
-    )
+    gap = (F.col("assets") - F.col("liabilities") - F.col("equity")).cast(TOTAL)
+    return out.select("*", le.alias("liabilities_equity"), gap.alias("gap"))
 
 
 def balance_sheet_wide(bs: DataFrame) -> DataFrame:
@@ -88,17 +97,17 @@ def balance_sheet_wide(bs: DataFrame) -> DataFrame:
     return g.select(*CY, *[n for n, _ in BS_COMPONENTS], "gap")
 
 
-def income_statement(classified: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def income_statement(sums: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Income statement per company and year with subtotals and margins.
 
-    D(x) is the debit-positive sum of rows classed x or below; revenues are
-    credit-natured, so they enter negated.  One conditional aggregate.
+    Input is :func:`class_sums`.  D(x) is the debit-positive sum of rows
+    classed x or below; revenues are credit-natured, so they enter negated.
     """
     keys = CY + list(extra_keys)
-    src = classified.where(F.col("level1").isin("4", "5", "6"))
+    src = sums.where(F.col("level1").isin("4", "5", "6"))
 
     def D(node: str) -> Column:
-        return F.coalesce(F.sum(F.when(is_under("class_code", node), F.col("debit_amount"))), F.lit(0)).cast(TOTAL)
+        return F.coalesce(F.sum(F.when(is_under("class_code", node), F.col("debit"))), F.lit(0)).cast(TOTAL)
 
     g = src.groupBy(*keys).agg(
         D("4.01").alias("d401"),
@@ -110,39 +119,32 @@ def income_statement(classified: DataFrame, extra_keys: tuple[str, ...] = ()) ->
         D("6.02").alias("d602"),
     )
     c = F.col
+    net_revenue = -c("d401") - c("d402")
+    gross_profit = net_revenue - c("d5")
+    operating_profit = gross_profit - c("d601")
+    ebit = operating_profit + c("d60103")
+    finance_result = -c("d403") - c("d60103")
+    pre_tax = ebit + finance_result
+    net_income = pre_tax - c("d602")
     s = g.select(
         *keys,
         (-c("d401")).cast(TOTAL).alias("gross_revenue"),
         c("d402").alias("deductions"),
+        net_revenue.cast(TOTAL).alias("net_revenue"),
         c("d5").alias("cost"),
+        gross_profit.cast(TOTAL).alias("gross_profit"),
         c("d601").alias("operating_expenses"),
+        operating_profit.cast(TOTAL).alias("operating_profit"),
         c("d60103").alias("finance_cost"),
+        ebit.cast(TOTAL).alias("ebit"),
         (-c("d403")).cast(TOTAL).alias("finance_income"),
+        finance_result.cast(TOTAL).alias("finance_result"),
+        pre_tax.cast(TOTAL).alias("pre_tax"),
         c("d602").alias("income_tax"),
+        net_income.cast(TOTAL).alias("net_income"),
     )
-    s = s.withColumn("net_revenue", (c("gross_revenue") - c("deductions")).cast(TOTAL))
-    s = s.withColumn("gross_profit", (c("net_revenue") - c("cost")).cast(TOTAL))
-    s = s.withColumn("operating_profit", (c("gross_profit") - c("operating_expenses")).cast(TOTAL))
-    s = s.withColumn("ebit", (c("operating_profit") + c("finance_cost")).cast(TOTAL))
-    s = s.withColumn("finance_result", (c("finance_income") - c("finance_cost")).cast(TOTAL))
-    s = s.withColumn("pre_tax", (c("ebit") + c("finance_result")).cast(TOTAL))
-    s = s.withColumn("net_income", (c("pre_tax") - c("income_tax")).cast(TOTAL))
     return s.select(
-        *keys,
-        "gross_revenue",
-        "deductions",
-        "net_revenue",
-        "cost",
-        "gross_profit",
-        "operating_expenses",
-        "operating_profit",
-        "finance_cost",
-        "ebit",
-        "finance_income",
-        "finance_result",
-        "pre_tax",
-        "income_tax",
-        "net_income",
+        "*",
         pct_or_zero("gross_profit", "net_revenue").alias("gross_margin"),
         pct_or_zero("operating_profit", "net_revenue").alias("operating_margin"),
         pct_or_zero("net_income", "net_revenue").alias("net_margin"),

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions.text import normalize_words
 
@@ -26,7 +25,7 @@ NATURE_ROOTS = {"01": ("1",), "02": ("2",), "03": ("3",), "04": ("4", "5", "6")}
 # Class a nature falls back to when no keyword hits.
 NATURE_DEFAULT = {"01": "1", "02": "2", "03": "3"}
 
-MAX_HOPS = 16
+MAX_HOPS = 8
 MAX_NODES = 10_000
 
 
@@ -101,31 +100,34 @@ class TaxonomyIndex:
     """
 
     def __init__(self, taxonomy: DataFrame):
-        paths = taxonomy_paths(taxonomy)
-        kw = taxonomy.select(
-            "code", "name", "parent_code", "position", normalize_words("keywords").alias("kw")
-        )
         rows = (
-            paths.join(kw, "code")
-            .select("code", "name", "parent_code", "level", "position", "kw", "path_codes", "is_leaf")
+            taxonomy.select(
+                "code", "name", "parent_code", "level", "position", normalize_words("keywords").alias("kw")
+            )
             .limit(MAX_NODES + 1)
             .collect()
         )
         if len(rows) > MAX_NODES:
             raise ValueError(f"taxonomy has more than {MAX_NODES} nodes")
-        self.nodes: dict[str, Node] = {
-            r["code"]: Node(
+        by_code = {r["code"]: r for r in rows}
+        parents = {r["parent_code"] for r in rows if r["parent_code"] is not None}
+        self.nodes: dict[str, Node] = {}
+        for r in rows:
+            path = [r["code"]]
+            nxt = r["parent_code"]
+            while nxt is not None and nxt in by_code and nxt not in path:
+                path.insert(0, nxt)
+                nxt = by_code[nxt]["parent_code"]
+            self.nodes[r["code"]] = Node(
                 code=r["code"],
                 name=r["name"],
                 level=int(r["level"]),
                 position=int(r["position"]),
                 parent=r["parent_code"],
                 keywords=tuple(r["kw"] or ()),
-                path=tuple(r["path_codes"]),
-                is_leaf=bool(r["is_leaf"]),
+                path=tuple(path),
+                is_leaf=r["code"] not in parents,
             )
-            for r in rows
-        }
 
     # ---- lookups -------------------------------------------------------
     def leaves(self, roots: tuple[str, ...] | None = None) -> list[Node]:
@@ -143,49 +145,63 @@ class TaxonomyIndex:
         return None
 
     # ---- expressions ---------------------------------------------------
-    def _code_map(self, values: dict[str, object], value_type: str) -> Column:
-        if not values:
-            return F.lit(None).cast(f"map<string,{value_type}>")
-        items = []
-        for k in sorted(values):
-            items += [F.lit(k), F.lit(values[k])]
-        return F.create_map(*items)
+    # Lookups are compiled to one SQL literal each, so building a plan costs a
+    # single parse instead of one gateway call per node.
+    def _map_expr(self, entries: list[tuple[str, str]], value_type: str) -> str:
+        if not entries:
+            return f"CAST(NULL AS MAP<STRING,{value_type}>)"
+        return "map(" + ", ".join(f"{sql_str(k)}, {v}" for k, v in entries) + ")"
+
+    def ancestors_expr(self, code: str | Column) -> Column:
+        """Struct (l1, l2, l3) of the ancestors of ``code`` at levels 1 to 3."""
+        entries = []
+        for k in sorted(self.nodes):
+            parts = ", ".join(f"'l{lv}', {sql_str(self.ancestor(k, lv))}" for lv in (1, 2, 3))
+            entries.append((k, f"named_struct({parts})"))
+        return _lookup(self._map_expr(entries, "STRUCT<l1:STRING,l2:STRING,l3:STRING>"), code)
 
     def ancestor_expr(self, code: str | Column, level: int) -> Column:
         """Ancestor of ``code`` at ``level`` (itself included), null otherwise."""
-        c = F.col(code) if isinstance(code, str) else code
-        m = {k: a for k in self.nodes if (a := self.ancestor(k, level)) is not None}
-        return F.try_element_at(self._code_map(m, "string"), c)
+        return self.ancestors_expr(code)[f"l{level}"]
 
     def level_expr(self, code: str | Column) -> Column:
-        c = F.col(code) if isinstance(code, str) else code
-        return F.try_element_at(self._code_map({k: n.level for k, n in self.nodes.items()}, "int"), c)
+        entries = [(k, str(n.level)) for k, n in sorted(self.nodes.items())]
+        return _lookup(self._map_expr(entries, "INT"), code)
 
     def position_expr(self, code: str | Column) -> Column:
-        c = F.col(code) if isinstance(code, str) else code
-        return F.try_element_at(self._code_map({k: n.position for k, n in self.nodes.items()}, "int"), c)
+        entries = [(k, str(n.position)) for k, n in sorted(self.nodes.items())]
+        return _lookup(self._map_expr(entries, "INT"), code)
 
     def path_expr(self, code: str | Column) -> Column:
         """Class code and its ancestors (root first), as an array."""
-        c = F.col(code) if isinstance(code, str) else code
+        entries = [(k, "array(" + ", ".join(sql_str(p) for p in n.path) + ")") for k, n in sorted(self.nodes.items())]
+        return _lookup(self._map_expr(entries, "ARRAY<STRING>"), code)
+
+    def leaf_array_sql(self, roots: tuple[str, ...] | None) -> str:
+        leaves = self.leaves(roots)
+        if not leaves:
+            return "CAST(NULL AS ARRAY<STRUCT<code:STRING,negpos:INT,kw:ARRAY<STRING>>>)"
         items = []
-        for k in sorted(self.nodes):
-            items += [F.lit(k), F.array(*[F.lit(p) for p in self.nodes[k].path])]
-        return F.try_element_at(F.create_map(*items), c)
+        for n in leaves:
+            kw = "CAST(array(" + ", ".join(sql_str(k) for k in n.keywords) + ") AS ARRAY<STRING>)"
+            items.append(f"named_struct('code', {sql_str(n.code)}, 'negpos', {-n.position}, 'kw', {kw})")
+        return "array(" + ", ".join(items) + ")"
 
     def leaf_array(self, roots: tuple[str, ...]) -> Column:
         """Literal array of (code, negpos, kw) structs for the leaves under ``roots``."""
-        structs = [
-            F.struct(
-                F.lit(n.code).alias("code"),
-                F.lit(-n.position).alias("negpos"),
-                F.array(*[F.lit(k) for k in n.keywords]).cast(T.ArrayType(T.StringType())).alias("kw"),
-            )
-            for n in self.leaves(roots)
-        ]
-        if not structs:
-            return F.lit(None).cast("array<struct<code:string,negpos:int,kw:array<string>>>")
-        return F.array(*structs)
+        return F.expr(self.leaf_array_sql(roots))
 
     def all_leaf_array(self) -> Column:
-        return self.leaf_array(tuple(sorted({n.root for n in self.nodes.values()})))
+        return F.expr(self.leaf_array_sql(None))
+
+
+def sql_str(v: str | None) -> str:
+    """A Python string as a SQL string literal (or NULL)."""
+    if v is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _lookup(map_sql: str, code: str | Column) -> Column:
+    c = F.col(code) if isinstance(code, str) else code
+    return F.try_element_at(F.expr(map_sql), c)

@@ -24,21 +24,26 @@ TOLERANCE_PRESETS = {
 SWEEP_TOLERANCES = (0.1, 0.5, 1.0, 2.0, 5.0, 10.0, 15.0, 20.0)
 
 
+def with_equation(df: DataFrame, abs_tol: float = 0.0, pct_tol: float | None = 1.0) -> DataFrame:
+    """Add gap_pct and valid to a frame holding assets and gap."""
+    gap = F.col("gap")
+    gap_pct = F.when(
+        F.col("assets") != 0, F.abs(gap).cast("double") / F.abs(F.col("assets")).cast("double") * 100.0
+    )
+    d = df.select("*", gap_pct.alias("gap_pct"))
+    valid = F.abs(gap) <= F.lit(abs_tol).cast(TOTAL)
+    if pct_tol is not None:
+        valid = valid | (F.col("gap_pct").isNotNull() & (F.col("gap_pct") <= F.lit(float(pct_tol))))
+    return d.select("*", F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
 def check_equation(wide: DataFrame, abs_tol: float = 0.0, pct_tol: float | None = 1.0) -> DataFrame:
     """Assets = liabilities + equity per company-year under both tolerances.
 
     At zero assets the percent gap is null and only ``abs_tol`` applies.
     """
-    gap = F.col("gap")
-    gap_pct = F.when(F.col("assets") != 0, F.abs(gap).cast("double") / F.abs(F.col("assets")).cast("double") * 100.0)
-    valid = F.abs(gap) <= F.lit(abs_tol).cast(TOTAL)
-    if pct_tol is not None:
-        valid = valid | (F.col("gap_pct").isNotNull() & (F.col("gap_pct") <= F.lit(float(pct_tol))))
-    return (
-        wide.select("company_id", "year", "assets", "liabilities", "equity", "gap")
-        .withColumn("gap_pct", gap_pct)
-        .withColumn("valid", F.coalesce(valid, F.lit(False)))
-    )
+    base = wide.select("company_id", "year", "assets", "liabilities", "equity", "gap")
+    return with_equation(base, abs_tol, pct_tol)
 
 
 def equation_summary(checked: DataFrame, classified: DataFrame) -> DataFrame:

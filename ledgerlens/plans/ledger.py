@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.joins import RowBound
-from ledgerlens.operators import classify, prepare, ratios, statements, validate
+from ledgerlens.operators import classify, labels, prepare, ratios, statements, validate
 from ledgerlens.operators.taxonomy import TaxonomyIndex
 from ledgerlens.sources.tables import Tables, load_tables
 
@@ -70,10 +70,35 @@ class Ledger:
     def classified(self) -> DataFrame:
         return classify.classify_balances(self.year_end, self.classes)
 
+    # ---- label sources -------------------------------------------------
+    @cached_property
+    def rules(self) -> labels.RuleBook:
+        return labels.RuleBook(self.t.dictionaries)
+
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        return labels.dictionary_classification(self.classes, self.rules, self.tax)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return labels.latest_reviews(self.t.reviewed_labels)
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        return labels.resolve_best_label(self.dictionary, self.t.reviewed_labels)
+
+    @cached_property
+    def finalized(self) -> DataFrame:
+        return labels.finalize_labels(self.resolved, self.tax)
+
     # ---- statements ----------------------------------------------------
+    @cached_property
+    def class_sums(self) -> DataFrame:
+        return statements.class_sums(self.classified)
+
     @cached_property
     def balance_sheet(self) -> DataFrame:
-        return statements.balance_sheet(self.classified, self.tax)
+        return statements.balance_sheet(self.class_sums, self.tax)
 
     @cached_property
     def wide(self) -> DataFrame:
@@ -81,7 +106,7 @@ class Ledger:
 
     @cached_property
     def income(self) -> DataFrame:
-        return statements.income_statement(self.classified)
+        return statements.income_statement(self.class_sums)
 
     # ---- checks and ratios ---------------------------------------------
     def equation(self, abs_tol: float = 0.0, pct_tol: float | None = 1.0) -> DataFrame:
@@ -109,18 +134,20 @@ class Ledger:
     # ---- the company profile ---------------------------------------------
     @cached_property
     def profile(self) -> DataFrame:
-        """One row per company-year of the balance sheet with checks, ratios and grades."""
+        """One row per company-year of the balance sheet with checks, ratios and grades.
+
+        Built as one join of the two statements followed by projections, so the
+        plan holds each statement once.
+        """
         cy = ["company_id", "year"]
-        eq = self.equation().select(*cy, "assets", "liabilities", "equity", "gap", "gap_pct", "valid")
-        inc = self.income.select(*cy, "net_revenue", "net_income")
-        r = self.bs_ratios.select(*cy, "current", "quick", "cash_ratio", "general", "debt_ratio")
-        p = self.profitability.select(*cy, "roa", "roe", "roic", "net_margin")
-        h = self.health.select(*cy, "health_score", F.col("grade").alias("health_grade"))
-        g = self.profit_grade.select(
-            *cy, F.col("score").alias("profitability_score"), F.col("grade").alias("profitability_grade")
+        inc = self.income.select(
+            *cy, "net_revenue", "net_income", "ebit", "gross_margin", "operating_margin", "net_margin"
+        )
+        j = validate.with_equation(self.wide.join(inc, cy, "left"))
+        j = ratios.with_profitability_grade(
+            ratios.with_profitability(ratios.with_health(ratios.with_bs_ratios(j)))
         )
-        out = eq.join(inc, cy, "left").join(r, cy, "left").join(p, cy, "left").join(h, cy, "left").join(g, cy, "left")
-        return out.select(
+        return j.select(
             *cy, "assets", "liabilities", "equity", "gap", "gap_pct", "valid", "net_revenue", "net_income",
             "current", "quick", "cash_ratio", "general", "debt_ratio", "roa", "roe", "roic", "net_margin",
             "health_score", "health_grade", "profitability_score", "profitability_grade",

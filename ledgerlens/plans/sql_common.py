@@ -37,7 +37,8 @@ cur AS (
 ACC = """
 acc AS (
   SELECT filing_id, code, bool_or(is_leaf) AS has_leaf, min(nature) AS nature,
-         min(name) FILTER (WHERE is_leaf) AS leaf_name, min(nature) FILTER (WHERE is_leaf) AS leaf_nature
+         min(name) FILTER (WHERE is_leaf) AS leaf_name, min(nature) FILTER (WHERE is_leaf) AS leaf_nature,
+         min(depth) AS depth
   FROM accounts WHERE code IS NOT NULL GROUP BY filing_id, code
 )"""
 
@@ -333,3 +334,83 @@ def with_ctes(*parts: str) -> str:
 CORE = (CURRENT, ACC, YEB, TAX, RULES, CLASSIFIED)
 STATEMENTS = CORE + (BS, WIDE, INCOME)
 SCORES = STATEMENTS + (EQUATION, RATIOS, HEALTH, PROFIT, PGRADE, PROFILE)
+
+
+DICTIONARY = """
+dict AS (
+  SELECT position, target_code,
+         list_filter(list_transform(include, lambda w: {nw}), lambda w: w IS NOT NULL) AS inc,
+         list_filter(list_transform(veto, lambda w: {nw}), lambda w: w IS NOT NULL) AS veto
+  FROM dictionaries
+),
+opened AS (
+  SELECT r.*, (r.class_code IS NULL OR r.class_code IN (SELECT code FROM taxonomy WHERE level = 1)) AS is_open
+  FROM rules r
+),
+fired AS (
+  SELECT filing_id, code, position, target_code FROM (
+    SELECT o.filing_id, o.code, d.position, d.target_code,
+           row_number() OVER (PARTITION BY o.filing_id, o.code ORDER BY d.position) AS rn
+    FROM opened o JOIN dict d
+      ON len(list_filter(d.inc, lambda w: contains(o.norm_name, w))) > 0
+     AND len(list_filter(d.veto, lambda w: contains(o.norm_name, w))) = 0
+    WHERE o.is_open) x WHERE rn = 1
+),
+dcls AS (
+  SELECT o.filing_id, o.code,
+         CASE WHEN f.position IS NOT NULL THEN f.target_code ELSE o.class_code END AS class_code,
+         CASE WHEN f.position IS NOT NULL THEN 'dictionary' WHEN NOT o.is_open THEN 'rules'
+              WHEN o.class_code IS NOT NULL THEN 'nature' END AS method,
+         CAST(f.position AS INTEGER) AS rule_position,
+         CASE WHEN f.position IS NOT NULL THEN CAST(0.75 AS DOUBLE) ELSE o.confidence END AS confidence
+  FROM opened o LEFT JOIN fired f USING (filing_id, code)
+)""".format(nw=norm("w"))
+
+RESOLVED = """
+cand AS (
+  SELECT filing_id, code, label AS class_code, 'review' AS method, 1 AS rnk, CAST(1.0 AS DOUBLE) AS confidence, reviewed_at AS t
+  FROM reviewed_labels
+  UNION ALL
+  SELECT filing_id, code, class_code, method,
+         CASE method WHEN 'dictionary' THEN 2 WHEN 'rules' THEN 3 ELSE 4 END, confidence, NULL
+  FROM dcls WHERE class_code IS NOT NULL
+),
+resolved AS (
+  SELECT filing_id, code, class_code, method, CAST(confidence AS DOUBLE) AS confidence,
+         CAST(candidates AS INTEGER) AS candidates FROM (
+    SELECT *, row_number() OVER (PARTITION BY filing_id, code
+                                 ORDER BY rnk, confidence DESC NULLS LAST, t DESC NULLS LAST, class_code) AS rn,
+           count(*) OVER (PARTITION BY filing_id, code) AS candidates
+    FROM cand) x WHERE rn = 1
+)"""
+
+FINAL = """
+final AS (
+  SELECT r.filing_id, r.code, r.class_code AS final_class,
+         CAST(CASE WHEN r.class_code IS NULL THEN 0 ELSE coalesce(t.level, 0) END AS INTEGER) AS depth_reached,
+         r.confidence,
+         CASE WHEN r.confidence IS NULL THEN 'none' WHEN r.confidence >= 0.95 THEN 'very_high'
+              WHEN r.confidence >= 0.90 THEN 'high' WHEN r.confidence >= 0.80 THEN 'medium'
+              WHEN r.confidence >= 0.70 THEN 'low' ELSE 'very_low' END AS band
+  FROM resolved r LEFT JOIN taxonomy t ON t.code = r.class_code
+)"""
+
+ACCLAB = """
+acclab AS (
+  SELECT r.filing_id, r.code, r.nature, r.norm_name, coalesce(f.depth_reached, 0) AS depth_reached, f.confidence,
+         f.band, f.final_class, CAST(fl.period // 100 AS INTEGER) AS year, fl.state
+  FROM rules r LEFT JOIN final f USING (filing_id, code) LEFT JOIN filings fl USING (filing_id)
+)"""
+
+TRUTH = """
+truth AS (
+  SELECT filing_id, code, label FROM (
+    SELECT *, row_number() OVER (PARTITION BY filing_id, code ORDER BY reviewed_at DESC, label) AS rn
+    FROM reviewed_labels) x WHERE rn = 1
+),
+pairs AS (
+  SELECT t.filing_id, t.code, t.label AS truth, coalesce(d.class_code, 'none') AS prediction
+  FROM truth t LEFT JOIN dcls d USING (filing_id, code)
+)"""
+
+LABELS = (ACC, TAX, RULES, DICTIONARY)
