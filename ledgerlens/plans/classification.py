@@ -42,7 +42,7 @@ FROM sc WHERE score > 0
 
 def dictionary_classification(spark: SparkSession, path: str) -> DataFrame:
     """Rule classes with open accounts filled from the first firing dictionary rule."""
-    return Ledger(spark, path).dictionary
+    return Ledger.of(spark, path).dictionary
 
 
 DICTIONARY_CLASSIFICATION_SQL = _LAB + "SELECT * FROM dcls"
@@ -50,7 +50,7 @@ DICTIONARY_CLASSIFICATION_SQL = _LAB + "SELECT * FROM dcls"
 
 def inherit_from_children(spark: SparkSession, path: str) -> DataFrame:
     """Majority class of the classified leaf children of each summary account."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return labels.inherit_from_children(led.classes, led.t.accounts)
 
 
@@ -71,7 +71,7 @@ FROM b WHERE rn = 1
 
 def resolve_best_label(spark: SparkSession, path: str) -> DataFrame:
     """One label per account from reviewer and rule candidates."""
-    return Ledger(spark, path).resolved
+    return Ledger.of(spark, path).resolved
 
 
 RESOLVE_BEST_LABEL_SQL = _RES + "SELECT * FROM resolved"
@@ -79,7 +79,7 @@ RESOLVE_BEST_LABEL_SQL = _RES + "SELECT * FROM resolved"
 
 def finalize_labels(spark: SparkSession, path: str) -> DataFrame:
     """Deepest class reached, depth reached and confidence band per labelled account."""
-    return Ledger(spark, path).finalized
+    return Ledger.of(spark, path).finalized
 
 
 FINALIZE_LABELS_SQL = _FIN + "SELECT * FROM final"
@@ -87,7 +87,7 @@ FINALIZE_LABELS_SQL = _FIN + "SELECT * FROM final"
 
 def check_nature(spark: SparkSession, path: str) -> DataFrame:
     """Whether each account's declared nature agrees with its rule class."""
-    return validate.check_nature(Ledger(spark, path).classes)[0]
+    return validate.check_nature(Ledger.of(spark, path).classes)[0]
 
 
 CHECK_NATURE_SQL = S.with_ctes(S.ACC, S.TAX, S.RULES) + """
@@ -106,7 +106,7 @@ def _acc(led: Ledger) -> DataFrame:
 
 def classification_coverage(spark: SparkSession, path: str) -> DataFrame:
     """Share of leaf accounts reaching each taxonomy level: overall, by year, by state."""
-    return quality.coverage(_acc(Ledger(spark, path)))
+    return quality.coverage(_acc(Ledger.of(spark, path)))
 
 
 CLASSIFICATION_COVERAGE_SQL = _ACC + """
@@ -126,7 +126,7 @@ FROM g
 
 def coverage_funnel(spark: SparkSession, path: str) -> DataFrame:
     """By account depth, the share reaching each class level out of the level before."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return quality.coverage_funnel(_acc(led), led.facts)
 
 
@@ -145,7 +145,7 @@ FROM g
 
 def method_breakdown(spark: SparkSession, path: str) -> DataFrame:
     """Accounts and filings decided by each labelling method."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return quality.method_breakdown(led.resolved, led.classes)
 
 
@@ -165,19 +165,19 @@ FROM rows GROUP BY method
 
 def class_distribution(spark: SparkSession, path: str) -> DataFrame:
     """Per class: accounts, filings, share, mean year-end value, confidence and code shapes."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return quality.class_distribution(led.resolved, led.year_end, prepare.code_features(led.t.accounts))
 
 
 def filing_scorecard(spark: SparkSession, path: str) -> DataFrame:
     """Per filing: accounts by level and band, equation result and a coverage grade."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return quality.filing_scorecard(_acc(led), led.current, led.equation())
 
 
 def run_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per year and state, the headline measures of a classification run."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     acc = _acc(led)
     card = quality.filing_scorecard(acc, led.current, led.equation())
     return quality.run_summary(card, led.current, acc, led.t.reviewed_labels)
@@ -185,7 +185,7 @@ def run_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, path: str, min_confidence: float = 0.7) -> DataFrame:
     """Accounts a person should review: unclassified or below the confidence threshold."""
-    return quality.review_queue(_acc(Ledger(spark, path)), min_confidence)
+    return quality.review_queue(_acc(Ledger.of(spark, path)), min_confidence)
 
 
 REVIEW_QUEUE_SQL = _ACC + """
@@ -197,7 +197,7 @@ FROM acclab WHERE final_class IS NULL OR confidence IS NULL OR confidence < 0.7
 
 def unclassified_patterns(spark: SparkSession, path: str) -> DataFrame:
     """Rule misses by code shape, nature and likely cause."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return quality.unclassified_patterns(led.classes, prepare.code_features(led.t.accounts))
 
 
@@ -220,7 +220,7 @@ FROM m GROUP BY shape, nature, cause
 
 def unlabelled_balances(spark: SparkSession, path: str) -> DataFrame:
     """Year-end balances without any label, by nature and debit/credit side."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return quality.unlabelled_balances(led.year_end, led.resolved)
 
 
@@ -236,7 +236,7 @@ GROUP BY ALL
 
 def accuracy_by_level(spark: SparkSession, path: str) -> DataFrame:
     """Agreement of rule labels with reviewer labels at each taxonomy level."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return quality.accuracy_by_level(led.reviews, led.dictionary, led.tax)
 
 
@@ -264,7 +264,7 @@ def _pairs(led: Ledger) -> DataFrame:
 
 def classification_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Accuracy and weighted precision, recall and F1 of rule labels against reviewer labels."""
-    return quality.classification_metrics(_pairs(Ledger(spark, path)))
+    return quality.classification_metrics(_pairs(Ledger.of(spark, path)))
 
 
 CLASSIFICATION_METRICS_SQL = _PAIRS + """
@@ -285,7 +285,7 @@ FROM m
 
 def per_class_metrics(spark: SparkSession, path: str) -> DataFrame:
     """Support, hits, precision, recall and F1 per class."""
-    return quality.per_class_metrics(_pairs(Ledger(spark, path)))
+    return quality.per_class_metrics(_pairs(Ledger.of(spark, path)))
 
 
 PER_CLASS_METRICS_SQL = _PAIRS + """
@@ -305,7 +305,7 @@ FROM m
 
 def confusion_matrix(spark: SparkSession, path: str, top: int = 15) -> DataFrame:
     """Counts and row shares of truth versus prediction among the most frequent classes."""
-    return quality.confusion_matrix(_pairs(Ledger(spark, path)), top)
+    return quality.confusion_matrix(_pairs(Ledger.of(spark, path)), top)
 
 
 CONFUSION_MATRIX_SQL = _PAIRS + """
@@ -318,7 +318,7 @@ FROM pairs p JOIN top t USING (truth) GROUP BY p.truth, p.prediction
 
 def top_confusions(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     """The most common wrong (truth, prediction) pairs."""
-    return quality.top_confusions(_pairs(Ledger(spark, path)), k)
+    return quality.top_confusions(_pairs(Ledger.of(spark, path)), k)
 
 
 TOP_CONFUSIONS_SQL = _PAIRS + """

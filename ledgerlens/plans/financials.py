@@ -18,7 +18,7 @@ from ledgerlens.plans.ledger import Ledger
 
 def current_filings(spark: SparkSession, path: str) -> DataFrame:
     """Newest filing of each company, period and book, with how many it replaced."""
-    return Ledger(spark, path).current
+    return Ledger.of(spark, path).current
 
 
 CURRENT_FILINGS_SQL = S.with_ctes(S.CURRENT) + "SELECT * FROM cur"
@@ -26,7 +26,7 @@ CURRENT_FILINGS_SQL = S.with_ctes(S.CURRENT) + "SELECT * FROM cur"
 
 def year_end_balances(spark: SparkSession, path: str) -> DataFrame:
     """Signed year-end balance of every leaf account of every current filing."""
-    return Ledger(spark, path).year_end
+    return Ledger.of(spark, path).year_end
 
 
 YEAR_END_BALANCES_SQL = S.with_ctes(S.CURRENT, S.ACC, S.YEB) + "SELECT * FROM yeb"
@@ -34,7 +34,7 @@ YEAR_END_BALANCES_SQL = S.with_ctes(S.CURRENT, S.ACC, S.YEB) + "SELECT * FROM ye
 
 def rule_account_classes(spark: SparkSession, path: str) -> DataFrame:
     """Taxonomy class of each leaf account from its nature and name keywords."""
-    return Ledger(spark, path).classes
+    return Ledger.of(spark, path).classes
 
 
 RULE_ACCOUNT_CLASSES_SQL = S.with_ctes(S.ACC, S.TAX, S.RULES) + "SELECT * FROM rules"
@@ -42,7 +42,7 @@ RULE_ACCOUNT_CLASSES_SQL = S.with_ctes(S.ACC, S.TAX, S.RULES) + "SELECT * FROM r
 
 def classify_balances(spark: SparkSession, path: str) -> DataFrame:
     """Year-end leaf balances with their rule class and natural-signed amount."""
-    return Ledger(spark, path).classified
+    return Ledger.of(spark, path).classified
 
 
 CLASSIFY_BALANCES_SQL = S.with_ctes(*S.CORE) + "SELECT * FROM cb"
@@ -50,7 +50,7 @@ CLASSIFY_BALANCES_SQL = S.with_ctes(*S.CORE) + "SELECT * FROM cb"
 
 def balance_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Balance sheet per company-year at three taxonomy levels with the equation totals."""
-    return Ledger(spark, path).balance_sheet
+    return Ledger.of(spark, path).balance_sheet
 
 
 BALANCE_SHEET_SQL = S.with_ctes(*S.CORE, S.BS) + "SELECT * FROM bsheet"
@@ -58,7 +58,7 @@ BALANCE_SHEET_SQL = S.with_ctes(*S.CORE, S.BS) + "SELECT * FROM bsheet"
 
 def balance_sheet_wide(spark: SparkSession, path: str) -> DataFrame:
     """One row per company-year with the named balance sheet components."""
-    return Ledger(spark, path).wide
+    return Ledger.of(spark, path).wide
 
 
 BALANCE_SHEET_WIDE_SQL = S.with_ctes(*S.CORE, S.BS, S.WIDE) + "SELECT * FROM wide"
@@ -66,7 +66,7 @@ BALANCE_SHEET_WIDE_SQL = S.with_ctes(*S.CORE, S.BS, S.WIDE) + "SELECT * FROM wid
 
 def income_statement(spark: SparkSession, path: str) -> DataFrame:
     """Income statement per company-year with subtotals and margins."""
-    return Ledger(spark, path).income
+    return Ledger.of(spark, path).income
 
 
 INCOME_STATEMENT_SQL = S.with_ctes(*S.STATEMENTS) + "SELECT * FROM income"
@@ -74,7 +74,7 @@ INCOME_STATEMENT_SQL = S.with_ctes(*S.STATEMENTS) + "SELECT * FROM income"
 
 def check_equation(spark: SparkSession, path: str, abs_tol: float = 0.0, pct_tol: float | None = 1.0) -> DataFrame:
     """Assets = liabilities + equity per company-year under both tolerances."""
-    return Ledger(spark, path).equation(abs_tol, pct_tol)
+    return Ledger.of(spark, path).equation(abs_tol, pct_tol)
 
 
 CHECK_EQUATION_SQL = S.with_ctes(*S.STATEMENTS, S.EQUATION) + "SELECT * FROM equation"
@@ -82,7 +82,7 @@ CHECK_EQUATION_SQL = S.with_ctes(*S.STATEMENTS, S.EQUATION) + "SELECT * FROM equ
 
 def balance_sheet_ratios(spark: SparkSession, path: str) -> DataFrame:
     """Liquidity, leverage and capital-structure ratios per company-year."""
-    return Ledger(spark, path).bs_ratios
+    return Ledger.of(spark, path).bs_ratios
 
 
 BALANCE_SHEET_RATIOS_SQL = S.with_ctes(*S.STATEMENTS, S.RATIOS) + "SELECT * FROM bsr"
@@ -90,7 +90,7 @@ BALANCE_SHEET_RATIOS_SQL = S.with_ctes(*S.STATEMENTS, S.RATIOS) + "SELECT * FROM
 
 def financial_health(spark: SparkSession, path: str) -> DataFrame:
     """Health score and grade from the current and debt ratios."""
-    return Ledger(spark, path).health
+    return Ledger.of(spark, path).health
 
 
 FINANCIAL_HEALTH_SQL = S.with_ctes(*S.STATEMENTS, S.RATIOS, S.HEALTH) + "SELECT * FROM health"
@@ -98,7 +98,7 @@ FINANCIAL_HEALTH_SQL = S.with_ctes(*S.STATEMENTS, S.RATIOS, S.HEALTH) + "SELECT
 
 def profitability_ratios(spark: SparkSession, path: str) -> DataFrame:
     """Margins, returns, turnover and DuPont per company-year."""
-    return Ledger(spark, path).profitability
+    return Ledger.of(spark, path).profitability
 
 
 PROFITABILITY_RATIOS_SQL = S.with_ctes(*S.STATEMENTS, S.PROFIT) + "SELECT * FROM prof"
@@ -106,7 +106,7 @@ PROFITABILITY_RATIOS_SQL = S.with_ctes(*S.STATEMENTS, S.PROFIT) + "SELECT * FROM
 
 def profitability_grade(spark: SparkSession, path: str) -> DataFrame:
     """Profitability score and grade from ROE and net margin."""
-    return Ledger(spark, path).profit_grade
+    return Ledger.of(spark, path).profit_grade
 
 
 PROFITABILITY_GRADE_SQL = S.with_ctes(*S.STATEMENTS, S.PROFIT, S.PGRADE) + "SELECT * FROM pgrade"
@@ -115,7 +115,7 @@ PROFITABILITY_GRADE_SQL = S.with_ctes(*S.STATEMENTS, S.PROFIT, S.PGRADE) + "SELE
 def company_financial_profile(spark: SparkSession, path: str, year: int | None = None,
                               state: str | None = None) -> DataFrame:
     """Per company-year: equation check, headline figures, ratios and both grades."""
-    return Ledger(spark, path, year=year, state=state).profile
+    return Ledger.of(spark, path, year=year, state=state).profile
 
 
 COMPANY_FINANCIAL_PROFILE_SQL = S.with_ctes(*S.SCORES) + "SELECT * FROM profile"
@@ -123,7 +123,7 @@ COMPANY_FINANCIAL_PROFILE_SQL = S.with_ctes(*S.SCORES) + "SELECT * FROM profile"
 
 def kanitz_insolvency(spark: SparkSession, path: str, variant: str = "published") -> DataFrame:
     """Kanitz insolvency factor, zone and 0-100 score per company-year."""
-    return Ledger(spark, path).kanitz(variant)
+    return Ledger.of(spark, path).kanitz(variant)
 
 
 KANITZ_INSOLVENCY_SQL = S.with_ctes(*S.STATEMENTS, S.RATIOS, S.PROFIT) + """
@@ -146,7 +146,7 @@ CROSS JOIN LATERAL (SELECT 0.05 * (p.roe / 100.0)
 
 def comparative_statement(spark: SparkSession, path: str, base_year: int = 2022, year: int = 2023) -> DataFrame:
     """Level-2 balance sheet totals of two years side by side with change."""
-    return statements.comparative_statement(Ledger(spark, path).balance_sheet, base_year, year)
+    return statements.comparative_statement(Ledger.of(spark, path).balance_sheet, base_year, year)
 
 
 COMPARATIVE_STATEMENT_SQL = S.with_ctes(*S.CORE, S.BS) + """
@@ -163,7 +163,7 @@ FROM (SELECT company_id, node_code,
 
 def income_summary(spark: SparkSession, path: str) -> DataFrame:
     """Coarse result from level-1 classes only."""
-    return statements.income_summary(Ledger(spark, path).classified)
+    return statements.income_summary(Ledger.of(spark, path).classified)
 
 
 INCOME_SUMMARY_SQL = S.with_ctes(*S.CORE) + """
@@ -179,7 +179,7 @@ FROM (SELECT company_id, year,
 
 def class_totals(spark: SparkSession, path: str) -> DataFrame:
     """Count and signed sum of year-end balances per filing and class."""
-    return statements.class_totals(Ledger(spark, path).classified)
+    return statements.class_totals(Ledger.of(spark, path).classified)
 
 
 CLASS_TOTALS_SQL = S.with_ctes(*S.CORE) + """
@@ -192,7 +192,7 @@ FROM cb WHERE class_code IS NOT NULL GROUP BY filing_id, class_code
 def statement_detail(spark: SparkSession, path: str, statement: str = "BS", company_ids: list[str] | None = None,
                      year: int | None = None) -> DataFrame:
     """Account-level listing of a statement in taxonomy order."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     names = (
         led.t.accounts.where(F.col("code").isNotNull())
         .groupBy("filing_id", "code")
@@ -214,7 +214,7 @@ WHERE c.level1 IN ('1', '2', '3')
 
 def equation_summary(spark: SparkSession, path: str) -> DataFrame:
     """Pass rate of the equation check and the unclassified value as a share of assets."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return validate.equation_summary(led.equation(), led.classified)
 
 
@@ -233,7 +233,7 @@ FROM (SELECT count(*) AS company_years, count(*) FILTER (WHERE valid) AS valid_c
 
 def worst_imbalances(spark: SparkSession, path: str, k: int = 10, by: str = "pct") -> DataFrame:
     """The k company-years furthest from balancing."""
-    return validate.worst_imbalances(Ledger(spark, path).equation(), k, by)
+    return validate.worst_imbalances(Ledger.of(spark, path).equation(), k, by)
 
 
 WORST_IMBALANCES_SQL = S.with_ctes(*S.STATEMENTS, S.EQUATION) + """
@@ -246,7 +246,7 @@ ORDER BY gap_pct DESC NULLS LAST, company_id, year LIMIT 10
 
 def imbalance_severity(spark: SparkSession, path: str) -> DataFrame:
     """Company-years and mean gap per amount band and per percent band."""
-    return validate.imbalance_severity(Ledger(spark, path).equation())
+    return validate.imbalance_severity(Ledger.of(spark, path).equation())
 
 
 IMBALANCE_SEVERITY_SQL = S.with_ctes(*S.STATEMENTS, S.EQUATION) + """
@@ -268,7 +268,7 @@ FROM tagged GROUP BY scale, band
 
 def tolerance_sweep(spark: SparkSession, path: str) -> DataFrame:
     """Company-years passing the equation at each candidate tolerance."""
-    return validate.tolerance_sweep(Ledger(spark, path).equation())
+    return validate.tolerance_sweep(Ledger.of(spark, path).equation())
 
 
 TOLERANCE_SWEEP_SQL = S.with_ctes(*S.STATEMENTS, S.EQUATION) + """
@@ -294,7 +294,7 @@ FROM s2
 
 def correction_candidates(spark: SparkSession, path: str) -> DataFrame:
     """Large company-years with a moderate imbalance, ranked by worth of correcting."""
-    return validate.correction_candidates(Ledger(spark, path).equation())
+    return validate.correction_candidates(Ledger.of(spark, path).equation())
 
 
 CORRECTION_CANDIDATES_SQL = S.with_ctes(*S.STATEMENTS, S.EQUATION) + """
@@ -307,7 +307,7 @@ FROM equation WHERE gap_pct > 1 AND gap_pct <= 15 AND abs(assets) >= 100000
 
 def size_bands(spark: SparkSession, path: str) -> DataFrame:
     """Size band of each company-year and whether the band has enough peers."""
-    return ratios.size_bands(Ledger(spark, path).wide)
+    return ratios.size_bands(Ledger.of(spark, path).wide)
 
 
 SIZE_BANDS_SQL = S.with_ctes(*S.STATEMENTS) + """

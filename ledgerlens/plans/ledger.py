@@ -20,13 +20,40 @@ from ledgerlens.operators.taxonomy import TaxonomyIndex
 from ledgerlens.sources.tables import Tables, load_tables
 
 
+_CONTEXTS: dict = {}
+
+
+def _stamp(spark: SparkSession, root: str) -> tuple:
+    """Modification times and sizes of the files under ``root`` (one listing call)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return ()
+    return tuple(sorted((st.getPath().getName(), st.getModificationTime(), st.getLen()) for st in fs.listStatus(p)))
+
+
 class Ledger:
     """Core derived tables of one filing population.
 
     ``year`` and ``state`` restrict the current filings (state as filed on the
-    current filing, year as period div 100).
+    current filing, year as period div 100).  :meth:`of` returns a shared
+    context per session and folder, so reports run in one session reuse the
+    same lazy plans and dimension lookups; it is rebuilt when any table file
+    under the folder changes.
     """
 
+    @classmethod
+    def of(cls, spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> "Ledger":
+        key = (id(spark), root, year, state)
+        stamp = _stamp(spark, root)
+        hit = _CONTEXTS.get(key)
+        if hit is not None and hit[0] == stamp and hit[1].spark is spark:
+            return hit[1]
+        led = cls(spark, root, year=year, state=state)
+        _CONTEXTS[key] = (stamp, led)
+        return led
+
     def __init__(self, spark: SparkSession, root: str | None = None, tables: Tables | None = None,
                  year: int | None = None, state: str | None = None):
         self.spark = spark

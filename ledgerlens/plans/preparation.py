@@ -101,7 +101,7 @@ FROM s
 
 def closing_balances(spark: SparkSession, path: str) -> DataFrame:
     """All balance rows of each filing's last sub-period."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return prepare.closing_balances(led.t.balances, led.filing_rows)
 
 
@@ -212,7 +212,7 @@ def profile_tables(spark: SparkSession, path: str, tables: tuple[str, ...] = FIL
 
 def monthly_components(spark: SparkSession, path: str) -> DataFrame:
     """Twelve reference-coded balance components per filing and sub-period."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return monthly_components_of(led)
 
 
@@ -295,7 +295,7 @@ MONTHLY_COMPONENTS_SQL = _monthly_sql()
 
 def benchmark_ratios(spark: SparkSession, path: str) -> DataFrame:
     """Ten benchmark ratios per filing and month from the reference-coded components."""
-    return ratios.benchmark_ratios(monthly_components_of(Ledger(spark, path)))
+    return ratios.benchmark_ratios(monthly_components_of(Ledger.of(spark, path)))
 
 
 def _benchmark_sql() -> str:
@@ -321,7 +321,7 @@ BENCHMARK_RATIOS_SQL = _benchmark_sql()
 
 def cross_statement_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Codes a company uses in both its balance sheet and its income statement."""
-    led = Ledger(spark, path)
+    led = Ledger.of(spark, path)
     return validate.cross_statement_accounts(led.t.bs_lines, led.t.is_lines, led.t.filings, led.filing_rows)
 
 
