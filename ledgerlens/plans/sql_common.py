@@ -414,3 +414,30 @@ pairs AS (
 )"""
 
 LABELS = (ACC, TAX, RULES, DICTIONARY)
+
+
+PANEL = """
+reg AS (
+  SELECT company_id, year, name, state, section, division, is_large FROM (
+    SELECT *, CAST(period // 100 AS INTEGER) AS year,
+           row_number() OVER (PARTITION BY company_id, period // 100 ORDER BY filing_id DESC) AS rn
+    FROM companies) x WHERE rn = 1
+),
+rsk AS (
+  SELECT company_id, year, score, evidence_count, risk_class FROM (
+    SELECT *, CAST(period // 100 AS INTEGER) AS year,
+           row_number() OVER (PARTITION BY company_id, period // 100 ORDER BY period DESC, score DESC) AS rn
+    FROM risk_scores) x WHERE rn = 1
+),
+panel AS (
+  SELECT p.company_id, p.year, g.name, g.state, g.section, g.division, g.is_large, p.assets, p.liabilities, p.equity,
+         coalesce(p.net_revenue, 0) AS net_revenue, coalesce(p.net_income, 0) AS net_income,
+         coalesce(p."current", 0.0) AS "current", coalesce(p.debt_ratio, 0.0) AS debt_ratio,
+         coalesce(p.net_margin, 0.0) AS net_margin, coalesce(p.roa, 0.0) AS roa, coalesce(p.roe, 0.0) AS roe,
+         coalesce(k.score, 0.0) AS score, coalesce(k.evidence_count, 0) AS evidence_count, k.risk_class
+  FROM profile p LEFT JOIN reg g USING (company_id, year) LEFT JOIN rsk k USING (company_id, year)
+  WHERE p.assets > 0
+),
+newest AS (SELECT max(year) AS y FROM panel)"""
+
+AUDIT = SCORES + (PANEL,)
