@@ -33,3 +33,29 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank", partitio
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(cw), F.lit(0))).select("_pid", "_off")
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, (F.col("_rn") + F.col("_off")).cast("long")).drop("_pid", "_rn", "_off")
+
+
+def prefix_sum(df: DataFrame, group: list[str], order: list[Column], col: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Running sum of ``col`` within each group, in ``order`` (a total order within the group).
+
+    Rows are range-partitioned on (group, order), summed within each task, and
+    shifted by the totals of the same group in earlier tasks (a small table
+    of one row per task and group), so a hot group is spread over many tasks.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + order
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_run", F.sum(col).over(w))
+    totals = ranged.groupBy("_pid", *group).agg(F.sum(col).alias("_tot"))
+    tw = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(tw), F.lit(0))).drop("_tot")
+    cond = F.col("_pid") == F.col("_o_pid")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    o = offsets.select(F.col("_pid").alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group], "_off")
+    out = local.join(F.broadcast(o), cond)
+    return out.withColumn(name, F.col("_run") + F.col("_off")).drop(
+        "_pid", "_run", "_off", "_o_pid", *[f"_o_{g}" for g in group])
