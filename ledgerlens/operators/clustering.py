@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ranking import global_rank
+from ledgerlens.sources.workspace import work_dir
 
 KEYS = ["company_id", "year"]
 MAX_CENTRES = 10_000
@@ -41,9 +42,16 @@ def _dist_to(centres: list[list[float]], cols: list[str], cluster: Column) -> Co
     return F.sqrt(sq)
 
 
-def kmeans(z: DataFrame, cols: list[str], k: int = 4, starts: int = 10, seed: int = 17):
+def stage(df: DataFrame) -> DataFrame:
+    """Cut the lineage of an input that iterative fits read many times (reliable checkpoint)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def kmeans(z: DataFrame, cols: list[str], k: int = 4, starts: int = 10, seed: int = 17, data: DataFrame | None = None):
     """Best of ``starts`` k-means runs (lowest within-cluster sum of squares), iterated to convergence."""
-    data = _vector(z, cols).select(*KEYS, *cols, "features").persist()
+    if data is None:
+        data = stage(_vector(z, cols).select(*KEYS, *cols, "features"))
     best = None
     for s in range(starts):
         m = KMeans(k=k, seed=seed + s, maxIter=100, tol=0.0, featuresCol="features").fit(data)
@@ -84,12 +92,14 @@ def _silhouette(points: pd.DataFrame, labels: np.ndarray, sample_x: np.ndarray,
 def choose_k(z: DataFrame, cols: list[str], ks=range(2, 11), starts: int = 3) -> DataFrame:
     """Inertia and silhouette (on a bounded uniform sample) per k; best k by silhouette."""
     spark = z.sparkSession
+    z = stage(z)
+    data = stage(_vector(z, cols).select(*KEYS, *cols, "features"))
     h = F.xxhash64(*[F.col(c) for c in KEYS])
     sample = global_rank(z.select(*KEYS, *cols, h.alias("_h")), [F.col("_h").asc(), *[F.col(c) for c in KEYS]],
                          "_r").where(F.col("_r") <= SILHOUETTE_SAMPLE).drop("_h", "_r").persist()
     rows = []
     for k in ks:
-        model, cost, _ = kmeans(z, cols, k, starts)
+        model, cost, _ = kmeans(z, cols, k, starts, data=data)
         labelled = model.transform(_vector(sample, cols)).select(*cols, F.col("prediction").alias("cl"))
         ref = labelled.toPandas()  # bounded by the sample size; shipped to the scoring tasks
         sx = ref[cols].to_numpy(dtype=float)
@@ -150,6 +160,7 @@ def cluster_quality(points: DataFrame, cols: list[str], label: str) -> DataFrame
 
 def pca_projection(z: DataFrame, cols: list[str], k: int = 2) -> DataFrame:
     """Top-k principal components (largest loading positive), explained variance and projections."""
+    z = stage(z.select(*KEYS, *cols))
     data = _vector(z, cols)
     model = PCA(k=k, inputCol="features", outputCol="pca").fit(data)
     comps = model.pc.toArray()  # columns are components
@@ -235,6 +246,7 @@ def isolation_scores(z: DataFrame, cols: list[str], trees: int = 100, sample: in
                      contamination: float = 0.1) -> DataFrame:
     """Isolation-forest score of every row and the flag for the top ``contamination`` share."""
     spark = z.sparkSession
+    z = stage(z.select(*KEYS, *cols))
     n = z.count()
     if n < 10:
         return spark.createDataFrame([], "company_id string, year int, score double, anomalous boolean")
