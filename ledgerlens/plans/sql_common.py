@@ -1,7 +1,7 @@
-"""Shared DuckDB SQL fragments for the reference queries of the core chain.
+"""Shared DuckDB SQL fragments that state the core chain's results.
 
-The reference SQL is written independently of the Spark plans and is used by
-the test-suite to check them.  The fragments are common table expressions
+This SQL is written independently of the Spark plans and is used by the
+test-suite to check them.  The fragments are common table expressions
 over the raw tables (registered as views under their own names); each
 query's SQL is the fragments it needs followed by one final SELECT.
 """
