@@ -327,3 +327,54 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, truth, prediction) AS INTEGE
        count * 1.0 / sum(count) OVER () AS share
 FROM w ORDER BY count DESC, truth, prediction LIMIT 10
 """
+
+
+CLASS_DISTRIBUTION_SQL = S.with_ctes(S.CURRENT, S.ACC, S.YEB, S.TAX, S.RULES, S.DICTIONARY, S.RESOLVED) + """
+, shp AS (
+  SELECT DISTINCT filing_id, code,
+         CASE WHEN regexp_full_match(code, '[0-9]+(\\.[0-9]+){2,}') THEN 'dotted'
+              WHEN starts_with(code, 'BP') THEN 'bp' WHEN starts_with(code, 'DRE') THEN 'dre'
+              WHEN regexp_full_match(code, '[0-9]+') THEN 'digits' ELSE 'other' END AS shape
+  FROM accounts WHERE code IS NOT NULL
+),
+j AS (SELECT r.*, y.debit_amount, s.shape FROM resolved r LEFT JOIN yeb y USING (filing_id, code)
+      LEFT JOIN shp s USING (filing_id, code) WHERE r.class_code IS NOT NULL)
+SELECT class_code, count(*) AS accounts, count(DISTINCT filing_id) AS filings,
+       count(*) * 1.0 / sum(count(*)) OVER () AS share, avg(CAST(abs(debit_amount) AS DOUBLE)) AS mean_abs_value,
+       avg(confidence) AS mean_confidence,
+       list_sort(list(DISTINCT shape) FILTER (WHERE shape IS NOT NULL)) AS shapes
+FROM j GROUP BY class_code
+"""
+
+_SCORECARD = S.with_ctes(*S.SCORES, S.DICTIONARY, S.RESOLVED, S.FINAL, S.ACCLAB) + """
+, card AS (
+  SELECT a.filing_id, count(*) AS accounts, count(*) FILTER (WHERE depth_reached >= 1) AS classified,
+         count(*) FILTER (WHERE depth_reached >= 3) AS at_level3,
+         count(*) FILTER (WHERE band IN ('very_high', 'high')) AS high_confidence,
+         count(*) FILTER (WHERE depth_reached >= 1) * 100.0 / count(*) AS coverage,
+         CAST(max(depth_reached) AS INTEGER) AS max_depth
+  FROM acclab a GROUP BY a.filing_id
+),
+card2 AS (
+  SELECT c.*, e.valid AS balanced,
+         CASE WHEN coverage >= 95 THEN 'A' WHEN coverage >= 90 THEN 'B' WHEN coverage >= 80 THEN 'C'
+              WHEN coverage >= 70 THEN 'D' ELSE 'E' END AS grade
+  FROM card c LEFT JOIN cur k USING (filing_id) LEFT JOIN equation e ON e.company_id = k.company_id AND e.year = k.year
+)"""
+
+FILING_SCORECARD_SQL = _SCORECARD + """
+SELECT filing_id, accounts, classified, at_level3, high_confidence, coverage, max_depth, balanced, grade FROM card2
+"""
+
+RUN_SUMMARY_SQL = _SCORECARD + """
+, rev AS (SELECT a.filing_id, count(*) AS n FROM acclab a
+          WHERE EXISTS (SELECT 1 FROM reviewed_labels r WHERE r.filing_id = a.filing_id AND r.code = a.code)
+          GROUP BY a.filing_id)
+SELECT k.year, k.state, count(*) AS filings, count(DISTINCT k.company_id) AS companies,
+       CAST(sum(c.accounts) AS BIGINT) AS accounts, CAST(sum(c.classified) AS BIGINT) AS classified,
+       sum(c.classified) * 100.0 / sum(c.accounts) AS coverage, avg(c.coverage) AS mean_filing_coverage,
+       count(*) FILTER (WHERE c.grade = 'A') AS filings_graded_a, count(*) FILTER (WHERE c.balanced) AS balanced_filings,
+       count(*) FILTER (WHERE NOT c.balanced) AS unbalanced_filings, CAST(coalesce(sum(r.n), 0) AS BIGINT) AS reviewed_accounts
+FROM card2 c JOIN cur k USING (filing_id) LEFT JOIN rev r USING (filing_id)
+GROUP BY k.year, k.state
+"""

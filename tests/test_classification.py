@@ -45,3 +45,17 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, name, fn, sql):
     df = fn(spark, sf001)
     assert_same_rows(df, sql, sf001)
+
+
+MORE = [
+    ("class_distribution", cl.class_distribution, cl.CLASS_DISTRIBUTION_SQL),
+    ("filing_scorecard", cl.filing_scorecard, cl.FILING_SCORECARD_SQL),
+    ("run_summary", cl.run_summary, cl.RUN_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,fn,sql", MORE, ids=[c[0] for c in MORE])
+def test_reports_match_reference_sql(spark, sf001, name, fn, sql):
+    df = fn(spark, sf001)
+    assert df.count() > 0
+    assert_same_rows(df, sql, sf001)
