@@ -171,7 +171,7 @@ def keyword_priority(inherited: DataFrame, rules: RuleBook) -> DataFrame:
     open_ = inherited.where(F.col("matched_code").isNull())
     norm = normalize_text("name")
     d = open_.withColumn("norm_name", norm)
-    m = rules.last_match(F.col("norm_name"))
+    m = rules.last_match("norm_name")
     return d.withColumn("_m", m).select(
         "statement", "filing_id", "code", "norm_name", F.col("_m.target").alias("class_code"),
         F.col("_m.position").cast("int").alias("rule_position"),
@@ -270,9 +270,9 @@ def classify_cascade(lines: DataFrame, reference_chart: DataFrame, rules: RuleBo
         F.col("statement").alias("_rs"), F.col("code").alias("_rc"), F.col("class_code").alias("_ref_class"))
     m = m.join(F.broadcast(ref_cls), (F.col("statement") == F.col("_rs")) & (F.col("matched_code") == F.col("_rc")),
                "left")
-    norm = normalize_text("name")
-    kw = rules.last_match(norm)
-    fw = first_word_class(tax, norm, F.col("nature"), F.col("statement"), F.col("side"))
+    m = m.withColumn("_norm", normalize_text("name"))
+    kw = rules.last_match("_norm")
+    fw = first_word_class(tax, F.col("_norm"), F.col("nature"), F.col("statement"), F.col("side"))
     fb = fallback_class(F.col("nature"), F.col("statement"), F.col("side"), F.col("depth"))
     d = m.select("*", kw.alias("_kw"), fw.alias("_fw"), fb.alias("_fb"))
     matched = F.col("_ref_class").isNotNull()

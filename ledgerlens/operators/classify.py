@@ -1,9 +1,10 @@
 """Rule-based account classification into the taxonomy.
 
-The keyword rules are compiled from the (small, bounded) taxonomy and
-dictionary tables into literal arrays evaluated with Spark's higher-order
-functions, so classifying the whole chart is one projection with no join,
-no Python UDF and no Cartesian product.
+The keyword rules are compiled from the (small, bounded) taxonomy table into
+one SQL expression (per leaf a sum of ``instr`` tests, per nature a
+``greatest`` over the allowed leaves), so classifying the whole chart is one
+code-generated projection with no join, no Python UDF and no Cartesian
+product.
 """
 
 from __future__ import annotations
@@ -12,27 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import normalize_text, normalize_words
-from ledgerlens.operators.taxonomy import NATURE_DEFAULT, NATURE_ROOTS, TaxonomyIndex
-
-
-def _best_leaf(tax: TaxonomyIndex, norm: Column, nature: Column, nature_roots=NATURE_ROOTS) -> Column:
-    """Struct (hits, negpos, code) of the allowed leaf with most keyword hits (>= 1)."""
-    def best(arr: Column) -> Column:
-        scored = F.transform(
-            arr,
-            lambda leaf: F.struct(
-                F.size(F.filter(leaf["kw"], lambda k: F.instr(norm, k) > 0)).alias("hits"),
-                leaf["negpos"].alias("negpos"),
-                leaf["code"].alias("code"),
-            ),
-        )
-        return F.array_max(F.filter(scored, lambda s: s["hits"] > 0))
-
-    expr = None
+from ledgerlens.operators.taxonomy import NATURE_DEFAULT, NATURE_ROOTS, TaxonomyIndex, sql_str
+
+
+def _hits_sql(norm: str, keywords) -> str:
+    """SQL counting the keywords that occur in ``norm`` (0 for a null name)."""
+    if not keywords:
+        return "0"
+    parts = [f"CAST(coalesce(instr({norm}, {sql_str(k)}) > 0, false) AS INT)" for k in keywords]
+    return "(" + " + ".join(parts) + ")"
+
+
+def _best_leaf(tax: TaxonomyIndex, norm: str, nature: str, nature_roots=NATURE_ROOTS) -> Column:
+    """Struct (hits, negpos, code) of the allowed leaf with most keyword hits (>= 1).
+
+    Compiled into one code-generated SQL expression: per leaf a sum of
+    ``instr`` tests, per nature a ``greatest`` over the allowed leaves.
+    """
+    branches = []
     for nat, roots in nature_roots.items():
-        cand = best(tax.leaf_array(tuple(roots)))
-        expr = F.when(nature == nat, cand) if expr is None else expr.when(nature == nat, cand)
-    return expr
+        cands = []
+        for leaf in tax.leaves(tuple(roots)):
+            h = _hits_sql(norm, leaf.keywords)
+            cands.append(
+                f"IF({h} > 0, named_struct('hits', {h}, 'negpos', {-leaf.position}, 'code', {sql_str(leaf.code)}), "
+                "NULL)"
+            )
+        if cands:
+            best = cands[0] if len(cands) == 1 else "greatest(" + ", ".join(cands) + ")"
+            branches.append(f"WHEN {nature} = {sql_str(nat)} THEN {best}")
+    if not branches:
+        return F.lit(None).cast("struct<hits:int,negpos:int,code:string>")
+    return F.expr("CASE " + " ".join(branches) + " END")
 
 
 def rule_account_classes(facts: DataFrame, tax: TaxonomyIndex) -> DataFrame:
@@ -46,7 +58,7 @@ def rule_account_classes(facts: DataFrame, tax: TaxonomyIndex) -> DataFrame:
     base = facts.where(F.col("has_leaf")).select(
         "filing_id", "code", norm.alias("norm_name"), F.col("leaf_nature").alias("nature")
     )
-    best = _best_leaf(tax, F.col("norm_name"), F.col("nature"))
+    best = _best_leaf(tax, "norm_name", "nature")
     default = F.lit(None).cast("string")
     for nat, code in NATURE_DEFAULT.items():
         default = F.when(F.col("nature") == nat, F.lit(code)).otherwise(default)
@@ -78,12 +90,9 @@ def rule_account_classes(facts: DataFrame, tax: TaxonomyIndex) -> DataFrame:
     )
 
 
-def keyword_hits_vector(tax: TaxonomyIndex, norm: Column) -> Column:
-    """Array of keyword hit counts per taxonomy leaf, in position order."""
-    return F.transform(
-        tax.all_leaf_array(),
-        lambda leaf: F.size(F.filter(leaf["kw"], lambda k: F.instr(norm, k) > 0)).cast("int"),
-    )
+def keyword_hits_vector(tax: TaxonomyIndex, norm: str = "norm_name") -> Column:
+    """Array of keyword hit counts per taxonomy leaf, in position order (one SQL expression)."""
+    return F.expr("array(" + ", ".join(_hits_sql(norm, n.keywords) for n in tax.leaves()) + ")")
 
 
 def rank_keyword_candidates(names: DataFrame, taxonomy: DataFrame) -> DataFrame:

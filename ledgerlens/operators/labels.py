@@ -2,8 +2,8 @@
 inheritance, reviewer labels, the best label per account and label bands.
 
 Dictionary rules are a small ordered table; they are compiled into one
-literal array and evaluated with higher-order functions, so applying them to
-every account is a projection.
+``CASE`` expression in rule order, so applying them to every account is a
+code-generated projection.
 """
 
 from __future__ import annotations
@@ -53,31 +53,38 @@ class RuleBook:
             )
         return "array(" + ", ".join(items) + ")"
 
-    def matching(self, norm: Column, use_veto: bool = True) -> Column:
-        """Rules (position, target) whose include words hit ``norm`` and, optionally, no veto word."""
-        def hit(words: Column) -> Column:
-            return F.exists(words, lambda w: F.instr(norm, w) > 0)
-
-        def fires(r: Column) -> Column:
-            return hit(r["inc"]) & ~hit(r["veto"]) if use_veto else hit(r["inc"])
-
-        fired = F.filter(F.expr(self.array_sql()), fires)
-        return F.transform(fired, lambda r: F.struct(r["position"].alias("position"), r["target"].alias("target")))
-
-    def first_match(self, norm: Column) -> Column:
-        """(position, target) of the first rule that fires, with vetoes."""
-        return F.array_min(self.matching(norm, use_veto=True))
-
-    def last_match(self, norm: Column) -> Column:
+    def _fires_sql(self, norm: str, inc, veto, use_veto: bool) -> str:
+        hit_inc = " OR ".join(f"coalesce(instr({norm}, {sql_str(w)}) > 0, false)" for w in inc) or "false"
+        if not use_veto or not veto:
+            return f"({hit_inc})"
+        hit_veto = " OR ".join(f"coalesce(instr({norm}, {sql_str(w)}) > 0, false)" for w in veto)
+        return f"(({hit_inc}) AND NOT ({hit_veto}))"
+
+    def _pick(self, norm: str, use_veto: bool, reverse: bool) -> Column:
+        rules = list(reversed(self.rules)) if reverse else self.rules
+        whens = [
+            f"WHEN {self._fires_sql(norm, inc, veto, use_veto)} THEN named_struct('position', {pos}, "
+            f"'target', {sql_str(target)})"
+            for pos, target, inc, veto in rules
+        ]
+        if not whens:
+            return F.lit(None).cast("struct<position:int,target:string>")
+        return F.expr("CASE " + " ".join(whens) + " END")
+
+    def first_match(self, norm: str = "norm_name") -> Column:
+        """(position, target) of the first rule whose include words hit and no veto word does."""
+        return self._pick(norm, use_veto=True, reverse=False)
+
+    def last_match(self, norm: str = "norm_name") -> Column:
         """(position, target) of the last rule whose include words hit; vetoes ignored."""
-        return F.array_max(self.matching(norm, use_veto=False))
+        return self._pick(norm, use_veto=False, reverse=True)
 
 
 def dictionary_classification(classes: DataFrame, rules: RuleBook, tax: TaxonomyIndex) -> DataFrame:
     """Fill open accounts (no class, or only a level-1 group) from the first firing rule."""
     level = tax.level_expr("class_code")
     is_open = F.col("class_code").isNull() | (level == 1)
-    m = rules.first_match(F.col("norm_name"))
+    m = rules.first_match("norm_name")
     d = classes.select("filing_id", "code", "class_code", "confidence", is_open.alias("open"), m.alias("m"))
     use_dict = F.col("open") & F.col("m").isNotNull()
     method = (
