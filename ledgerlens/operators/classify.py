@@ -35,47 +35,46 @@ def _best_leaf(tax: TaxonomyIndex, norm: Column, nature: Column, nature_roots=NA
     return expr
 
 
-def rule_account_classes(facts: DataFrame, tax: TaxonomyIndex) -> DataFrame:
-    """Classify each leaf account from its nature and keyword hits in its name.
-
-    Input is :func:`~ledgerlens.operators.prepare.account_facts`.  The class is
-    the allowed leaf with most keyword hits, ties to the smallest position; with
-    no hit natures 01/02/03 fall back to their group and others stay open.
-    """
-    norm = normalize_text("leaf_name")
-    base = facts.where(F.col("has_leaf")).select(
-        "filing_id", "code", norm.alias("norm_name"), F.col("leaf_nature").alias("nature")
-    )
+def classify_names(names: DataFrame, tax: TaxonomyIndex) -> DataFrame:
+    """Class, hits and confidence of each distinct (norm_name, nature) pair."""
     best = _best_leaf(tax, F.col("norm_name"), F.col("nature"))
     default = F.lit(None).cast("string")
     for nat, code in NATURE_DEFAULT.items():
         default = F.when(F.col("nature") == nat, F.lit(code)).otherwise(default)
-    with_best = base.withColumn("b", best)
+    with_best = names.withColumn("b", best)
     cls = F.coalesce(F.col("b.code"), default)
     out = with_best.select(
-        "filing_id",
-        "code",
         "norm_name",
         "nature",
         cls.alias("class_code"),
         F.coalesce(F.col("b.hits"), F.lit(0)).cast("int").alias("hits"),
-        F.when(F.col("b.code").isNotNull(), F.lit(1.0))
-        .when(cls.isNotNull(), F.lit(0.5))
-        .alias("confidence"),
+        F.when(F.col("b.code").isNotNull(), F.lit(1.0)).when(cls.isNotNull(), F.lit(0.5)).alias("confidence"),
     )
     anc = tax.ancestors_expr("class_code")
-    return out.select(
-        "filing_id",
-        "code",
-        "norm_name",
-        "nature",
-        "class_code",
-        anc["l1"].alias("level1"),
-        anc["l2"].alias("level2"),
-        anc["l3"].alias("level3"),
-        "hits",
-        "confidence",
+    return out.select("*", anc["l1"].alias("level1"), anc["l2"].alias("level2"), anc["l3"].alias("level3"))
+
+
+def rule_account_classes(facts: DataFrame, tax: TaxonomyIndex) -> DataFrame:
+    """Classify each leaf account from its nature and keyword hits in its name.
+
+    Input is :func:`~ledgerlens.operators.prepare.account_facts`.  The class is
+    the allowed leaf with most keyword hits, ties to the smallest position; with
+    no hit natures 01/02/03 fall back to their group and others stay open.
+    The rules run once per distinct (name, nature) pair, whose number is bound
+    by the vocabulary rather than by the number of filings, and the decisions
+    are joined back to the accounts.
+    """
+    norm = normalize_text("leaf_name")
+    base = facts.where(F.col("has_leaf")).select(
+        "filing_id", "code", norm.alias("norm_name"), F.col("leaf_nature").alias("nature")
     )
+    decided = classify_names(base.select("norm_name", "nature").distinct(), tax).select(
+        F.col("norm_name").alias("_n"), F.col("nature").alias("_t"), "class_code", "level1", "level2", "level3",
+        "hits", "confidence")
+    cond = base["norm_name"].eqNullSafe(decided["_n"]) & base["nature"].eqNullSafe(decided["_t"])
+    j = base.join(decided, cond, "left")
+    return j.select("filing_id", "code", "norm_name", "nature", "class_code", "level1", "level2", "level3",
+                    F.coalesce(F.col("hits"), F.lit(0)).cast("int").alias("hits"), "confidence")
 
 
 def keyword_hits_vector(tax: TaxonomyIndex, norm: Column) -> Column:
