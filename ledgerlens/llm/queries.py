@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (decontaminate, hamming_search, jaccard_join, licenses, line_dedup, mixing, pii,
@@ -10,11 +10,14 @@ from ledgerlens.llm import (decontaminate, hamming_search, jaccard_join, license
 from ledgerlens.llm.staging import new_folder
 from ledgerlens.sources.tables import read_table
 
-#: Documents whose labels are never learnt from, so that scores can be measured on them.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 ACCEPTED = 0.3
 
 
+def held_out() -> Column:
+    """Documents whose labels are never learnt from, so that scores can be measured on them."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def without_boilerplate(spark: SparkSession, path: str) -> DataFrame:
     """Documents without the lines that more than a tenth of their source's documents carry."""
     docs = read_table(spark, path, "documents").select("doc_id", "source", "text")
@@ -60,8 +63,8 @@ def license_scan(spark: SparkSession, path: str) -> DataFrame:
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Quality score of every document, and whether it is accepted."""
     docs, labels = read_table(spark, path, "documents").select("doc_id", "text"), read_table(spark, path, "labels")
-    scored = quality_rules.score_quality(docs, labels, ~HELD_OUT)
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
+    scored = quality_rules.score_quality(docs, labels, ~held_out())
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 
 def training_mixture(spark: SparkSession, path: str) -> DataFrame:
