@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import decontaminate, jaccard_join, mixing, quality_rules, token_files
-from ledgerlens.llm.queries import ACCEPTED, HELD_OUT
+from ledgerlens.llm.queries import ACCEPTED, held_out
 from ledgerlens.llm.staging import new_folder, stored
 from ledgerlens.sources.tables import read_table
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    scored = quality_rules.score_quality(docs, read_table(spark, path, "labels"), ~HELD_OUT)
+    scored = quality_rules.score_quality(docs, read_table(spark, path, "labels"), ~held_out())
     return scored.where(F.col("score") >= ACCEPTED).select(*docs.columns)
 
 
