@@ -1,10 +1,11 @@
 """Groups of near-duplicate documents by an exact Jaccard join on word shingles.
 
 Two texts link when their shingle sets share at least ``percent`` of their
-union.  Such a pair must share a token among the first ``n - need + 1`` of each
-set under *every* global token order, so one order yields the candidates and
-further orders, checked before any set is compared in full, discard most of
-the false ones.
+union, so each holds ``need = percent * n / 100`` tokens of the other.  Such a
+pair must share ``l`` tokens among the first ``n - need + l`` of each set under
+*every* global token order.  One order yields the candidates, with ``l = SHARED``;
+further orders, checked before any set is compared in full, discard most of the
+false ones.
 
 * The first order puts rare shingles first.  How common a shingle is comes
   from a counting sketch over all documents; its errors change only the order,
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -36,6 +37,8 @@ from ledgerlens.llm.staging import stored
 SKETCH_BITS = 22
 CHUNK_BITS = 16
 FURTHER_ORDERS = (1, 2)
+#: Tokens that a pair must share under the first order; chance matches of a few common phrases stay below.
+SHARED = 6
 #: Pairwise comparison starts once so few pairs (counted again for each token they share) are left for each node, or stars find no link.
 PAIRS_PER_NODE = 64
 
@@ -93,8 +96,8 @@ def _commonness(measured: DataFrame) -> np.ndarray:
     return out
 
 
-def _prefix_length(n: int, percent: int) -> int:
-    return n - -(-percent * n // 100) + 1
+def _prefix_length(n: int, percent: int, shared: int = 1) -> int:
+    return n - -(-percent * n // 100) + shared
 
 
 def _first(tokens: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
@@ -112,7 +115,7 @@ def _prefixes(levels, percent: int):
                     continue
                 seen.add(key)
                 order = (common[_slot(tokens)].astype(np.uint64) << np.uint64(56)) | (mix(tokens) >> np.uint64(8))
-                parts.append(_first(tokens, order, _prefix_length(len(tokens), percent)))
+                parts.append(_first(tokens, order, _prefix_length(len(tokens), percent, SHARED)))
                 keys.append(key)
                 sizes.append(len(tokens))
                 lengths.append(len(parts[-1]))
@@ -174,17 +177,23 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         _linked(percent), "a long, b long")
 
 
-def _labelled(entries: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Prefix entries with the component of their set, for tokens that still lie in several components."""
-    if links is None:
-        labelled = entries.withColumn("label", F.col("set_id"))
-    else:
-        known = connected_components(links).withColumnRenamed("node", "set_id")
-        labelled = entries.join(known, "set_id", "left").select(
-            "token", "set_id", "n", F.coalesce("component", "set_id").alias("label"))
-    labelled = stored(labelled, "labelled")
+def _enough(n: Column, percent: int) -> Column:
+    """Prefix tokens that a set of ``n`` must share with a partner: ``SHARED``, or all it needs if fewer."""
+    return F.least(F.lit(SHARED), F.ceil(n * percent / 100))
+
+
+def _open(labelled: DataFrame, percent: int) -> DataFrame:
+    """Entries ``token, set_id, n, label`` that can still link two components."""
     split = labelled.groupBy("token").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo < _hi")
-    return stored(labelled.join(split.select("token"), "token", "left_semi"), "open")
+    met = labelled.join(split.select("token"), "token", "left_semi")
+    able = met.groupBy("set_id", "n").count().where(F.col("count") >= _enough(F.col("n"), percent))
+    return stored(met.join(able.select("set_id"), "set_id", "left_semi"), "open")
+
+
+def _shared_entries(entries: DataFrame) -> DataFrame:
+    """Each set's prefix tokens that occur again; most occur once and go no further."""
+    again = entries.groupBy("token").count().where("count > 1")
+    return stored(entries.join(again.select("token"), "token", "left_semi").distinct(), "shared")
 
 
 def _sizes_fit(x: str, y: str, percent: int):
@@ -225,14 +234,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     levels = spark.sparkContext.broadcast(_commonness(measured))
     entries = stored(docs.where("doc_id is not null").mapInArrow(
         _prefixes(levels, percent), "token long, set_id long, n int"), "prefixes")
-    entries = _labelled(entries, None).select("token", "set_id", "n")
+    still = _open(_shared_entries(entries).withColumn("label", F.col("set_id")), percent)
 
-    one_each = (rows.join(entries.select("set_id").distinct(), "set_id", "left_semi")
+    one_each = (rows.join(still.select("set_id").distinct(), "set_id", "left_semi")
                 .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     sets = stored(docs.join(stored(one_each, "chosen"), "doc_id").select("text", "set_id").mapInArrow(
         _packed(percent), "set_id long, tokens binary, firsts binary"), "sets")
 
-    links, turn, still = None, 0, entries.withColumn("label", F.col("set_id"))
+    links, turn = None, 0
     while True:
         nodes, pairs = _open_pairs(still)
         if pairs <= PAIRS_PER_NODE * nodes:
@@ -241,11 +250,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         if found.isEmpty():
             break
         links, turn = found if links is None else links.unionByName(found), turn + 1
-        still = _labelled(still.select("token", "set_id", "n"), links)
+        known = connected_components(links).withColumnRenamed("node", "set_id")
+        still = _open(still.drop("label").join(known, "set_id", "left").select(
+            "token", "set_id", "n", F.coalesce("component", "set_id").alias("label")), percent)
     x, y = still.alias("x"), still.alias("y")
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label"))
                   & _sizes_fit("x.n", "y.n", percent)).select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.least("x.n", "y.n").alias("n"))
+    rest = rest.groupBy("a", "b", "n").count().where(F.col("count") >= _enough(F.col("n"), percent)).select("a", "b")
     found = _verify(rest, sets, percent)
     links = stored(found if links is None else links.unionByName(found), "links")
 

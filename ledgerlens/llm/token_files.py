@@ -32,18 +32,18 @@ from ledgerlens.llm.shingles import mix
 END = 0
 BLOCK_TOKENS = 1 << 21
 BLOCK_DOCS = 1 << 14
-PIECES = 1 << 20
+PIECES = 1 << 18
 KEYS_PER_BUCKET = 4
 SCHEMA = ("part int, block int, first_id long, last_id long, n_docs int, n_tokens long, payload binary, "
           "ids array<long>, lengths array<int>, seeds binary, fingerprints binary, extents binary")
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that encodes each distinct piece of text once while it is remembered.
+    """A byte-level BPE tokenizer that encodes a piece of text once while it is remembered.
 
     Its pre-tokenizer always separates at a blank before a printing character, so
-    texts are cut there and the pieces' ids joined.  At most ``PIECES`` pieces are
-    remembered.
+    texts are cut there and the pieces' ids joined.  Pieces not met again while
+    ``PIECES`` others were are forgotten.
     """
 
     CUT = re.compile(r"(?= \S)")
@@ -52,18 +52,23 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, piece: str) -> bytes:
+        known = self.older.get(piece)
+        return known if known is not None else np.array(
+            self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
-        pieces = self.CUT.split(text)
-        if new := set(pieces) - self.known.keys():
-            if len(self.known) + len(new) > PIECES:
-                self.known.clear()
-                new = set(pieces)
-            for piece in new:
-                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-                self.known[piece] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
+        pieces, recent = self.CUT.split(text), self.recent
+        for piece in pieces:
+            if piece not in recent:
+                recent[piece] = self._ids(piece)
+        out = b"".join(map(recent.__getitem__, pieces))
+        if len(recent) > PIECES:
+            self.recent, self.older = {}, recent
+        return out
 
 
 @lru_cache(1)
