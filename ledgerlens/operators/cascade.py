@@ -91,8 +91,8 @@ def unify_statement_lines(bs_lines: DataFrame, is_lines: DataFrame, filings: Dat
                     "is_detail", "side", "opening", "opening_dc", "closing", "closing_dc", "nature")
 
 
-def cross_evidence_level1(lines: DataFrame) -> DataFrame:
-    """First-level group from statement side and nature, with a confidence."""
+def cross_evidence() -> tuple[Column, Column]:
+    """First-level group of a line from its statement side and nature, and a confidence."""
     st, side, nat = F.col("statement"), F.col("side"), F.col("nature")
     bs_side = F.when(side == "A", "asset").when(side == "P", F.when(nat == "03", "equity").otherwise("liability"))
     bs_nat = F.when(nat == "01", "asset").when(nat == "02", "liability").when(nat == "03", "equity")
@@ -108,6 +108,12 @@ def cross_evidence_level1(lines: DataFrame) -> DataFrame:
         .when(side.isNull() & (st == "BS"), "high")
         .otherwise("medium")
     )
+    return group, conf
+
+
+def cross_evidence_level1(lines: DataFrame) -> DataFrame:
+    """First-level group from statement side and nature, with a confidence."""
+    group, conf = cross_evidence()
     return lines.select("statement", "filing_id", "code", "side", "nature", group.alias("group1"),
                         conf.alias("confidence"))
 
@@ -264,7 +270,6 @@ def classify_cascade(lines: DataFrame, reference_chart: DataFrame, rules: RuleBo
     through the labelled standard chart), last matching keyword rule, first
     word of the name, generic fallback.  Cross evidence gives the group.
     """
-    ev = cross_evidence_level1(lines).select(*LINE_KEY, "group1", F.col("confidence").alias("evidence"))
     m = inherit_from_parent(match_code_prefix(match_exact_code(lines, reference_chart), reference_chart))
     ref_cls = label_reference_chart(reference_chart, tax).select(
         F.col("statement").alias("_rs"), F.col("code").alias("_rc"), F.col("class_code").alias("_ref_class"))
@@ -282,5 +287,6 @@ def classify_cascade(lines: DataFrame, reference_chart: DataFrame, rules: RuleBo
               .when(F.col("_fw").isNotNull(), "first_word").when(F.col("_fb").isNotNull(), "fallback"))
     score = (F.when(matched, F.coalesce(F.col("score"), F.lit(0.7))).when(F.col("_kw").isNotNull(), 0.8)
              .when(F.col("_fw").isNotNull(), 0.75).when(F.col("_fb").isNotNull(), 0.6))
-    out = d.select(*LINE_KEY, "matched_code", cls.alias("class_code"), method.alias("method"), score.alias("score"))
-    return out.join(ev, LINE_KEY, "left")
+    group, evidence = cross_evidence()
+    return d.select(*LINE_KEY, "matched_code", cls.alias("class_code"), method.alias("method"), score.alias("score"),
+                    group.alias("group1"), evidence.alias("evidence"))

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.amounts import flag_known
 from ledgerlens.functions.text import is_blank_or_null_text
 from ledgerlens.operators import quality, validate
-from ledgerlens.plans import learning, peers
+from ledgerlens.plans import audit, learning, lines, peers
 from ledgerlens.plans.classification import _acc
 from ledgerlens.plans.ledger import Ledger
 from ledgerlens.sources.sinks import export_csv, replace_partition, write_table
@@ -28,20 +28,33 @@ def year_col():
     return F.expr("period div 100").cast("int").alias("year")
 
 
+def _filings(led: Ledger) -> DataFrame:
+    """Year of every filing, current or replaced, within the ledger's year and state."""
+    filings = led.t.filings.select("filing_id", "state", year_col()).dropDuplicates(["filing_id"])
+    if led.year is not None:
+        filings = filings.where(F.col("year") == led.year)
+    if led.state is not None:
+        filings = filings.where(F.col("state") == led.state)
+    return filings.drop("state")
+
+
 def run_financial_profile(spark: SparkSession, path: str, out: str, year: int | None = None,
                           state: str | None = None) -> dict:
     """Classify, build both statements, check the books, compute ratios and grades, and store them.
 
     Inputs are checked against their declared columns when read.  Statements
     and ratios are written partitioned by year with dynamic overwrite, so a run
-    for one year replaces only that year.
+    for one year replaces only that year.  Results of one state are kept in a
+    folder of their own, ``state=..`` under ``out``, and leave all others as
+    they are.
     """
+    out = f"{out}/state={state}" if state is not None else out
     led = Ledger.of(spark, path, year=year, state=state)
     for name in ("filings", "accounts", "balances", "taxonomy"):
         check_columns(led.t.get(name), SCHEMAS[name], name)
     paths = {
         "classified_accounts": write_table(
-            led.classes.join(led.t.filings.select("filing_id", year_col()), "filing_id"), f"{out}/classified_accounts",
+            led.classes.join(_filings(led), "filing_id"), f"{out}/classified_accounts",
             partition_by=["year"]),
         "balance_sheet": write_table(led.balance_sheet, f"{out}/balance_sheet", partition_by=["year"]),
         "income_statement": write_table(led.income, f"{out}/income_statement", partition_by=["year"]),
@@ -67,6 +80,22 @@ def run_sector_peer_grading(spark: SparkSession, path: str, out: str) -> dict:
     return {"paths": paths, "graded": spark.read.parquet(paths["graded"])}
 
 
+def run_audit_priority(spark: SparkSession, path: str, out: str, k: int = 500) -> dict:
+    """The audit ranking, stored and exported as CSV with a header."""
+    ranked = audit.audit_priority(spark, path, k)
+    paths = {"ranking": write_table(ranked, f"{out}/ranking")}
+    stored = spark.read.parquet(paths["ranking"])
+    paths["ranking_csv"] = export_csv(stored.coalesce(1).orderBy("rank"), f"{out}/ranking_csv")
+    return {"paths": paths, "ranking": stored}
+
+
+def cascade_line_classification(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The whole cascade over filed statement lines, stored by year and read back."""
+    labelled = lines.cascade_line_classification_of(Ledger.of(spark, path))
+    target = write_table(labelled, out or scoped_dir(spark, "line-classes", path), partition_by=["year"])
+    return spark.read.parquet(target).select(*labelled.columns)
+
+
 def run_filing_grading(spark: SparkSession, path: str, out: str) -> dict:
     """Filing eligibility table, tolerance sweep report and graded eligible filings."""
     led = Ledger.of(spark, path)

@@ -218,7 +218,7 @@ def structural_classes(accounts: DataFrame, tax: TaxonomyIndex) -> DataFrame:
         .when(digit.isin("1", "2"), digit)
     )
     conf = (
-        F.when(nat.isin("01", "02") & (depth == 1), 0.95).when(nat == "04", 0.90)
+        F.when(lvl1.isNull(), F.lit(None)).when(nat.isin("01", "02") & (depth == 1), 0.95)
         .when(nat.isin("01", "02", "03"), 0.85).when(digit.isin("1", "2", "3"), 0.80)
     )
     lvl2 = (
@@ -262,7 +262,9 @@ def structural_coverage_report(spark: SparkSession, path: str) -> DataFrame:
     bs_n = t.bs_lines.groupBy("filing_id").agg(F.count(F.lit(1)).alias("n"))
     is_n = t.is_lines.groupBy("filing_id").agg(F.count(F.lit(1)).alias("n"))
     complete = t.filings.select("filing_id").join(bs_n, "filing_id", "left_semi").join(is_n, "filing_id", "left_semi")
-    closing = prepare.closing_balances(t.balances, led.filing_rows).join(complete, "filing_id", "left_semi")
+    leaves = prepare.account_facts(t.accounts).where("has_leaf").select("filing_id", "code")
+    closing = prepare.closing_balances(t.balances, led.filing_rows).join(complete, "filing_id", "left_semi").join(
+        leaves, ["filing_id", "code"], "left_semi")
     cls = structural_classes(t.accounts, led.tax)
     j = closing.dropDuplicates().join(cls, ["filing_id", "code"], "left").withColumn(
         "v", debit_signed("closing", "closing_dc"))
@@ -289,7 +291,10 @@ def structural_coverage_report(spark: SparkSession, path: str) -> DataFrame:
 def cascade_line_classification_of(led: Ledger) -> DataFrame:
     """One row per distinct line key with its label, the filing's balance check and a training flag."""
     lines = _unified(led)
-    labels = _cascade(led).dropDuplicates(LINE_KEY)
+    # Of lines that share a key the best-scored label stands for all; ties go to the smallest.
+    best = F.struct(*[F.col(c) for c in ("score", "evidence", "group1", "matched_code", "class_code", "method")])
+    labels = _cascade(led).groupBy(*LINE_KEY).agg(F.min_by(best, F.struct(-F.coalesce("score", F.lit(0)), best)).alias("b"))
+    labels = labels.select(*LINE_KEY, "b.*")
     vals = lines.where(F.col("is_detail") == F.lit(True)).join(labels.select(*LINE_KEY, "class_code"), LINE_KEY)
     v = debit_signed("closing", "closing_dc")
     root = F.substring("class_code", 1, 1)
@@ -299,14 +304,11 @@ def cascade_line_classification_of(led: Ledger) -> DataFrame:
     ).select("filing_id", F.coalesce(
         F.abs(F.coalesce("a", F.lit(0)) - F.coalesce("le", F.lit(0))).cast("double")
         / F.abs(F.col("a")).cast("double") * 100.0 <= 10.0, F.lit(False)).alias("balanced"))
-    year = lines.select(*LINE_KEY, F.expr("period div 100").cast("int").alias("year")).dropDuplicates(LINE_KEY)
+    year = lines.select(*LINE_KEY, F.expr("period div 100").cast("int").alias("year")).groupBy(*LINE_KEY).agg(
+        F.min("year").alias("year"))
     out = labels.join(year, LINE_KEY).join(eq, "filing_id", "left")
     lvl = led.tax.level_expr("class_code")
     trusted = F.coalesce(F.col("balanced"), F.lit(False)) & (F.col("score") >= 0.8) & F.coalesce(lvl >= 2, F.lit(False))
     return out.select(*LINE_KEY, "year", "group1", "matched_code", "class_code", "method", "score",
                       F.coalesce("balanced", F.lit(False)).alias("balanced"), trusted.alias("training"))
 
-
-def cascade_line_classification(spark: SparkSession, path: str) -> DataFrame:
-    """The whole cascade over filed lines: labels, balance check, training flag, one row per line key."""
-    return cascade_line_classification_of(Ledger.of(spark, path))

@@ -10,7 +10,7 @@ Spark itself clears the old files of that partition.
 
 from __future__ import annotations
 
-import re
+import hashlib
 
 from pyspark.sql import DataFrame
 
@@ -25,7 +25,8 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_b
 
 
 def _table_name(target: str) -> str:
-    return "ledgerlens_" + re.sub(r"[^A-Za-z0-9]", "_", target).strip("_")[-80:]
+    """A table name of its own for every folder."""
+    return "ledgerlens_" + hashlib.sha256(target.rstrip("/").encode()).hexdigest()
 
 
 def replace_partition(df: DataFrame, target: str, column: str, value) -> str:

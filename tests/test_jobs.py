@@ -53,3 +53,28 @@ def test_financial_profile_job(spark, sf001):
     one = jobs.run_financial_profile(spark, sf001, out, year=2020)
     assert one["profile"].count() == prof.where(F.col("year") == 2020).count()
     assert spark.read.parquet(f"{out}/ratios").count() == prof.count()
+
+
+def test_one_states_run_leaves_other_results(spark, sf0001):
+    out = _scratch()
+    jobs.run_financial_profile(spark, sf0001, out)
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(out) for f in names if "csv" not in d and "state=" not in d}
+    before = files()
+    state = spark.read.parquet(f"{sf0001}/filings.parquet").where("state is not null").first().state
+    jobs.run_financial_profile(spark, sf0001, out, state=state)
+    assert files() == before
+    jobs.run_financial_profile(spark, sf0001, out, year=2020)
+    assert {f for f in files() ^ before if "year=2020" not in f and "_SUCCESS" not in f} == set()
+
+
+def test_partition_tables_never_share_a_folder():
+    from ledgerlens.sources.sinks import _table_name
+
+    tail = "/" + "x" * 90
+    assert len({_table_name(a + tail) for a in ("/a", "/b", "/a-b", "/a_b")}) == 4
+
+
+def test_audit_ranking_is_exported_with_a_header(spark, sf0001):
+    done = jobs.run_audit_priority(spark, sf0001, _scratch())
+    exported = spark.read.option("header", True).csv(done["paths"]["ranking_csv"])
+    assert exported.columns == done["ranking"].columns and exported.count() == done["ranking"].count()

@@ -1,8 +1,13 @@
 """Statement-line cascade steps against DuckDB SQL, and cascade laws."""
 
+import tempfile
+
 import pytest
 
+from ledgerlens.operators import cascade
+from ledgerlens.plans import jobs
 from ledgerlens.plans import lines as li
+from ledgerlens.plans.ledger import Ledger
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -40,5 +45,15 @@ def test_label_reference_chart_and_structural(spark, sf001):
     assert st.where("class_code is not null").count() > 0
     rep = li.structural_coverage_report(spark, sf001).collect()
     assert rep and all(0 <= r.level1_share <= 1 for r in rep)
-    job = li.cascade_line_classification(spark, sf001)
+    job = jobs.cascade_line_classification(spark, sf001, tempfile.mkdtemp(prefix="ledgerlens-test-"))
     assert job.count() == job.select("statement", "filing_id", "code").distinct().count()
+
+
+def test_lines_that_share_a_code_stay_apart(spark, sf001):
+    """Two different lines under one code, each with its own evidence."""
+    led = Ledger.of(spark, sf001)
+    schema = ("statement string, filing_id long, code string, parent_code string, name string, nature string, side string, "
+              "depth int")
+    rows = [("BS", 1, "X1", None, "caixa", "01", "A", 3), ("BS", 1, "X1", None, "fornecedores", "02", "P", 3)]
+    found = cascade.classify_cascade(spark.createDataFrame(rows, schema), led.t.reference_chart, led.rules, led.tax).collect()
+    assert sorted(r.group1 for r in found) == ["asset", "liability"]
