@@ -2,8 +2,8 @@
 
 Quantiles are exact and interpolated (position p * (n - 1)); they are taken
 from a global rank over range-partitioned values, so no group is gathered in
-one task.  Population-wide constants (min, max, percentiles, means) enter row
-expressions as scalar subqueries, which Spark computes once and merges.
+one task.  Population-wide constants (percentiles, means) are computed in one
+aggregate, whose single row is joined to every row.
 """
 
 from __future__ import annotations
@@ -128,12 +128,13 @@ def winsorize(df: DataFrame, keys: list[str], cols: list[str], lo: float = 0.05,
         F.max(F.when((F.col("metric") == c) & (F.col("p") == p), F.col("q"))).alias(f"{c}_{tag}")
         for c in cols for p, tag in ((lo, "lo"), (hi, "hi"))
     ])
+    bounds = bounds.select(*[F.col(c).alias(f"_{c}") for c in bounds.columns])
     out = []
     for c in cols:
-        bl, bh = bounds.select(f"{c}_lo").scalar(), bounds.select(f"{c}_hi").scalar()
         x = F.col(c).cast("double")
-        out.append(F.when(x.isNull(), F.lit(None)).otherwise(F.least(F.greatest(x, bl), bh)).alias(c))
-    return df.select(*keys, *out)
+        clamped = F.least(F.greatest(x, F.col(f"_{c}_lo")), F.col(f"_{c}_hi"))
+        out.append(F.when(x.isNotNull(), clamped).alias(c))
+    return df.crossJoin(F.broadcast(bounds)).select(*keys, *out)
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -178,8 +179,6 @@ def standardize(panel: DataFrame) -> DataFrame:
     kept = feats.where(ok)
     st = kept.agg(*[F.avg(c).alias(f"m_{c}") for c in STANDARD_FEATURES],
                   *[F.stddev_pop(c).alias(f"s_{c}") for c in STANDARD_FEATURES])
-    zs = []
-    for c, z in zip(STANDARD_FEATURES, Z_NAMES):
-        m, s = st.select(f"m_{c}").scalar(), st.select(f"s_{c}").scalar()
-        zs.append(F.when(s == 0, 0.0).otherwise((F.col(c) - m) / s).alias(z))
-    return kept.select("company_id", "year", *zs)
+    zs = [F.when(F.col(f"s_{c}") == 0, 0.0).otherwise((F.col(c) - F.col(f"m_{c}")) / F.col(f"s_{c}")).alias(z)
+          for c, z in zip(STANDARD_FEATURES, Z_NAMES)]
+    return kept.crossJoin(F.broadcast(st)).select("company_id", "year", *zs)

@@ -25,19 +25,18 @@ NATURE_ROOTS = {"01": ("1",), "02": ("2",), "03": ("3",), "04": ("4", "5", "6")}
 # Class a nature falls back to when no keyword hits.
 NATURE_DEFAULT = {"01": "1", "02": "2", "03": "3"}
 
-MAX_HOPS = 8
 MAX_NODES = 10_000
 
 
-def taxonomy_paths(taxonomy: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def taxonomy_paths(taxonomy: DataFrame) -> DataFrame:
     """Root-to-node path of every node, following ``parent_code``.
 
     A missing parent or a loop ends the path where it breaks, so such nodes get
-    a depth different from their level.  Each hop is a broadcast join against
-    the node table.
+    a depth different from their level.  Each hop joins the node table, until no
+    node has a parent left.
     """
     nodes = taxonomy.select("code", "name", "parent_code", "level")
-    parents = F.broadcast(
+    parents = (
         nodes.select(
             F.col("code").alias("p_code"),
             F.col("name").alias("p_name"),
@@ -51,7 +50,7 @@ def taxonomy_paths(taxonomy: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
         F.array("code").alias("path_codes"),
         F.array("name").alias("path_names"),
     )
-    for _ in range(max_hops):
+    while not cur.where(F.col("next").isNotNull()).isEmpty():
         j = cur.join(parents, cur["next"] == parents["p_code"], "left")
         step = j["p_code"].isNotNull() & ~F.array_contains(j["path_codes"], j["p_code"])
         cur = j.select(
