@@ -132,6 +132,26 @@ def filing_scorecard(acc: DataFrame, current: DataFrame, equation: DataFrame) ->
     )
 
 
+def scorecard_by_sector(scorecard: DataFrame, filings: DataFrame, companies: DataFrame, bands: DataFrame) -> DataFrame:
+    """The filing scorecard summed by registry section and size band; unknown ones form groups of their own.
+
+    ``filings`` gives each filing's company and year, ``bands`` the size band of a company-year.
+    """
+    section = companies.groupBy("filing_id").agg(F.min("section").alias("section"))
+    who = filings.select("filing_id", "company_id", F.expr("period div 100").cast("int").alias("year")).dropDuplicates(["filing_id"])
+    rows = (scorecard.join(section, "filing_id", "left").join(who, "filing_id", "left")
+            .join(bands.select("company_id", "year", "band"), ["company_id", "year"], "left"))
+    sums = rows.groupBy("section", "band").agg(
+        F.count(F.lit(1)).alias("filings"), *[F.sum(c).alias(c) for c in ("accounts", "classified", "at_level3", "high_confidence")],
+        F.avg("coverage").alias("mean_coverage"), F.count_if("balanced").alias("balanced"), F.count_if(~F.col("balanced")).alias("unbalanced"),
+        *[F.count_if(F.col("grade") == g).alias(f"grade_{g.lower()}") for g in "ABCDE"])
+    known = F.col("balanced") + F.col("unbalanced")
+    return sums.select(
+        "section", "band", "filings", "accounts", "classified", "at_level3", "high_confidence",
+        (F.col("classified") / F.col("accounts") * 100.0).alias("coverage"), "mean_coverage", "balanced", "unbalanced",
+        F.when(known > 0, F.col("balanced") / known * 100.0).alias("balanced_share"), *[f"grade_{g}" for g in "abcde"])
+
+
 def run_summary(scorecard: DataFrame, current: DataFrame, acc: DataFrame, reviewed: DataFrame) -> DataFrame:
     """Per year and state, the headline measures of a classification run."""
     rev = reviewed.select("filing_id", "code").distinct()

@@ -20,6 +20,11 @@ TOLERANCE_PRESETS = {
     "ten_pct": (0.0, 10.0),
 }
 
+# Presets compared side by side: (absolute, percent).
+COMPARED_PRESETS = {
+    "percent_1": (0.0, 1.0), "absolute_1000": (1000.0, None), "strict": (100.0, 0.01), "percent_10": (0.0, 10.0),
+}
+
 # Candidate tolerances, in percent, for the tolerance sweep.
 SWEEP_TOLERANCES = (0.1, 0.5, 1.0, 2.0, 5.0, 10.0, 15.0, 20.0)
 
@@ -46,6 +51,22 @@ def check_equation(wide: DataFrame, abs_tol: float = 0.0, pct_tol: float | None
     return with_equation(base, abs_tol, pct_tol)
 
 
+def equation_presets(wide: DataFrame) -> DataFrame:
+    """The equation check of each company-year under every compared preset, and how many it passes."""
+    checked = check_equation(wide)
+    passes = {name: F.abs("gap") <= F.lit(a).cast(TOTAL) if p is None else
+              (F.abs("gap") <= F.lit(a).cast(TOTAL)) | (F.coalesce("gap_pct", F.lit(float("inf"))) <= p)
+              for name, (a, p) in COMPARED_PRESETS.items()}
+    rows = checked.select("company_id", "year", "assets", "gap", "gap_pct",
+                          *[F.coalesce(x, F.lit(False)).alias(n) for n, x in passes.items()])
+    return rows.withColumn("passed", sum((F.col(n).cast("int") for n in passes), F.lit(0)))
+
+
+def preset_pass_rates(presets: DataFrame) -> DataFrame:
+    """Share of company-years that pass each preset, in percent."""
+    return presets.agg(*[(F.avg(F.col(n).cast("int")) * 100).alias(n) for n in COMPARED_PRESETS])
+
+
 def equation_summary(checked: DataFrame, classified: DataFrame) -> DataFrame:
     """One row: pass rate and the unclassified value as a share of assets.
 

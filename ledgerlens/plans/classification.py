@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import classify, labels, prepare, quality, validate
+from ledgerlens.operators import classify, labels, prepare, quality, ratios, validate
 from ledgerlens.plans import sql_common as S
 from ledgerlens.plans.ledger import Ledger
 from ledgerlens.sources.tables import load_tables
@@ -175,6 +175,13 @@ def filing_scorecard(spark: SparkSession, path: str) -> DataFrame:
     return quality.filing_scorecard(_acc(led), led.current, led.equation())
 
 
+def filing_scorecard_by_sector(spark: SparkSession, path: str) -> DataFrame:
+    """The filing scorecard rolled up by registry section and size band."""
+    led = Ledger.of(spark, path)
+    card = quality.filing_scorecard(_acc(led), led.current, led.equation())
+    return quality.scorecard_by_sector(card, led.t.filings, led.t.companies, ratios.size_bands(led.wide))
+
+
 def run_summary(spark: SparkSession, path: str) -> DataFrame:
     """Per year and state, the headline measures of a classification run."""
     led = Ledger.of(spark, path)

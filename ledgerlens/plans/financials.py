@@ -80,6 +80,11 @@ def check_equation(spark: SparkSession, path: str, abs_tol: float = 0.0, pct_tol
 CHECK_EQUATION_SQL = S.with_ctes(*S.STATEMENTS, S.EQUATION) + "SELECT * FROM equation"
 
 
+def equation_presets(spark: SparkSession, path: str) -> DataFrame:
+    """The equation check under every tolerance preset side by side, per company-year."""
+    return validate.equation_presets(Ledger.of(spark, path).wide)
+
+
 def balance_sheet_ratios(spark: SparkSession, path: str) -> DataFrame:
     """Liquidity, leverage and capital-structure ratios per company-year."""
     return Ledger.of(spark, path).bs_ratios
