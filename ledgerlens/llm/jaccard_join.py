@@ -40,7 +40,7 @@ FURTHER_ORDERS = (1, 2)
 #: Tokens that a pair must share under the first order; chance matches of a few common phrases stay below.
 SHARED = 6
 #: Pairwise comparison starts once so few pairs (counted again for each token they share) are left for each node, or stars find no link.
-PAIRS_PER_NODE = 64
+PAIRS_PER_NODE = 200
 
 
 def _set_id(tokens: np.ndarray) -> int:
