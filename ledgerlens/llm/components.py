@@ -49,4 +49,4 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             found = links.select("node", F.col("low").alias("component"))
             return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
         before = seen
-        links = stored(_small_star(_large_star(links)), "links")
+        links = stored(_small_star(stored(_large_star(links), "links")), "links")
