@@ -3,8 +3,8 @@
 Both steps only rewire edges towards the smallest neighbour, so the number of
 edges never grows, and a node that touches a third of the graph is a minimum
 (combined before the shuffle) and an equi-join that adaptive execution splits.
-Only DataFrame operations are used; nothing is gathered on the driver but a
-row count and a checksum per round.
+Only DataFrame operations are used; nothing is gathered on the driver but one
+count per round.
 """
 
 from __future__ import annotations
@@ -33,6 +33,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("node", F.col("_root").alias("low"))).distinct()
 
 
+def _unfinished(links: DataFrame) -> int:
+    """Nodes that have two smaller neighbours, or one while being another's: none once all components are stars."""
+    ends = links.select(F.col("node").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("low").alias("x"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    seen = ends.groupBy("x").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where(F.col("up") + F.when(F.col("up") > 0, F.col("down")).otherwise(0) > 1).count()
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every node of an undirected edge table with its component's smallest node.
 
@@ -42,11 +50,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     links = edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct()
-    links, before = stored(links, "links"), None
-    while True:
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))).first()
-        if seen == before or not seen[0]:
-            found = links.select("node", F.col("low").alias("component"))
-            return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())
-        before = seen
+    links = stored(links, "links")
+    while _unfinished(links):
         links = stored(_small_star(stored(_large_star(links), "links")), "links")
+    found = links.select("node", F.col("low").alias("component"))
+    return found.unionByName(found.select(F.col("component").alias("node"), "component").distinct())

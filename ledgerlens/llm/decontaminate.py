@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shingles import WIDTH, mix, sequence
+from ledgerlens.llm.staging import stored
 
 BINS_LOG2 = 12
 BLOCK = 20_000
@@ -117,8 +118,8 @@ def contaminated(docs: DataFrame, items: DataFrame, percent: int = 80, id: str =
     spark = docs.sparkSession
     rows = docs.select(F.col(id).cast("long"), F.col(text))
     schema = "doc_id long, item_id long, n_shared long, n_shingles long"
-    listed = (items.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("long"), item_text)
-              .distinct().toLocalIterator())
+    listed = stored(items.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("long"), item_text)
+                    .distinct(), "items").toLocalIterator()
     found = spark.createDataFrame([], schema)
     while block := [tuple(r) for r in islice(listed, BLOCK)]:
         index = spark.sparkContext.broadcast(_partitions(block))

@@ -11,6 +11,8 @@ false ones.
   from a counting sketch over all documents; its errors change only the order,
   and any order is exact.
 * Texts with equal sets are one node, so copies cost nothing further.
+* The number of prefix tokens that two texts share bounds their whole overlap;
+  pairs whose bound is too low are dropped before their sets are fetched.
 * Groups of near copies are joined by stars: in each round every node is
   compared with one representative of another component that it shares most
   prefix tokens with.  What then still lies in different components is
@@ -39,8 +41,10 @@ CHUNK_BITS = 16
 FURTHER_ORDERS = (1, 2)
 #: Tokens that a pair must share under the first order; chance matches of a few common phrases stay below.
 SHARED = 6
-#: Pairwise comparison starts once so few pairs (counted again for each token they share) are left for each node, or stars find no link.
+#: Pairwise comparison starts once so few pairs (counted again for each token they share) are left for each node,
 PAIRS_PER_NODE = 200
+#: or once a round of stars links less than this share of the nodes.
+LEAST_LINKED = 0.05
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -91,7 +95,7 @@ def _commonness(measured: DataFrame) -> np.ndarray:
     """The merged sketch: a fixed 4 MB, whatever the number of documents."""
     out = np.zeros(1 << SKETCH_BITS, np.uint8)
     chunks = measured.where("chunk is not null").select("chunk", "counts").repartition("chunk")
-    for row in chunks.mapInArrow(_levels, "chunk int, levels binary").toLocalIterator():
+    for row in chunks.mapInArrow(_levels, "chunk int, levels binary").collect():
         out[row["chunk"] << CHUNK_BITS:(row["chunk"] + 1) << CHUNK_BITS] = np.frombuffer(row["levels"], np.uint8)
     return out
 
@@ -152,11 +156,14 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[np.minimum(at, len(b) - 1)] == a))
 
 
+LINK = ["a", "b", "a_label", "b_label"]
+
+
 def _linked(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for sets, firsts in zip(zip(*(batch.column(i) for i in (2, 4))), zip(*(batch.column(i) for i in (3, 5)))):
+            for sets, firsts in zip(zip(*(batch.column(i) for i in (4, 6))), zip(*(batch.column(i) for i in (5, 7)))):
                 orders = [np.frombuffer(x.as_buffer(), np.uint64).reshape(len(FURTHER_ORDERS), -1) for x in firsts]
                 if all(_shared(x, y) for x, y in zip(*orders)):
                     a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in sets)
@@ -164,7 +171,7 @@ def _linked(percent: int):
                     keep.append(100 * both >= percent * (len(a) + len(b) - both))
                 else:
                     keep.append(False)
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(LINK).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -173,8 +180,8 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("tokens").alias(f"{x}_tokens"),
                                  F.col("firsts").alias(f"{x}_firsts"))
     wide = pairs.join(side("a"), "a").join(side("b"), "b")
-    return wide.select("a", "b", "a_tokens", "a_firsts", "b_tokens", "b_firsts").mapInArrow(
-        _linked(percent), "a long, b long")
+    return wide.select(*LINK, "a_tokens", "a_firsts", "b_tokens", "b_firsts").mapInArrow(
+        _linked(percent), ", ".join(f"{c} long" for c in LINK))
 
 
 def _enough(n: Column, percent: int) -> Column:
@@ -196,19 +203,46 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
     return stored(entries.join(again.select("token"), "token", "left_semi").distinct(), "shared")
 
 
-def _sizes_fit(x: str, y: str, percent: int):
+def _sizes_fit(x: str, y: str, percent: int) -> Column:
     return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
 
+def _can_overlap(n: str, m: str, shared: str, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` tokens can be similar, given how many tokens their prefixes share.
+
+    Of the set whose prefix ends first in the global order, every common token
+    lies in both prefixes or in its own rest, so the larger rest bounds what
+    can be added to the shared ones.
+    """
+    rest = lambda x: F.greatest(F.lit(0), F.ceil(F.col(x) * percent / 100) - SHARED)
+    return (F.col(shared) + F.greatest(rest(n), rest(m))) * (100 + percent) >= percent * (F.col(n) + F.col(m))
+
+
 def _stars(entries: DataFrame, turn: int, percent: int) -> DataFrame:
     """For each set the representative of another component that it shares most prefix tokens with."""
     one = F.struct("label", F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n")
     ends = entries.groupBy("token").agg(F.min(one).alias("lo"), F.max(one).alias("hi"))
     other = F.when(F.col("label") == F.col("lo.label"), F.col("hi")).otherwise(F.col("lo"))
     met = (entries.join(ends, "token").withColumn("other", other)
-           .select("set_id", "n", F.col("other.set_id").alias("b"), F.col("other.n").alias("m"))
-           .where(_sizes_fit("n", "m", percent)).groupBy("set_id", "b").count())
-    return met.groupBy(F.col("set_id").alias("a")).agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+           .select(F.col("set_id").alias("a"), F.col("label").alias("a_label"), "n", F.col("other.set_id").alias("b"),
+                   F.col("other.label").alias("b_label"), F.col("other.n").alias("m"))
+           .where(_sizes_fit("n", "m", percent)).groupBy(*LINK, "n", "m").count()
+           .where(_can_overlap("n", "m", "count", percent)))
+    return met.groupBy("a", "a_label").agg(F.max(F.struct("count", "b", "b_label")).alias("_to")).select(
+        "a", "_to.b", "a_label", "_to.b_label")
+
+
+def _relabelled(entries: DataFrame, found: DataFrame) -> DataFrame:
+    """Entries whose label follows two links towards smaller ones.
+
+    Longer chains keep several labels; their parts may be compared once more,
+    and the final components unite them.
+    """
+    up = (found.groupBy(F.greatest("a_label", "b_label").alias("label"))
+          .agg(F.min(F.least("a_label", "b_label")).alias("_up")))
+    further = up.select(F.col("label").alias("_up"), F.col("_up").alias("_top"))
+    to = up.join(further, "_up", "left").select("label", F.coalesce("_top", "_up").alias("_to"))
+    return entries.join(to, "label", "left").select("token", "set_id", "n", F.coalesce("_to", "label").alias("label"))
 
 
 def _open_pairs(entries: DataFrame) -> tuple[int, int]:
@@ -247,17 +281,19 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         if pairs <= PAIRS_PER_NODE * nodes:
             break
         found = stored(_verify(_stars(still, turn, percent), sets, percent), "links")
-        if found.isEmpty():
+        if not (linked := found.count()):
             break
         links, turn = found if links is None else links.unionByName(found), turn + 1
-        known = connected_components(links).withColumnRenamed("node", "set_id")
-        still = _open(still.drop("label").join(known, "set_id", "left").select(
-            "token", "set_id", "n", F.coalesce("component", "set_id").alias("label")), percent)
+        still = _open(_relabelled(still, found), percent)
+        if linked < LEAST_LINKED * nodes:
+            break
     x, y = still.alias("x"), still.alias("y")
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label"))
                   & _sizes_fit("x.n", "y.n", percent)).select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.least("x.n", "y.n").alias("n"))
-    rest = rest.groupBy("a", "b", "n").count().where(F.col("count") >= _enough(F.col("n"), percent)).select("a", "b")
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.label").alias("a_label"),
+        F.col("y.label").alias("b_label"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
+    rest = rest.groupBy(*LINK, "n", "m").count().where(
+        (F.col("count") >= _enough(F.least("n", "m"), percent)) & _can_overlap("n", "m", "count", percent))
     found = _verify(rest, sets, percent)
     links = stored(found if links is None else links.unionByName(found), "links")
 
