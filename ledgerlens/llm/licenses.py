@@ -60,23 +60,34 @@ EQUIVALENT = (
 )
 
 
-def canonical(text: Column) -> Column:
-    """The canonical form that digests are taken from."""
+#: Finds out whether a text holds any of these spellings; few do, and the others need no rewriting.
+ANY_SPELLING = rf"\b(?:{'|'.join(spelling for spelling, _ in EQUIVALENT)})"
+
+
+def plain_words(text: Column) -> Column:
+    """Words in lower case, one blank apart, without copyright lines."""
     lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$", " ")
-    plain = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
+
+
+def unified(plain: Column) -> Column:
+    """Equivalent spellings brought to one."""
     for spelling, usual in EQUIVALENT:
         plain = F.regexp_replace(plain, rf"\b{spelling}" + ("" if spelling.endswith(")") else r"(?=s?\b)"), usual)
     return plain
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+def with_digest(texts: DataFrame, text: str) -> DataFrame:
+    """``texts`` with the column ``digest`` of the canonical form of ``text``."""
+    plain = texts.withColumn("_plain", plain_words(F.col(text)))
+    known = F.when(F.col("_plain").rlike(ANY_SPELLING), unified(F.col("_plain"))).otherwise(F.col("_plain"))
+    return plain.withColumn("digest", F.sha2(known, 256)).drop("_plain")
 
 
 def known_licenses(spark: SparkSession, known=KNOWN) -> DataFrame:
     """``license, digest`` for licence texts given as (name, text) pairs."""
     texts = spark.createDataFrame(list(known), "license string, text string")
-    return texts.select("license", digest(F.col("text")).alias("digest")).distinct()
+    return with_digest(texts, "text").select("license", "digest").distinct()
 
 
 def license_matches(docs: DataFrame, known: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -91,6 +102,6 @@ def license_matches(docs: DataFrame, known: DataFrame, id: str = "doc_id", text:
     lines = F.transform(F.split(F.col(text), "\\r?\\n"), lambda x, i: F.struct((i + 1).alias("line"), x.alias("said")))
     parts = docs.where(F.col(text).isNotNull()).select(
         F.col(id), F.explode(F.when(F.size(lines) > 1, F.concat(whole, lines)).otherwise(whole)).alias("part"))
-    said = parts.select(id, "part.line", digest(F.col("part.said")).alias("digest"))
+    said = with_digest(parts.select(id, "part.line", "part.said"), "said")
     return said.join(stored(known, "licenses"), "digest").select(
         id, F.when(F.col("line") == 0, "text").otherwise("line").alias("part"), "line", "license")
