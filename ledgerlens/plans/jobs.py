@@ -110,7 +110,7 @@ def run_filing_grading(spark: SparkSession, path: str, out: str) -> dict:
 def run_account_classification(spark: SparkSession, path: str, out: str) -> dict:
     """Rules plus model fill for every leaf account, stored, with coverage by method."""
     led = Ledger.of(spark, path)
-    classified = learning.classify_chart_accounts_of(led)
+    classified = learning.classify_chart_accounts_of(led, learning.account_model(led))
     target = write_table(classified, f"{out}/classified_accounts")
     stored = spark.read.parquet(target)
     coverage = stored.groupBy("method").agg(F.count(F.lit(1)).alias("accounts"))
@@ -121,7 +121,7 @@ def run_account_classification(spark: SparkSession, path: str, out: str) -> dict
 def run_line_scoring(spark: SparkSession, path: str, out: str) -> dict:
     """Predictions of the saved account model for every leaf account, stored by year."""
     led = Ledger.of(spark, path)
-    scored = learning.score_all_lines_of(led).join(led.t.filings.select("filing_id", year_col()), "filing_id")
+    scored = learning.score_all_lines_of(led, learning.account_model(led)).join(led.t.filings.select("filing_id", year_col()), "filing_id")
     target = write_table(scored, f"{out}/predictions", partition_by=["year"])
     return {"paths": {"predictions": target}, "predictions": spark.read.parquet(target)}
 

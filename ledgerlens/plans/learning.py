@@ -12,7 +12,7 @@ from ledgerlens.operators import learning, models
 from ledgerlens.operators.taxonomy import NATURE_ROOTS
 from ledgerlens.plans import sql_common as S
 from ledgerlens.plans.audit import panel_of
-from ledgerlens.plans.ledger import Ledger
+from ledgerlens.plans.ledger import Ledger, table_stamp
 from ledgerlens.sources.workspace import scoped_dir
 
 KEY = ["filing_id", "code"]
@@ -174,13 +174,14 @@ def _training_rows(led: Ledger, min_n: int = 200) -> DataFrame:
     return learning.split_dataset(j, (0.70, 0.15, 0.15), stratify=False)
 
 
-def model_root(spark: SparkSession, path: str) -> str:
-    return scoped_dir(spark, "account-models", path)
+def model_root(led: Ledger, kind: str = "account-models") -> str:
+    """Folder of the models learnt from these tables as they are now; changed tables have another one."""
+    return scoped_dir(led.spark, kind, f"{led.t.root} {table_stamp(led.spark, led.t.root)}")
 
 
 def train_account_classifier_of(led: Ledger, model_dir: str | None = None) -> DataFrame:
     spark = led.spark
-    root = model_dir or model_root(spark, led.t.root)
+    root = model_dir or model_root(led)
     rows = _training_rows(led).persist()
     stats = []
     for level in (*LEVELS, "leaf"):
@@ -204,14 +205,12 @@ def train_account_classifier(spark: SparkSession, path: str) -> DataFrame:
     return train_account_classifier_of(Ledger.of(spark, path))
 
 
-def _load_or_train(led: Ledger, name: str) -> models.LabelledModel:
-    """The saved model, trained and saved first when none exists yet."""
-    root = model_root(led.spark, led.t.root)
-    try:
-        return models.LabelledModel.load(f"{root}/{name}")
-    except Exception:
-        train_account_classifier_of(led).count()
-        return models.LabelledModel.load(f"{root}/{name}")
+def account_model(led: Ledger) -> models.LabelledModel:
+    """The saved account classifier; it is trained first where these tables have none."""
+    root = model_root(led)
+    if not models.LabelledModel.saved(led.spark, f"{root}/leaf"):
+        train_account_classifier_of(led, root)
+    return models.LabelledModel.load(f"{root}/leaf")
 
 
 def _allowed_leaves(led: Ledger) -> F.Column:
@@ -223,8 +222,7 @@ def _allowed_leaves(led: Ledger) -> F.Column:
     return e
 
 
-def score_all_lines_of(led: Ledger, threshold: float = 0.7) -> DataFrame:
-    model = _load_or_train(led, "leaf")
+def score_all_lines_of(led: Ledger, model: models.LabelledModel, threshold: float = 0.7) -> DataFrame:
     feats = models.prepare_account_rows(_features(led), led.classes)
     pred = models.with_prediction(model, feats)
     rules = led.classes.select("filing_id", "code", F.col("class_code").alias("rule_class"))
@@ -240,11 +238,11 @@ def score_all_lines_of(led: Ledger, threshold: float = 0.7) -> DataFrame:
 
 def score_all_lines(spark: SparkSession, path: str) -> DataFrame:
     """Saved classifier applied to every leaf account and merged with rule labels."""
-    return score_all_lines_of(Ledger.of(spark, path))
+    led = Ledger.of(spark, path)
+    return score_all_lines_of(led, account_model(led))
 
 
-def classify_chart_accounts_of(led: Ledger, threshold: float = 0.7) -> DataFrame:
-    model = _load_or_train(led, "leaf")
+def classify_chart_accounts_of(led: Ledger, model: models.LabelledModel, threshold: float = 0.7) -> DataFrame:
     feats = models.prepare_account_rows(_features(led), led.classes)
     pred = models.with_prediction(model, feats.withColumn("_allowed", _allowed_leaves(led)), F.col("_allowed"))
     rules = led.classes.select("filing_id", "code", "class_code", "confidence")
@@ -262,7 +260,8 @@ def classify_chart_accounts_of(led: Ledger, threshold: float = 0.7) -> DataFrame
 
 def classify_chart_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Rules first, then the account model fills open accounts when confident enough."""
-    return classify_chart_accounts_of(Ledger.of(spark, path))
+    led = Ledger.of(spark, path)
+    return classify_chart_accounts_of(led, account_model(led))
 
 
 # ---- model selection -----------------------------------------------------------
@@ -270,54 +269,58 @@ def classify_chart_accounts(spark: SparkSession, path: str) -> DataFrame:
 CANDIDATES = ["forest_unweighted", "forest_weight_cap10", "forest_weight_cap15", "forest_rare_dropped", "logistic"]
 
 
-def select_account_model_of(led: Ledger, model_dir: str | None = None) -> tuple[DataFrame, models.LabelledModel, list]:
-    spark = led.spark
+def _fit_candidate(name: str, rows: DataFrame) -> models.LabelledModel:
+    """One candidate fitted on ``rows``, with its own class weights or without rare classes."""
+    if name == "logistic":
+        return models.LabelledModel.fit(models.account_pipeline("logistic"), rows)
+    trees, depth, leaf = models.FOREST_TUNED
+    weight = None
+    if name.startswith("forest_weight_cap"):
+        w = learning.class_weights(rows.select(F.col("target").alias("label")), float(name.removeprefix("forest_weight_cap")))
+        rows, weight = rows.join(w.select(F.col("label").alias("target"), "weight"), "target"), "weight"
+    if name == "forest_rare_dropped":
+        keep = rows.groupBy("target").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 200)
+        if keep.count() >= 2:
+            rows = rows.join(keep.select("target"), "target", "left_semi")
+    return models.LabelledModel.fit(models.account_pipeline(
+        "forest", trees=trees, depth=depth, leaf=leaf, subsample=0.8, weight_col=weight), rows)
+
+
+def select_account_model_of(led: Ledger, model_dir: str | None = None) -> DataFrame:
+    """Compare the candidates, refit the best one the same way, and save it with the comparison table."""
     rows = _training_rows(led, min_n=0).withColumn(
         "target", models.level_target(led.tax, "label", "leaf")).where(F.col("target").isNotNull()).persist()
     train, val, test = (rows.where(F.col("split") == s) for s in ("train", "validation", "test"))
-    results = []
-    fitted = {}
-    trees, depth, leaf = models.FOREST_TUNED
-    for cand in CANDIDATES:
-        tr = train
-        kw = dict(trees=trees, depth=depth, leaf=leaf, subsample=0.8)
-        if cand.startswith("forest_weight"):
-            cap = 10.0 if cand.endswith("10") else 15.0
-            w = learning.class_weights(tr.select("target").withColumnRenamed("target", "label"), cap)
-            tr = tr.join(F.broadcast(w.select(F.col("label").alias("target"), "weight")), "target")
-            kw["weight_col"] = "weight"
-        if cand == "forest_rare_dropped":
-            keep = tr.groupBy("target").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 200)
-            if keep.count() >= 2:
-                tr = tr.join(F.broadcast(keep.select("target")), "target", "left_semi")
-        kind = "logistic" if cand == "logistic" else "forest"
-        model = models.LabelledModel.fit(models.account_pipeline(kind, **kw), tr)
-        fitted[cand] = (model, kw, kind, cand)
-        m = models.metrics_of(models.with_prediction(model, val))
-        results.append([cand, m["accuracy"], m["f1"]])
-    best = max(range(len(results)), key=lambda i: (results[i][1] or -1, -i))
-    model, kw, kind, cand = fitted[results[best][0]]
-    refit_rows = train.unionByName(val)
-    if "weight_col" in kw:
-        cap = 10.0 if cand.endswith("10") else 15.0
-        w = learning.class_weights(refit_rows.select("target").withColumnRenamed("target", "label"), cap)
-        refit_rows = refit_rows.join(F.broadcast(w.select(F.col("label").alias("target"), "weight")), "target")
-    final = models.LabelledModel.fit(models.account_pipeline(kind, **kw), refit_rows)
-    tm = models.metrics_of(models.with_prediction(final, test))
-    root = model_dir or scoped_dir(spark, "selected-model", led.t.root)
+    results = [models.metrics_of(models.with_prediction(_fit_candidate(c, train), val)) for c in CANDIDATES]
+    best = max(range(len(results)), key=lambda i: (results[i]["accuracy"] or -1, -i))
+    final = _fit_candidate(CANDIDATES[best], train.unionByName(val))
+    tested = models.metrics_of(models.with_prediction(final, test))
+    rows.unpersist()
+    out = [(c, m["accuracy"], m["f1"], i == best, *((tested["accuracy"], tested["f1"]) if i == best else (None, None)))
+           for i, (c, m) in enumerate(zip(CANDIDATES, results))]
+    table = led.spark.createDataFrame(out, "candidate string, val_accuracy double, val_f1 double, chosen boolean, "
+                                           "test_accuracy double, test_f1 double")
+    root = model_dir or model_root(led, "selected-model")
     final.save(root)
-    out = []
-    for i, (c, va, vf) in enumerate(results):
-        chosen = i == best
-        out.append((c, va, vf, chosen, tm["accuracy"] if chosen else None, tm["f1"] if chosen else None))
-    schema = "candidate string, val_accuracy double, val_f1 double, chosen boolean, test_accuracy double, " \
-             "test_f1 double"
-    return spark.createDataFrame(out, schema), final, results
+    table.coalesce(1).write.mode("overwrite").parquet(f"{root}/comparison")
+    return table
 
 
 def select_account_model(spark: SparkSession, path: str) -> DataFrame:
     """Compare candidate account models on one validation split, refit the best, report test metrics."""
-    return select_account_model_of(Ledger.of(spark, path))[0]
+    return select_account_model_of(Ledger.of(spark, path))
+
+
+#: Vector inputs of the account pipeline and the columns they are made from.
+VECTOR_SOURCES = {"keyword_vec": "keyword_hits", "nature_vec": "nature", "name_words": "norm_name"}
+
+
+def _feature_name(assembled: str) -> tuple[str, str]:
+    """Feature name (``column=value`` for a part of a vector) and source column."""
+    for vector, column in VECTOR_SOURCES.items():
+        if assembled.startswith(f"{vector}_"):
+            return f"{column}={assembled.removeprefix(f'{vector}_')}", column
+    return (assembled.removeprefix("_"),) * 2
 
 
 def feature_importance_of(lm: models.LabelledModel, sample: DataFrame) -> DataFrame:
@@ -340,9 +343,7 @@ def feature_importance_of(lm: models.LabelledModel, sample: DataFrame) -> DataFr
         imp = (coef / coef.sum()).tolist() if coef.sum() > 0 else coef.tolist()
     rows = []
     for i, v in enumerate(imp):
-        name = names.get(i, f"f{i}")
-        fam = _family(name)
-        rows.append((name, fam, float(v)))
+        rows.append((*_feature_name(names.get(i, f"f{i}")), float(v)))
     df = spark.createDataFrame(rows, "feature string, family string, importance double")
     from ledgerlens.functions.ranking import top_k_ranked
     from pyspark.sql.window import Window
@@ -357,19 +358,13 @@ def feature_importance_of(lm: models.LabelledModel, sample: DataFrame) -> DataFr
     )
 
 
-def _family(name: str) -> str:
-    base = name.split("=", 1)[0] if "=" in name else name
-    base = base.split("_", 1)[1] if base.startswith("_") and "_" in base[1:] else base
-    for fam in ("keyword_vec", "nature_vec", "name_words"):
-        if base.startswith(fam):
-            return fam
-    return base.lstrip("_")
-
-
 def feature_importance(spark: SparkSession, path: str) -> DataFrame:
     """Named importance of each feature of the selected account model."""
     led = Ledger.of(spark, path)
-    _, model, _ = select_account_model_of(led)
+    root = model_root(led, "selected-model")
+    if not models.LabelledModel.saved(spark, root):
+        select_account_model_of(led, root)
+    model = models.LabelledModel.load(root)
     sample = models.prepare_account_rows(_features(led), led.classes).withColumn("target", F.lit("x"))
     return feature_importance_of(model, sample)
 

@@ -23,7 +23,7 @@ from ledgerlens.sources.tables import Tables, load_tables
 _CONTEXTS: dict = {}
 
 
-def _stamp(spark: SparkSession, root: str) -> tuple:
+def table_stamp(spark: SparkSession, root: str) -> tuple:
     """Modification times and sizes of the files under ``root`` (one listing call)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
@@ -46,7 +46,7 @@ class Ledger:
     @classmethod
     def of(cls, spark: SparkSession, root: str, year: int | None = None, state: str | None = None) -> "Ledger":
         key = (id(spark), root, year, state)
-        stamp = _stamp(spark, root)
+        stamp = table_stamp(spark, root)
         hit = _CONTEXTS.get(key)
         if hit is not None and hit[0] == stamp and hit[1].spark is spark:
             return hit[1]
