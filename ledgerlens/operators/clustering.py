@@ -25,6 +25,7 @@ from ledgerlens.sources.workspace import work_dir
 KEYS = ["company_id", "year"]
 MAX_CENTRES = 10_000
 SILHOUETTE_SAMPLE = 10_000
+SILHOUETTE_BLOCK = 256
 
 
 def _vector(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -73,19 +74,23 @@ def cluster_companies(z: DataFrame, cols: list[str], k: int = 4, starts: int = 1
 def _silhouette(points: pd.DataFrame, labels: np.ndarray, sample_x: np.ndarray, sample_l: np.ndarray) -> np.ndarray:
     """Silhouette of each point against the sample (mean Euclidean distances per cluster)."""
     x = points.to_numpy(dtype=float)
+    clusters, which = np.unique(sample_l, return_inverse=True)
+    member = np.eye(len(clusters))[which]
+    sizes = member.sum(axis=0)
+    own = np.searchsorted(clusters, labels)
     out = np.zeros(len(x))
-    clusters = np.unique(sample_l)
-    sizes = {c: int((sample_l == c).sum()) for c in clusters}
-    for i in range(len(x)):
-        d = np.sqrt(((sample_x - x[i]) ** 2).sum(axis=1))
-        own = labels[i]
-        if sizes.get(own, 0) <= 1:
-            out[i] = 0.0
-            continue
-        a = d[sample_l == own].sum() / (sizes[own] - 1)
-        b = min((d[sample_l == c].mean() for c in clusters if c != own), default=0.0)
-        m = max(a, b)
-        out[i] = 0.0 if m == 0 else (b - a) / m
+    for at in range(0, len(x), SILHOUETTE_BLOCK):
+        some, mine = x[at:at + SILHOUETTE_BLOCK], own[at:at + SILHOUETTE_BLOCK]
+        rows = np.arange(len(some))
+        square = (some**2).sum(axis=1)[:, None] + (sample_x**2).sum(axis=1) - 2 * some @ sample_x.T
+        total = np.sqrt(np.maximum(square, 0)) @ member
+        a = total[rows, mine] / np.maximum(sizes[mine] - 1, 1)
+        mean = total / sizes
+        mean[rows, mine] = np.inf
+        b = mean.min(axis=1)
+        most = np.maximum(a, b)
+        known = (sizes[mine] > 1) & np.isfinite(b) & (most > 0)
+        out[at + rows[known]] = (b[known] - a[known]) / most[known]
     return out
 
 
