@@ -16,12 +16,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+ANY_IP = re.compile(r"\.[0-9]++\.[0-9]++\.[0-9]")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?+[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -42,7 +44,10 @@ DOMAIN_END = "(?:com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu|us)"
 AT = re.compile(r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?"
                 rf"|(?<=[a-z0-9])\sat\s(?=[a-z0-9-]+(?:\sdot\s[a-z0-9-]+)*\sdot\s{DOMAIN_END}\b)", re.I)
 DOT = re.compile(r"\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?|(?<=[a-z0-9])\sdot\s(?=[a-z0-9])", re.I)
-HINT = re.compile(rf"{DIGIT}|plus|[\[({{<]\s?(?:at|@|dot|\.)\s?[\])}}>]|\sdot\s|{INVISIBLE.pattern}", re.I)
+#: Whatever one of these rules could rewrite, in the syntax of Arrow's regular expressions.
+BLANK = r"[\s\x0b\x1c-\x1f\x{85}\pZ]"
+HINT = (rf"(?i:{DIGIT}[ -]?{DIGIT}|[0-9][ -]{DIGIT}[ -][0-9]|plus ?[0-9]|{BLANK}dot{BLANK}"
+        rf"|[\[({{<]{BLANK}?(?:at|@|dot|\.){BLANK}?[\])}}>])|[{INVISIBLE.pattern[1:-2]}]")
 
 
 @cache
@@ -60,8 +65,13 @@ def homoglyphs() -> dict[int, str]:
 
 
 @cache
-def _any_homoglyph() -> re.Pattern:
-    return re.compile(f"[{''.join(map(re.escape, map(chr, homoglyphs())))}]")
+def _any_disguise() -> str:
+    return HINT + "|[" + "".join(rf"\x{{{i:x}}}" for i in homoglyphs()) + "]"
+
+
+def maybe_disguised(texts: pa.Array) -> list[bool | None]:
+    """Which texts hold anything that a rewriting rule changes; the others need no second search."""
+    return pc.match_substring_regex(texts, _any_disguise()).to_pylist()
 
 
 def _luhn(digits: str) -> bool:
@@ -92,7 +102,8 @@ def identifiers(text: str) -> dict[str, list[tuple[int, int]]]:
         return [m.span() for m in pattern.finditer(text) if test(m[0])]
     return {
         "email": _emails(text),
-        "ip": valid(IP, lambda s: all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in s.split("."))),
+        "ip": valid(IP, lambda s: all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in s.split(".")))
+        if ANY_IP.search(text) else [],
         "card": valid(CARD, lambda s: 13 <= len(d := _only_digits(s)) <= 19 and _luhn(d)),
         "phone": valid(PHONE, lambda s: 9 <= len(_only_digits(s)) <= 15) if "+" in text else [],
     }
@@ -125,10 +136,7 @@ def _to_digits(spelled: str) -> str:
 
 def disguised(text: str, base: dict[str, list[tuple[int, int]]]) -> dict[str, list[tuple[int, int]]]:
     """Identifiers that show only once disguises are undone, at their place in ``text``."""
-    alike = not text.isascii() and _any_homoglyph().search(text)
-    if not alike and not HINT.search(text):
-        return {}
-    form = Rewritten(text.translate(homoglyphs()) if alike else text)
+    form = Rewritten(text if text.isascii() else text.translate(homoglyphs()))
     for pattern, write in ((INVISIBLE, lambda s: ""), (SPELLED, _to_digits), (PLUS, lambda s: "+"),
                            (AT, lambda s: "@"), (DOT, lambda s: ".")):
         form.apply(pattern, write)
@@ -147,11 +155,11 @@ _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                    ("disguised", pa.bool_())]))
 
 
-def _spans(text: str | None) -> list[tuple[str, int, int, bool]]:
+def _spans(text: str | None, hinted: bool | None) -> list[tuple[str, int, int, bool]]:
     if not text:
         return []
     base = identifiers(text)
-    more = disguised(text, base)
+    more = disguised(text, base) if hinted else {}
     return [(k, *span, extra) for k in KINDS
             for span, extra in sorted([(s, False) for s in base[k]] + [(s, True) for s in more.get(k, [])])]
 
@@ -164,7 +172,9 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text")
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[dict(zip(("kind", "start", "end", "disguised"), s)) for s in _spans(x.as_py())] for x in batch.column(1)]
+            texts = batch.column(1)
+            found = [[dict(zip(("kind", "start", "end", "disguised"), s)) for s in _spans(x.as_py(), hinted)]
+                     for x, hinted in zip(texts, maybe_disguised(texts))]
             yield pa.record_batch([batch.column(0), pa.array(found, _ARROW_SPANS)], ["id", "spans"])
 
     kind = docs.schema[id].dataType.simpleString()

@@ -48,7 +48,7 @@ def test_plain_identifiers_match_their_patterns(text):
     ("٤١١١ 1111 1111 1111", "card", "٤١١١ 1111 1111 1111"),
 ])
 def test_disguises_are_placed_in_the_source(text, kind, shown):
-    found = [(k, text[a:b]) for k, a, b, extra in pii._spans(text) if extra]
+    found = [(k, text[a:b]) for k, a, b, extra in pii._spans(text, True) if extra]
     assert (kind, shown) in found or [(k, s.strip()) for k, s in found] == [(kind, shown)]
 
 
