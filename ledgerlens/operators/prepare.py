@@ -76,6 +76,7 @@ def year_end_balances(
     current: DataFrame,
     filing_rows: int,
     keep_opening: bool = False,
+    keep_closing: bool = False,
 ) -> DataFrame:
     """Signed year-end balance of every leaf account of every current filing.
 
@@ -84,7 +85,8 @@ def year_end_balances(
     copies, so an aggregate per (filing_id, code) with fixed-width buffers
     collapses them in a hash aggregate; its shuffle is the same
     (filing_id, code) partitioning the account facts use, so the join with
-    the chart adds no exchange.
+    the chart adds no exchange.  ``keep_closing`` adds the unsigned amount and
+    its flag as filed.
     """
     cur = maybe_broadcast(current.select("filing_id", "company_id", "period"), filing_rows, 64)
     b = balances.join(cur.select("filing_id"), "filing_id", "left_semi")
@@ -97,6 +99,8 @@ def year_end_balances(
     ]
     if keep_opening:
         aggs.append(F.max(debit_signed("opening", "opening_dc")).alias("opening_amount"))
+    if keep_closing:
+        aggs += [F.max("closing").alias("closing"), F.max(clean_flag("closing_dc")).alias("closing_flag")]
     per_account = at_end.groupBy("filing_id", "code").agg(*aggs)
     leaf = facts.where(F.col("has_leaf")).select("filing_id", "code", "nature")
     out = per_account.join(leaf, ["filing_id", "code"]).join(cur, "filing_id")
@@ -113,6 +117,8 @@ def year_end_balances(
     ]
     if keep_opening:
         cols.append("opening_amount")
+    if keep_closing:
+        cols += ["closing", "closing_flag"]
     return out.select(*cols)
 
 

@@ -86,6 +86,24 @@ LEFT JOIN par p USING (filing_id, code) CROSS JOIN lv
 ACCOUNT_FEATURES_SQL = _features_sql()
 
 
+def interaction_features(spark: SparkSession, path: str) -> DataFrame:
+    """Combined model features of every leaf account."""
+    product = lambda a, b: F.col(a).cast("long") * F.col(b)
+    return account_features(spark, path).select(
+        "filing_id", "code", "closing_to_opening", product("depth", "name_length").alias("depth_by_name_length"),
+        product("depth", "code_length").alias("depth_by_code_length"), F.log1p("abs_opening").alias("log_opening"),
+        "log_closing", F.abs(F.col("abs_closing") - F.col("abs_opening")).alias("abs_change"))
+
+
+INTERACTION_FEATURES_SQL = f"""
+SELECT filing_id, code, CASE WHEN abs_opening = 0 THEN 0 ELSE abs_closing / abs_opening END AS closing_to_opening,
+       CAST(depth AS BIGINT) * name_length AS depth_by_name_length,
+       CAST(depth AS BIGINT) * code_length AS depth_by_code_length,
+       ln(1 + abs_opening) AS log_opening, ln(1 + abs_closing) AS log_closing, abs(abs_closing - abs_opening) AS abs_change
+FROM ({ACCOUNT_FEATURES_SQL}) x
+"""
+
+
 def class_weights(spark: SparkSession, path: str, cap: float = 10.0, min_n: int = 0) -> DataFrame:
     """Capped inverse-frequency weight per training class."""
     return learning.class_weights(Ledger.of(spark, path).reviews, cap, min_n)

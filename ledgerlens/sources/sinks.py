@@ -11,8 +11,11 @@ Spark itself clears the old files of that partition.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerlens.sources.workspace import scoped_dir
 
 
 def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
@@ -24,6 +27,18 @@ def write_table(df: DataFrame, target: str, mode: str = "overwrite", partition_b
     return target
 
 
+def new_result_dir(spark: SparkSession, kind: str, source: str) -> str:
+    """A folder of its own in the shared working space for one run's results."""
+    return f"{scoped_dir(spark, kind, source)}/{uuid.uuid4().hex}"
+
+
+def stored_by_year(df: DataFrame, source: str, kind: str, out: str | None = None) -> DataFrame:
+    """Write ``df`` partitioned by year, to ``out`` or a new result folder, and read the stored table."""
+    spark = df.sparkSession
+    target = write_table(df, out or new_result_dir(spark, kind, source), partition_by=["year"])
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
 def _table_name(target: str) -> str:
     """A table name of its own for every folder."""
     return "ledgerlens_" + hashlib.sha256(target.rstrip("/").encode()).hexdigest()
