@@ -1,6 +1,6 @@
 """Known licences by digest: whole texts and whole lines against canonical forms.
 
-A text is brought to a canonical form (lower case, copyright lines removed,
+A text is brought to a canonical form (lower case, copyright statements removed,
 equivalent spellings unified, punctuation and white space reduced to single
 blanks) and its digest is looked up by an equi-join.  Only a text that says the
 same as a known one matches, whatever its typography or copyright holder.  The
@@ -64,10 +64,21 @@ EQUIVALENT = (
 ANY_SPELLING = rf"\b(?:{'|'.join(spelling for spelling, _ in EQUIVALENT)})"
 
 
+#: A copyright statement at the start of a line: the word or sign with a sign, a year, a blank to fill in or a
+#: holder's name.  A licence's own sentences hold the word too, and any of them may begin a line.
+STATEMENT = (
+    r"(?m)^[^\p{L}\n]*?(?:(?:"
+    r"©|(?i:copyright|\(c\))[^\p{L}\n]*(?:[0-9]{4}|©)|(?i:copyright\s*(?:\(c\)|[<\[{]))|\([cC]\)\s+\p{Lu}\S*\s+\p{Lu}"
+    r"|(?i:copyright(?:\s+by)?)[ \t]+(?!(?i:(?:holder|owner|notice|licen[cs]e|law|act|treaty|and|or)s?\b))\p{Lu})"
+    # The statement about the licence document itself belongs to its text.
+    r"(?!(?s:.{0,200}?)Everyone\s+is\s+permitted\s+to\s+copy)"
+    r"(?:(?:(?!\n\s*\n)(?s:.)){0,200}?(?i:all\s+rights\s+reserved)[ .]*|[^\n]*)"
+    r"|(?i:all\s+rights\s+reserved)[ .]*)")
+
+
 def plain_words(text: Column) -> Column:
-    """Words in lower case, one blank apart, without copyright lines."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©|all rights reserved)[^\n]*$", " ")
-    return F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
+    """Words in lower case, one blank apart, without copyright statements."""
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, STATEMENT, " ")), r"[^\p{L}\p{N}]+", " "))
 
 
 def unified(plain: Column) -> Column:

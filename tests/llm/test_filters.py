@@ -1,6 +1,7 @@
 """Boilerplate lines, personal data, addresses and licences. All texts are made up for the tests."""
 
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +86,18 @@ def test_licences_match_whatever_their_typography(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = licenses.license_matches(docs, licenses.known_licenses(spark))
     assert sorted(map(tuple, found.collect())) == [(1, "text", 0, "MIT"), (2, "line", 2, "MIT")]
+
+
+def wrapped(text: str, width: int) -> str:
+    return "\n\n".join(textwrap.fill(p, width) for p in re.split(r"\n\s*\n", text))
+
+
+def test_licences_match_however_their_lines_wrap(spark):
+    known = {name: text for name, text in reversed(licenses.KNOWN[:3])}
+    title = {name: text.partition("\n") for name, text in known.items()}
+    holders = ["Copyright (c) 2020 Jo Doe", "© Jo Doe", "Copyright Jo Doe. All rights reserved.", "(c) 2019-2021 Jo Doe"]
+    texts = [(name, width, wrapped(f"{head}\n\n{holders[width % 4]}\n\n{body}", width))
+             for name, (head, _, body) in title.items() for width in range(50, 131)]
+    docs = spark.createDataFrame([(f"{name} {width}", text) for name, width, text in texts], "doc_id string, text string")
+    found = licenses.license_matches(docs, licenses.known_licenses(spark)).where("part = 'text'").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((f"{name} {width}", name) for name, width, _ in texts)
