@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.staging import stored
 
 LINE_BREAK = "\\r?\\n"
+#: Menus and notices of one section recur on a few per cent of a site's pages; this lies well below.
+RATIO = 0.005
 
 
 def _line_key(line: Column) -> Column:
@@ -38,7 +40,7 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float, min_
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
-                     ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
+                     ratio: float = RATIO, min_pages: int = 3) -> DataFrame:
     """``pages`` with boilerplate lines taken out of ``text``, and ``n_lines``, ``n_dropped`` added.
 
     A null host counts as the empty host.  A null text stays null with zero

@@ -135,7 +135,10 @@ def _to_digits(spelled: str) -> str:
 
 
 def disguised(text: str, base: dict[str, list[tuple[int, int]]]) -> dict[str, list[tuple[int, int]]]:
-    """Identifiers that show only once disguises are undone, at their place in ``text``."""
+    """Identifiers that show only once disguises are undone, at their place in ``text``.
+
+    One that ``base`` spans cover is left out; one that they hold a part of is not.
+    """
     form = Rewritten(text if text.isascii() else text.translate(homoglyphs()))
     for pattern, write in ((INVISIBLE, lambda s: ""), (SPELLED, _to_digits), (PLUS, lambda s: "+"),
                            (AT, lambda s: "@"), (DOT, lambda s: ".")):
@@ -146,7 +149,7 @@ def disguised(text: str, base: dict[str, list[tuple[int, int]]]) -> dict[str, li
     for kind, spans in identifiers(form.text).items():
         placed = [(int(form.first[a]), int(form.last[b - 1]), form.text[a:b]) for a, b in spans]
         out[kind] = [(a, b) for a, b, s in placed
-                     if text[a:b] != s and not any(a < y and x < b for x, y in base[kind])]
+                     if text[a:b] != s and sum(max(0, min(b, y) - max(a, x)) for x, y in base[kind]) < b - a]
     return out
 
 

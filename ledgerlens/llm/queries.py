@@ -19,7 +19,7 @@ def held_out() -> Column:
 
 
 def without_boilerplate(spark: SparkSession, path: str) -> DataFrame:
-    """Documents without the lines that more than a tenth of their source's documents carry."""
+    """Documents without the lines that recur across their source's documents."""
     docs = read_table(spark, path, "documents").select("doc_id", "source", "text")
     return line_dedup.drop_boilerplate(docs)
 

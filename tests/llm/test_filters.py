@@ -101,3 +101,19 @@ def test_licences_match_however_their_lines_wrap(spark):
     docs = spark.createDataFrame([(f"{name} {width}", text) for name, width, text in texts], "doc_id string, text string")
     found = licenses.license_matches(docs, licenses.known_licenses(spark)).where("part = 'text'").collect()
     assert sorted((r.doc_id, r.license) for r in found) == sorted((f"{name} {width}", name) for name, width, _ in texts)
+
+
+def test_lines_on_a_few_per_cent_of_a_large_site_go(spark):
+    rows = [("large", f"own {i}" + "\nAbout us" * (i % 33 == 0)) for i in range(1000)] + [("small", f"own {i}" + "\nAbout us" * (i < 2)) for i in range(20)]
+    found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "source string, text string"))
+    assert {r.source: r.n for r in found.groupBy("source").agg(F.sum("n_dropped").alias("n")).collect()} == {"large": 31, "small": 0}
+
+
+@pytest.mark.parametrize("text, kind, plain, shown", [
+    ("to jоe@example.com now", "email", "e@example.com", "jоe@example.com"),
+    ("to joe@mail.exаmple.com now", "email", "joe@mail.ex", "joe@mail.exаmple.com"),
+    ("call +49 170 1234 five six seven now", "phone", "+49 170 1234", "+49 170 1234 five six seven"),
+])
+def test_disguised_parts_beyond_a_plain_identifier_are_reported(text, kind, plain, shown):
+    assert [(k, text[a:b], extra) for k, a, b, extra in pii._spans(text, True)] == sorted(
+        [(kind, plain, False), (kind, shown, True)], key=lambda s: (text.index(s[1]), len(s[1])))
