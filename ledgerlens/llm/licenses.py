@@ -9,6 +9,8 @@ same lookup runs on every line, which finds notices inside longer texts.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,9 @@ EQUIVALENT = (
     ("organisation", "organization"), ("merchantibility", "merchantability"), ("creative commons", "cc"),
     ("released under", "licensed under"), ("distributed under", "licensed under"),
     ("this work is licensed", "licensed"), ("this software is licensed", "licensed"),
-    ("the terms of the", "the"), ("v(?=[0-9])", "version "),
+    ("the terms of the", "the"), ("v(?=[0-9])", "version "), ("copyright owner", "copyright holder"),
+    ("neither the name of .{1,100}? nor the names of (?:its|any|other) contributor",
+     "neither the name of the copyright holder nor the names of its contributor"),
 )
 
 
@@ -72,6 +76,8 @@ STATEMENT = (
     r"|(?i:copyright(?:\s+by)?)[ \t]+(?!(?i:(?:holder|owner|notice|licen[cs]e|law|act|treaty|and|or)s?\b))\p{Lu})"
     # The statement about the licence document itself belongs to its text.
     r"(?!(?s:.{0,200}?)Everyone\s+is\s+permitted\s+to\s+copy)"
+    # So does the model of a statement in its closing instructions.
+    r"(?!\s*<?year>?\s+<?name\s+of\s+author)"
     r"(?:(?:(?!\n\s*\n)(?s:.)){0,200}?(?i:all\s+rights\s+reserved)[ .]*|[^\n]*)"
     r"|(?i:all\s+rights\s+reserved)[ .]*)")
 
@@ -95,8 +101,21 @@ def with_digest(texts: DataFrame, text: str) -> DataFrame:
     return plain.withColumn("digest", F.sha2(known, 256)).drop("_plain")
 
 
-def known_licenses(spark: SparkSession, known=KNOWN) -> DataFrame:
-    """``license, digest`` for licence texts given as (name, text) pairs."""
+def full_texts() -> list[tuple[str, str]]:
+    """Licence names and whole texts from ``license_texts/<name>/``, also without title or closing instructions."""
+    out = []
+    for folder in files(__package__).joinpath("license_texts").iterdir():
+        for file in folder.iterdir():
+            text = file.read_text(encoding="utf-8").strip()
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            for form in {text, terms + end}:
+                out += [(folder.name, said) for said in (form, form.partition("\n\n")[2]) if said]
+    return out
+
+
+def known_licenses(spark: SparkSession, known=None) -> DataFrame:
+    """``license, digest`` for (name, text) pairs; by default the usual notices and all full texts."""
+    known = [*KNOWN, *full_texts()] if known is None else known
     texts = spark.createDataFrame(list(known), "license string, text string")
     return with_digest(texts, "text").select("license", "digest").distinct()
 

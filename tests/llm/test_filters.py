@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,22 @@ def test_licences_match_however_their_lines_wrap(spark):
     assert sorted((r.doc_id, r.license) for r in found) == sorted((f"{name} {width}", name) for name, width, _ in texts)
 
 
+def test_full_licences_match_from_their_text(spark):
+    blanks = {"[yyyy] [name of copyright owner]": "2020 Jo Doe", "<year>, <holder>": "2020, Jo Doe", "name of the copyright holder nor": "name of Jo Doe nor"}
+    texts = []
+    for file in sorted(Path(licenses.__file__).with_name("license_texts").glob("*/*.txt")):
+        said = file.read_text()
+        for blank, name in blanks.items():
+            said = said.replace(blank, name)
+        said = said.strip()
+        bare = re.split("(?<=END OF TERMS AND CONDITIONS)", said.partition("\n\n")[2])[0]
+        texts += [(f"{file.parent.name} {file.stem} {width}", wrapped(t, width)) for width in (60, 71, 72, 79, 100, 120) for t in (said, bare)]
+    docs = spark.createDataFrame(texts, "doc_id string, text string")
+    found = licenses.license_matches(docs, licenses.known_licenses(spark)).where("part = 'text'").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((id, id.split()[0]) for id, _ in texts)
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "BSD-3-Clause", "CC0-1.0", "CC-BY-SA-4.0"} == {r.license for r in found}
+
+
 def test_lines_on_a_few_per_cent_of_a_large_site_go(spark):
     rows = [("large", f"own {i}" + "\nAbout us" * (i % 33 == 0)) for i in range(1000)] + [("small", f"own {i}" + "\nAbout us" * (i < 2)) for i in range(20)]
     found = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "source string, text string"))
