@@ -36,8 +36,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, path: str) -> DataF
 
 
 def mixed(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Documents drawn to the target shares of sources, languages and topics."""
-    return mixing.sample_mixture(mixing.with_topics(docs)).select(*docs.columns)
+    """Documents drawn to the target shares of sources, languages and topics; those of scarce groups repeat."""
+    return mixing.repeated(mixing.sample_mixture(mixing.with_topics(docs))).select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

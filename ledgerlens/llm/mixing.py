@@ -73,6 +73,13 @@ def with_topics(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: s
             .withColumn("topic", F.col("_of.topic")).withColumn("n_tokens", F.col("_of.n_tokens")).drop("_of"))
 
 
+def repeated(drawn: DataFrame, id: str = "doc_id") -> DataFrame:
+    """Each row of ``drawn`` as often as its ``weight`` says; a hashed draw decides on the fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(id), F.lit("repeats")), 11) / float(1 << 53)
+    copies = F.floor("weight") + (draw < F.col("weight") % 1).cast("int")
+    return drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))).drop("_copy")
+
+
 def tempered(cells: DataFrame, by: str, power: float = POWER) -> DataFrame:
     """``by, target``: shares in proportion to a power of each value's tokens, which lifts the smaller ones."""
     sums = cells.groupBy(by).agg(F.pow(F.sum("n_tokens"), F.lit(power)).alias("_p"))

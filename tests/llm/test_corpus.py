@@ -76,6 +76,18 @@ def test_topics_of_odd_rows(spark):
     assert sorted(r.n_tokens for r in found) == [0, 0, 1, 3]
 
 
+def test_stage_output_meets_target_shares_without_weights(spark):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [(i, "s", lang, f"w{i % 5} w{i % 3} x y") for i, lang in enumerate(["en"] * 16000 + ["es"] * 2400 + ["pt"] * 600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, text string")
+    kept = corpus_pipeline.mixed(spark, docs, "")
+    counts = {r.lang: r["count"] for r in kept.groupBy("lang").count().collect()}
+    want = {"en": 16000 ** mixing.POWER, "es": 2400 ** mixing.POWER, "pt": 600 ** mixing.POWER}
+    for lang, mass in want.items():
+        assert counts[lang] / sum(counts.values()) == pytest.approx(mass / sum(want.values()), rel=0.04)
+    assert sum(counts.values()) == pytest.approx(mixing.KEEP * len(rows), rel=0.02)
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
@@ -109,4 +121,6 @@ def test_stages_keep_columns_and_take_odd_rows(spark, sf0001):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, sf0001)
         assert kept.schema.names == docs.schema.names
-    assert 0 < kept.count() < docs.count() + 4
+    # The mixture repeats documents of scarce groups, but no stage makes new ones.
+    assert 0 < kept.distinct().count() < docs.count() + 4
+    assert kept.subtract(docs.unionByName(odd)).count() == 0
