@@ -17,7 +17,8 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,6 @@ ROUNDS = 50
 
 TOPICS = 8
 WIDTH = 64
-SAMPLE = 4096
 
 
 def _profile(text: str | None) -> tuple[int, np.ndarray]:
@@ -45,27 +45,27 @@ def with_topics(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: s
     """``docs`` with ``topic`` and ``n_tokens`` (its words) added, replacing columns of these names.
 
     Topics are clusters of word use within a language: word profiles less their
-    language's mean, grouped by k-means on at most ``SAMPLE`` documents.
+    language's mean, grouped by k-means over all documents.
     """
     profile = F.pandas_udf(lambda s: s.map(lambda x: _profile(x)[1].tolist(), na_action=None), "array<double>")
-    drawn = docs.select(id, F.col(lang).alias("lang"), text).orderBy(F.xxhash64(id, text)).limit(SAMPLE)
-    sample = drawn.select(F.coalesce("lang", F.lit("")).alias("lang"), profile(text).alias("v")).toPandas()
-    if sample.empty:
+    language = F.coalesce(F.col(lang).cast("string"), F.lit(""))
+    profiles = stored(docs.select(language.alias("lang"), profile(text).alias("v")), "profiles")
+    mean = vector_to_array(Summarizer.mean(array_to_vector("v"))).alias("mean")
+    by_language = stored(profiles.groupBy("lang").agg(mean), "language-means")
+    means = {r["lang"]: np.array(r["mean"]) for r in by_language.collect()}
+    if not means:
         return docs.withColumn("topic", F.lit(0)).withColumn("n_tokens", F.lit(0).cast("long"))
-    vectors = np.array(sample["v"].tolist())
-    means = {k: vectors[rows].mean(axis=0) for k, rows in sample.groupby("lang").indices.items()}
-    centred = [(v - means[k]).tolist() for k, v in zip(sample["lang"], vectors)]
-    centres = np.unique(centred, axis=0)
-    if len(centres) > TOPICS:
-        rows = docs.sparkSession.createDataFrame([(v,) for v in centred], "v array<double>")
-        model = KMeans(k=TOPICS, seed=0).fit(rows.select(array_to_vector("v").alias("features")))
+    centred = profiles.join(F.broadcast(by_language), "lang").select(F.zip_with("v", "mean", lambda x, m: x - m).alias("v"))
+    if centred.select(F.xxhash64("v")).distinct().limit(TOPICS + 1).count() > TOPICS:
+        model = KMeans(k=TOPICS, seed=0).fit(centred.select(array_to_vector("v").alias("features")))
         centres = np.array(model.clusterCenters())
-    overall = vectors.mean(axis=0)
+    else:
+        centres = np.array([r["v"] for r in centred.distinct().collect()])
 
     @F.pandas_udf("topic int, n_tokens long")
     def assign(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, langs in parts:
-            found = [(n, v - means.get(k or "", overall)) for (n, v), k in zip(map(_profile, texts), langs)]
+            found = [(n, v - means[k or ""]) for (n, v), k in zip(map(_profile, texts), langs)]
             yield pd.DataFrame({"topic": [int(((centres - v) ** 2).sum(axis=1).argmin()) for _, v in found],
                                 "n_tokens": [n for n, _ in found]})
 

@@ -76,6 +76,15 @@ def test_topics_of_odd_rows(spark):
     assert sorted(r.n_tokens for r in found) == [0, 0, 1, 3]
 
 
+def test_topics_of_a_rare_language_follow_its_own_mean(spark):
+    # English groups: two topics, and one written in the words of the rare language.
+    say = lambda lang, i: f"{'der und zu ' * 4}{['alpha', 'beta'][i % 2]}" if lang == "de" else ["the of in alpha", "the of in beta", "der und zu der und zu"][i % 3]
+    rows = [(i, "en", say("en", i)) for i in range(12000)] + [(i, "de", say("de", i)) for i in range(20000, 20004)]
+    found = mixing.with_topics(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    topics = {r.text: r.topic for r in found.select("text", "topic").distinct().collect()}
+    assert len({topics[say("de", 0)], topics[say("de", 1)]}) == 2
+
+
 def test_stage_output_meets_target_shares_without_weights(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     rows = [(i, "s", lang, f"w{i % 5} w{i % 3} x y") for i, lang in enumerate(["en"] * 16000 + ["es"] * 2400 + ["pt"] * 600)]
