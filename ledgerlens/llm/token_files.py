@@ -106,6 +106,13 @@ def _fingerprint(keys: np.ndarray) -> np.ndarray:
     return (mix(keys, 5) >> np.uint64(32)).astype("<u4")
 
 
+def find(keys: np.ndarray, seeds: bytes, fingerprints: bytes, extents: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a block's index holds each of ``keys``, and where their documents start and end."""
+    seeds, marks = np.frombuffer(seeds, "<u4"), np.frombuffer(fingerprints, "<u4")
+    slots = slot_of(keys, seeds[(mix(keys) % np.uint64(len(seeds))).astype(np.int64)], len(marks))
+    return marks[slots] == _fingerprint(keys), np.frombuffer(extents, "<u8").reshape(-1, 2)[slots].astype(np.int64)
+
+
 def _block(part: int, number: int, ids: list[int | None], texts: list[bytes]) -> dict:
     lengths = np.array([len(t) // 4 for t in texts], np.int64)
     starts = np.cumsum(lengths) - lengths
@@ -163,23 +170,36 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             sizes = np.array(row["lengths"], np.int64)
             ends = np.cumsum(sizes)
-            sums = [zlib.crc32(row["payload"][4 * a:4 * b]) for a, b in zip(ends - sizes, ends)]
+            starts = ends - sizes
+            keyed = np.array([i for i, id in enumerate(row["ids"]) if id is not None], int)
+            if len(keyed):
+                keys, first = np.unique(np.array([row["ids"][i] for i in keyed], np.int64), return_index=True)
+                held, places = find(keys.view(np.uint64), row["seeds"], row["fingerprints"], row["extents"])
+                if not held.all():
+                    raise ValueError(f"the index of part {row['part']}, block {row['block']} misses id {keys[~held][0]}")
+                starts[keyed[first]], ends[keyed[first]] = places.T
+            sizes = ends - starts
+            sums = [zlib.crc32(row["payload"][4 * a:4 * b]) for a, b in zip(starts, ends)]
             k = len(sizes)
             yield pa.record_batch(
                 [pa.array([row["part"]] * k, pa.int32()), pa.array([row["block"]] * k, pa.int32()),
-                 pa.array(row["ids"], pa.int64()), pa.array(ends - sizes), pa.array(sizes), pa.array(sums, pa.int64())],
+                 pa.array(row["ids"], pa.int64()), pa.array(starts), pa.array(sizes), pa.array(sums, pa.int64())],
                 ["part", "block", "doc_id", "at", "n_tokens", "ids_crc32"])
 
 
 def read_entries(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` of every document, computed from the written payloads."""
+    """``doc_id, start, n_tokens, ids_crc32`` of every document, computed from the written payloads.
+
+    Documents are found by their block's index; rows without an id and further
+    ones of a repeated id, which have no key, by the lengths before them.
+    """
     blocks = spark.read.schema(SCHEMA).parquet(folder)
     sizes = blocks.select("part", "block", "n_tokens")
     before = lambda w: F.coalesce(F.sum("n_tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
     parts = parts.select("part", before(Window.orderBy("part")).alias("_part"))
     starts = sizes.withColumn("_block", before(Window.partitionBy("part").orderBy("block"))).join(parts, "part")
-    found = blocks.select("part", "block", "ids", "lengths", "payload").mapInArrow(
+    found = blocks.select("part", "block", "ids", "lengths", "payload", "seeds", "fingerprints", "extents").mapInArrow(
         _entries, "part int, block int, doc_id long, at long, n_tokens long, ids_crc32 long")
     return found.join(starts.select("part", "block", "_part", "_block"), ["part", "block"]).select(
         "doc_id", (F.col("_part") + F.col("_block") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")
@@ -190,11 +210,9 @@ def lookup(spark: SparkSession, folder: str, id: int) -> np.ndarray | None:
     blocks = spark.read.schema(SCHEMA).parquet(folder).where((F.col("first_id") <= id) & (F.col("last_id") >= id))
     key = np.array([id], np.int64).view(np.uint64)
     for row in blocks.orderBy("part", "block").select("payload", "seeds", "fingerprints", "extents").toLocalIterator():
-        seeds, marks, extents = (np.frombuffer(row[c], t) for c, t in (("seeds", "<u4"), ("fingerprints", "<u4"), ("extents", "<u8")))
-        bucket = int(mix(key)[0] % np.uint64(len(seeds)))
-        slot = int(slot_of(key, seeds[bucket:bucket + 1], len(marks))[0])
-        if marks[slot] == _fingerprint(key)[0]:
-            start, end = extents.reshape(-1, 2)[slot].tolist()
+        held, places = find(key, row["seeds"], row["fingerprints"], row["extents"])
+        if held[0]:
+            start, end = places[0].tolist()
             return np.frombuffer(row["payload"], "<u4")[start:end]
     return None
 

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +116,16 @@ def test_token_files_round_trip(spark):
     assert token_files.lookup(spark, folder, 10**6) is None
 
 
+def test_entries_are_found_by_the_index():
+    texts = [np.arange(n, dtype="<u4").tobytes() for n in (3, 1, 4, 2)]
+    entries = lambda **other: next(token_files._entries([pa.RecordBatch.from_pylist([token_files._block(0, 0, [None, 5, 5, 9], texts) | other], token_files._TYPES)])).to_pylist()
+    assert [(r["doc_id"], r["at"], r["n_tokens"]) for r in entries()] == [(None, 0, 3), (5, 3, 1), (5, 4, 4), (9, 8, 2)]
+    extents = np.array([[0, 2], [0, 2]], "<u8").tobytes()
+    assert [(r["at"], r["n_tokens"]) for r in entries(extents=extents)] == [(0, 3), (0, 2), (4, 4), (0, 2)]
+    with pytest.raises(ValueError, match="misses id"):
+        entries(fingerprints=bytes(8))
+
+
 def test_perfect_hash_fills_every_slot_once():
     for n in (0, 1, 2, 5, 3000):
         keys = np.arange(n, dtype=np.uint64) * np.uint64(977)
