@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontaminate, hamming_search, jaccard_join, licenses, line_dedup, mixing, pii,
+from ledgerlens.llm import (decontaminate, divergence, hamming_search, jaccard_join, licenses, line_dedup, mixing, pii,
                             quality_rules, token_files)
 from ledgerlens.llm.staging import new_folder
 from ledgerlens.sources.tables import read_table
@@ -71,3 +71,8 @@ def training_mixture(spark: SparkSession, path: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics get their target shares of tokens."""
     docs = mixing.with_topics(read_table(spark, path, "documents")).drop("text", "n_chars")
     return mixing.sample_mixture(docs)
+
+
+def source_divergence(spark: SparkSession, path: str) -> DataFrame:
+    """How far each source's words are from the other sources of its language, and which terms it overuses."""
+    return divergence.source_divergence(read_table(spark, path, "documents"))
