@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontaminate, divergence, hamming_search, jaccard_join, licenses, line_dedup, mixing, pii,
-                            quality_rules, token_files)
+from ledgerlens.llm import (decontaminate, divergence, hamming_search, jaccard_join, licenses, line_dedup, mixing,
+                            neighbour_graph, pii, quality_rules, token_files)
 from ledgerlens.llm.staging import new_folder
 from ledgerlens.sources.tables import read_table
 
@@ -76,3 +76,8 @@ def training_mixture(spark: SparkSession, path: str) -> DataFrame:
 def source_divergence(spark: SparkSession, path: str) -> DataFrame:
     """How far each source's words are from the other sources of its language, and which terms it overuses."""
     return divergence.source_divergence(read_table(spark, path, "documents"))
+
+
+def duplicate_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Every vector with its number of near-duplicates of the same label, and whether it stands for its group."""
+    return neighbour_graph.near_duplicate_vectors(read_table(spark, path, "embeddings"))
