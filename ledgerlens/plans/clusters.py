@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ranking import top_k_ranked
-from ledgerlens.operators import clustering
+from ledgerlens.operators import clustering, density
 from ledgerlens.operators.stats import Z_NAMES
 from ledgerlens.plans import statistics as st
 from ledgerlens.plans.audit import panel_of
@@ -38,6 +38,11 @@ def cluster_quality(spark: SparkSession, path: str) -> DataFrame:
     return clustering.cluster_quality(pts, Z_NAMES, "section")
 
 
+def density_clusters(spark: SparkSession, path: str, eps: float = 0.5, min_points: int = 10) -> DataFrame:
+    """Density-based cluster of every standardised company-year; -1 marks noise."""
+    return density.density_clusters(_z(Ledger.of(spark, path)), Z_NAMES, eps, min_points)
+
+
 def pca_projection(spark: SparkSession, path: str, k: int = 2) -> DataFrame:
     """Principal components of the standardised features and each row's projection."""
     return clustering.pca_projection(_z(Ledger.of(spark, path)), Z_NAMES, k)
