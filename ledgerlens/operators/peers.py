@@ -41,7 +41,7 @@ def long_metrics(df: DataFrame, keys: list[str], metrics: list[str]) -> DataFram
     return u.where(F.col("value").isNotNull())
 
 
-def exact_deciles(values: DataFrame, group: list[str], min_n: int = 30) -> DataFrame:
+def exact_deciles(values: DataFrame, group: list[str], min_n: int = 1) -> DataFrame:
     """n, mean, sample sd and the nine discrete deciles per group.
 
     ``values`` has the group columns and ``value`` (non-null).  The k-th decile
@@ -67,7 +67,7 @@ def exact_deciles(values: DataFrame, group: list[str], min_n: int = 30) -> DataF
     )
 
 
-def approx_deciles(values: DataFrame, group: list[str], min_n: int = 30, accuracy: int = 10000) -> DataFrame:
+def approx_deciles(values: DataFrame, group: list[str], min_n: int = 1, accuracy: int = 10000) -> DataFrame:
     """As :func:`exact_deciles`, with each decile within n / ``accuracy`` ranks of the exact one."""
     probs = F.array(*[F.lit(k / 10) for k in DECILES])
     g = values.groupBy(*group).agg(

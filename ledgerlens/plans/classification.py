@@ -6,10 +6,12 @@ agreement with reviewer labels.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import classify, labels, prepare, quality, ratios, validate
+from ledgerlens.operators import account_tree, classify, labels, prepare, quality, ratios, validate
 from ledgerlens.plans import sql_common as S
 from ledgerlens.plans.ledger import Ledger
+from ledgerlens.sources.sinks import new_result_dir, write_table
 from ledgerlens.sources.tables import load_tables
 
 _LAB = S.with_ctes(*S.LABELS)
@@ -385,3 +387,41 @@ SELECT k.year, k.state, count(*) AS filings, count(DISTINCT k.company_id) AS com
 FROM card2 c JOIN cur k USING (filing_id) LEFT JOIN rev r USING (filing_id)
 GROUP BY k.year, k.state
 """
+
+
+def merge_label_sources(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """A class for every account of every chart, from its own label or from the accounts around it.
+
+    Stores the classes below ``labels`` and the accounts that each source decided below ``sources``.
+    """
+    led = Ledger.of(spark, path)
+    own = led.resolved.where(F.col("method").isin("review", "dictionary", "rules"))
+    merged = account_tree.merge_label_sources(led.t.accounts, own)
+    out = out or new_result_dir(spark, "merged-labels", path)
+    stored = spark.read.schema(merged.schema).parquet(write_table(merged, f"{out}/labels"))
+    write_table(stored.groupBy("source").agg(F.count(F.lit(1)).alias("accounts")), f"{out}/sources")
+    return stored
+
+
+MERGE_LABEL_SOURCES_SQL = _RES + """, tree AS (
+  SELECT filing_id, code, min(parent_code) AS parent, min(nature) AS nature FROM accounts WHERE code IS NOT NULL GROUP BY ALL),
+way AS (
+  SELECT t.filing_id, t.code, p.code AS above, 1 AS steps FROM tree t JOIN tree p ON p.filing_id = t.filing_id AND p.code = t.parent
+  UNION ALL
+  SELECT w.filing_id, w.code, p.code, w.steps + 1 FROM way w JOIN tree t ON t.filing_id = w.filing_id AND t.code = w.above
+  JOIN tree p ON p.filing_id = t.filing_id AND p.code = t.parent WHERE w.steps < 20),
+over_ AS (SELECT filing_id, code, above, min(steps) AS steps FROM way WHERE code <> above GROUP BY ALL),
+own AS (SELECT filing_id, code, class_code FROM resolved WHERE method IN ('review', 'dictionary', 'rules')),
+below AS (SELECT filing_id, above AS code, class_code FROM over_ JOIN own USING (filing_id, code) GROUP BY filing_id, above, class_code
+          QUALIFY row_number() OVER (PARTITION BY filing_id, above ORDER BY count(*) DESC, class_code) = 1),
+near AS (SELECT t.*, o.class_code AS own, b.class_code AS below FROM tree t LEFT JOIN own o USING (filing_id, code)
+         LEFT JOIN below b USING (filing_id, code)),
+above AS (SELECT v.filing_id, v.code, coalesce(n.own, n.below) AS class_code FROM over_ v
+          JOIN near n ON n.filing_id = v.filing_id AND n.code = v.above WHERE coalesce(n.own, n.below) IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY v.filing_id, v.code ORDER BY v.steps) = 1)
+SELECT filing_id, code,
+       coalesce(own, below, a.class_code, CASE nature WHEN '01' THEN '1' WHEN '02' THEN '2' WHEN '03' THEN '3' END) AS class_code,
+       CASE WHEN own IS NOT NULL THEN 'own' WHEN below IS NOT NULL THEN 'below' WHEN a.class_code IS NOT NULL THEN 'above'
+            WHEN nature IN ('01', '02', '03') THEN 'nature' END AS source
+FROM near LEFT JOIN above a USING (filing_id, code)
+"""

@@ -6,20 +6,20 @@ from storage, plus the paths it wrote.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from ledgerlens.functions.amounts import flag_known
 from ledgerlens.functions.text import is_blank_or_null_text
 from ledgerlens.operators import quality, validate
+from ledgerlens.operators.clustering import stage
 from ledgerlens.plans import audit, learning, lines, peers
 from ledgerlens.plans.classification import _acc
 from ledgerlens.plans.ledger import Ledger
-from ledgerlens.sources.sinks import export_csv, replace_partition, write_table
-from ledgerlens.sources.tables import SCHEMAS, check_columns, table_path
+from ledgerlens.sources.sinks import export_csv, new_result_dir, replace_partition, write_table
+from ledgerlens.sources.tables import SCHEMAS, check_columns, load_tables, table_path
 from ledgerlens.sources.workspace import scoped_dir
 
 
@@ -144,6 +144,19 @@ def _quality_rule(name: str):
     return F.lit(False), F.lit(None).cast("string")
 
 
+def _clean(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, Observation]:
+    """The distinct rows of one raw table with ``year`` and ``reason`` (null: a good row), and the count of rows read.
+
+    The rows are stored once; the clean and the quarantined table, and all counts, come from them.
+    """
+    raw = spark.read.parquet(table_path(path, name))
+    check_columns(raw, SCHEMAS[name], name)
+    seen = Observation()
+    raw = raw.select(*[f.name for f in SCHEMAS[name].fields]).observe(seen, F.count(F.lit(1)).alias("rows"))
+    cond, reason = _quality_rule(name)
+    return stage(raw.distinct().select("*", year_col(), F.when(cond, reason).alias("reason"))), seen
+
+
 def load_filing_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Ingest the raw tables with declared schemas, drop repeats, quarantine bad rows, store by year.
 
@@ -152,26 +165,44 @@ def load_filing_tables(spark: SparkSession, path: str, out: str | None = None) -
     replaces whole years and a stopped run leaves no partly written year.
     """
     out = out or scoped_dir(spark, "clean-tables", path)
-    stats = []
+    counts = []
     for name in INGEST_TABLES:
-        raw = spark.read.parquet(table_path(path, name))
-        check_columns(raw, SCHEMAS[name], name)
-        raw = raw.select(*[f.name for f in SCHEMAS[name].fields])
-        distinct = raw.dropDuplicates()
-        cond, reason = _quality_rule(name)
-        bad = F.coalesce(cond, F.lit(False))
-        write_table(distinct.where(~bad).withColumn("year", year_col()), f"{out}/{name}", partition_by=["year"])
-        write_table(distinct.where(bad).withColumn("reason", reason).withColumn("year", year_col()),
-                    f"{out}/quarantine/{name}", partition_by=["year"])
-        dq = distinct.agg(F.count(F.lit(1)).alias("d"), F.count_if(bad).alias("q"))
-        stats.append(raw.agg(F.count(F.lit(1)).alias("rows_read")).select(
-            F.lit(name).alias("table_name"), "rows_read",
-            dq.select("d").scalar().alias("distinct_rows"), dq.select("q").scalar().alias("quarantined")))
-    s = reduce(DataFrame.unionByName, stats)
-    return s.select(
-        "table_name", "rows_read", (F.col("rows_read") - F.col("distinct_rows")).alias("duplicates_removed"),
-        "quarantined", (F.col("distinct_rows") - F.col("quarantined")).alias("written"),
-    )
+        rows, seen = _clean(spark, path, name)
+        write_table(rows.where("reason is null").drop("reason"), f"{out}/{name}", partition_by=["year"])
+        write_table(rows.where("reason is not null"), f"{out}/quarantine/{name}", partition_by=["year"])
+        distinct, bad = rows.agg(F.count(F.lit(1)), F.count("reason")).first()
+        read = seen.get["rows"]
+        counts.append((name, read, read - distinct, bad, distinct - bad))
+    return spark.createDataFrame(
+        counts, "table_name string, rows_read long, duplicates_removed long, quarantined long, written long")
+
+
+def clean_period(spark: SparkSession, stored: str, filings: DataFrame, year: int, state: str | None = None) -> DataFrame:
+    """One year of the clean balances below ``stored``, optionally of the filings of one state only.
+
+    The year is a partition of the stored table, so files of other years aren't read.
+    """
+    fields = SCHEMAS["balances"].fields
+    rows = spark.read.schema(StructType([*fields, StructField("year", IntegerType())])).parquet(stored)
+    rows = rows.where(F.col("year") == year).select(*[f.name for f in fields])
+    if state is None:
+        return rows
+    return rows.join(filings.where(F.col("state") == state).select("filing_id"), "filing_id", "left_semi").select(*rows.columns)
+
+
+def scan_period(spark: SparkSession, path: str, year: int = 2020, state: str | None = None, stored: str | None = None) -> DataFrame:
+    """One year of the clean balances: those stored below ``stored``, else those of ``path``, which are stored first."""
+    if stored is None:
+        stored = new_result_dir(spark, "clean-balances", path)
+        rows, _ = _clean(spark, path, "balances")
+        write_table(rows.where("reason is null").drop("reason"), stored, partition_by=["year"])
+    return clean_period(spark, stored, load_tables(spark, path).filings, year, state)
+
+
+SCAN_PERIOD_SQL = """
+SELECT DISTINCT * FROM balances
+WHERE period // 100 = 2020 AND upper(trim(opening_dc)) IN ('D', 'C') AND upper(trim(closing_dc)) IN ('D', 'C')
+"""
 
 
 def rerun_year_partition(spark: SparkSession, path: str, year: int = 2020, out: str | None = None) -> DataFrame:

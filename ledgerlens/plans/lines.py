@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import TOTAL, debit_signed
 from ledgerlens.functions.text import normalize_text
-from ledgerlens.operators import cascade, prepare
+from ledgerlens.operators import cascade, encoding, prepare
 from ledgerlens.operators.taxonomy import TaxonomyIndex
 from ledgerlens.plans import sql_common as S
 from ledgerlens.plans.ledger import Ledger
+from ledgerlens.sources.sinks import new_result_dir, write_table
 from ledgerlens.sources.tables import load_tables
 
 LINE_KEY = cascade.LINE_KEY
@@ -312,3 +313,59 @@ def cascade_line_classification_of(led: Ledger) -> DataFrame:
     return out.select(*LINE_KEY, "year", "group1", "matched_code", "class_code", "method", "score",
                       F.coalesce("balanced", F.lit(False)).alias("balanced"), trusted.alias("training"))
 
+
+
+LINE_FEATURES = ["statement", "bs_side", "is_side", "nature", "is_detail", "is_leaf", "first_digit", "group1"]
+
+
+def line_features(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The categorical features of each filed line, as text, with the line's year."""
+    leaf = accounts.groupBy("filing_id", "code").agg(F.max("is_leaf").alias("is_leaf"))
+    side = lambda statement: F.when(F.col("statement") == statement, F.col("side"))
+    known = lines.join(leaf, ["filing_id", "code"], "left").select(
+        F.expr("period div 100").cast("int").alias("year"), "statement", side("BS").alias("bs_side"), side("IS").alias("is_side"),
+        F.coalesce("nature", F.lit("00")).alias("nature"), F.col("is_detail").cast("string").alias("is_detail"),
+        F.col("is_leaf").cast("string").alias("is_leaf"), F.regexp_extract("code", "^[0-9]", 0).alias("first_digit"),
+        cascade.cross_evidence()[0].alias("group1"))
+    return known.select("year", *(F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("unknown")).alias(c) for c in LINE_FEATURES))
+
+
+def encode_features(spark: SparkSession, path: str, saved: str | None = None) -> DataFrame:
+    """Number the features' values on past years, save the map, and number the newest year's lines by it.
+
+    One row for each feature and value: its lines in past years and in the newest, and its number.
+    """
+    led = Ledger.of(spark, path)
+    rows = line_features(_unified(led), led.t.accounts)
+    newest = rows.agg(F.max("year")).first()[0]
+    values = encoding.feature_values(rows, LINE_FEATURES, ["year"])
+    saved = saved or new_result_dir(spark, "value-map", path)
+    write_table(encoding.learn_value_map(values.where(F.col("year") < newest)), saved)
+    is_new = F.col("year") == newest
+    counts = values.groupBy("feature", "value").agg(F.count_if(~is_new).alias("past_lines"), F.count_if(is_new).alias("new_lines"))
+    numbered = encoding.number_values(counts, spark.read.schema("feature string, value string, index int").parquet(saved))
+    return numbered.select("feature", "value", "past_lines", "new_lines", "index")
+
+
+ENCODE_FEATURES_SQL = _UNIFY + """
+, leaf AS (SELECT filing_id, code, bool_or(is_leaf) AS is_leaf FROM accounts GROUP BY ALL),
+x AS (SELECT u.*, leaf.is_leaf, u.period // 100 = (SELECT max(period // 100) FROM unified) AS is_new,
+             CASE WHEN statement = 'IS' THEN CASE side WHEN 'R' THEN 'revenue' WHEN 'D' THEN 'expense' END
+                  WHEN side = 'A' OR side IS NULL AND nature = '01' THEN 'asset'
+                  WHEN side = 'P' AND nature IS DISTINCT FROM '03' OR side IS NULL AND nature = '02' THEN 'liability'
+                  WHEN side = 'P' OR side IS NULL AND nature = '03' THEN 'equity' END AS group1
+      FROM unified u LEFT JOIN leaf ON leaf.filing_id = u.filing_id AND leaf.code = u.code),
+v AS (
+  SELECT is_new, 'statement' AS feature, statement AS value FROM x
+  UNION ALL SELECT is_new, 'bs_side', CASE WHEN statement = 'BS' THEN side END FROM x
+  UNION ALL SELECT is_new, 'is_side', CASE WHEN statement = 'IS' THEN side END FROM x
+  UNION ALL SELECT is_new, 'nature', coalesce(nature, '00') FROM x
+  UNION ALL SELECT is_new, 'is_detail', CAST(is_detail AS VARCHAR) FROM x
+  UNION ALL SELECT is_new, 'is_leaf', CAST(is_leaf AS VARCHAR) FROM x
+  UNION ALL SELECT is_new, 'first_digit', CASE WHEN code[1] BETWEEN '0' AND '9' THEN code[1] END FROM x
+  UNION ALL SELECT is_new, 'group1', group1 FROM x),
+c AS (SELECT feature, coalesce(nullif(value, ''), 'unknown') AS value, count(*) FILTER (NOT is_new) AS past_lines,
+             count(*) FILTER (is_new) AS new_lines FROM v GROUP BY ALL)
+SELECT *, CAST(CASE WHEN past_lines > 0 THEN row_number() OVER (PARTITION BY feature ORDER BY past_lines DESC, value) - 1
+               ELSE count(*) FILTER (past_lines > 0) OVER (PARTITION BY feature) END AS INTEGER) AS index FROM c
+"""

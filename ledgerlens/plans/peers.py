@@ -33,7 +33,7 @@ def peer_values(led: Ledger) -> DataFrame:
     return peers.long_metrics(base, [*CY, "section", "band"], list(peers.PEER_METRICS))
 
 
-def peer_deciles(spark: SparkSession, path: str, min_n: int = 30) -> DataFrame:
+def peer_deciles(spark: SparkSession, path: str, min_n: int = 1) -> DataFrame:
     """Exact deciles, count, mean and deviation of each ratio per (year, section, size band)."""
     led = Ledger.of(spark, path)
     return peers.exact_deciles(peer_values(led), [*PEER_GROUP, "metric"], min_n).select(
@@ -64,7 +64,7 @@ rk AS (SELECT *, row_number() OVER (PARTITION BY year, section, band, metric ORD
 dec AS (
   SELECT year, section, band, metric, max(n) AS n, list(value ORDER BY k) AS deciles
   FROM rk, (SELECT unnest(range(1, 10)) AS k) ks
-  WHERE n >= 30 AND rn = (k * n + 9) // 10
+  WHERE rn = (k * n + 9) // 10
   GROUP BY year, section, band, metric
 ),
 pd AS (
@@ -77,7 +77,7 @@ pd AS (
 PEER_DECILES_SQL = _PEER_BASE + "\nSELECT * FROM pd"
 
 
-def peer_deciles_approx(spark: SparkSession, path: str, min_n: int = 30, accuracy: int = 10000) -> DataFrame:
+def peer_deciles_approx(spark: SparkSession, path: str, min_n: int = 1, accuracy: int = 10000) -> DataFrame:
     """Peer deciles from mergeable quantile sketches, within n / accuracy ranks of exact."""
     led = Ledger.of(spark, path)
     return peers.approx_deciles(peer_values(led), [*PEER_GROUP, "metric"], min_n, accuracy).select(

@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from ledgerlens.functions.amounts import TOTAL, debit_signed
 from ledgerlens.functions.joins import maybe_broadcast
 from ledgerlens.functions.text import is_under
-from ledgerlens.operators import prepare, ratios, validate
+from ledgerlens.operators import prepare, ratios, similar_names, validate
 from ledgerlens.operators.taxonomy import taxonomy_paths as _taxonomy_paths
 from ledgerlens.plans import sql_common as S
 from ledgerlens.plans.ledger import Ledger
@@ -369,3 +369,33 @@ SELECT CAST(row_number() OVER (ORDER BY share DESC, codes DESC, filing_id) AS IN
        matched, share
 FROM s ORDER BY share DESC, codes DESC, filing_id LIMIT 1000
 """
+
+
+def drop_immaterial(spark: SparkSession, path: str, eps: float = 0.01) -> DataFrame:
+    """Balance rows that hold at least one material amount."""
+    return prepare.drop_immaterial(load_tables(spark, path).balances, eps)
+
+
+DROP_IMMATERIAL_SQL = """
+SELECT DISTINCT * FROM balances WHERE abs(opening) > 0.01 OR abs(debits) > 0.01 OR abs(credits) > 0.01 OR abs(closing) > 0.01
+"""
+
+
+def similar_account_names(spark: SparkSession, path: str, percent: int = 80) -> DataFrame:
+    """The more widely used name that each account name is probably a spelling variant of."""
+    leaves = prepare.normalize_descriptions(load_tables(spark, path).accounts.where("is_leaf"))
+    names = leaves.where("norm_name is not null").groupBy(F.col("norm_name").alias("name")).agg(
+        F.count_distinct("filing_id").alias("filings"))
+    return similar_names.similar_names(names, percent).withColumnRenamed("name", "norm_name")
+
+
+SIMILAR_ACCOUNT_NAMES_SQL = f"""
+WITH names AS (SELECT n, count(DISTINCT filing_id) AS filings FROM (SELECT filing_id, {S.norm('name')} AS n FROM accounts WHERE is_leaf) x
+               WHERE n IS NOT NULL GROUP BY n),
+pairs AS (SELECT a.n AS norm_name, a.filings, b.n AS similar_name, b.filings AS similar_filings,
+                 CAST(levenshtein(a.n, b.n) AS INTEGER) AS distance, greatest(length(a.n), length(b.n)) AS longer
+          FROM names a JOIN names b ON b.filings > a.filings)
+SELECT norm_name, filings, similar_name, similar_filings, distance, 1 - distance / longer AS similarity
+FROM pairs WHERE distance * 5 <= longer
+QUALIFY row_number() OVER (PARTITION BY norm_name ORDER BY similar_filings DESC, distance / longer, similar_name) = 1
+"""

@@ -32,9 +32,8 @@ def test_approx_deciles_within_rank_error(spark, sf001):
     vals = defaultdict(list)
     for r in pe.peer_values(Ledger.of(spark, sf001)).collect():
         vals[(r.year, r.section, r.band, r.metric)].append(r.value)
-    # Small peer groups at this scale: lower the member floor so groups exist.
-    approx = pe.peer_deciles_approx(spark, sf001, min_n=2).collect()
-    exact = pe.peer_deciles(spark, sf001, min_n=2).collect()
+    approx = pe.peer_deciles_approx(spark, sf001).collect()
+    exact = pe.peer_deciles(spark, sf001).collect()
     assert len(approx) == len(exact) > 0
     for r in exact:
         xs = sorted(vals[(r.year, r.section, r.band, r.metric)])
