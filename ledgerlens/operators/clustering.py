@@ -1,6 +1,7 @@
 """Clustering, projection and anomaly scoring of standardised company-years.
 
-K-means and PCA are MLlib's distributed implementations.  The isolation
+PCA is MLlib's distributed implementation.  K-means advances all starts of
+all numbers of clusters in one aggregate a round.  The isolation
 forest samples at most 256 rows per tree by key hash, grows each tree in its
 own task (``applyInPandas``; a group is bounded by the sample size), gathers
 the small trees and scores every row in Arrow batches (``mapInPandas``).
@@ -14,7 +15,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,49 +26,110 @@ KEYS = ["company_id", "year"]
 MAX_CENTRES = 10_000
 SILHOUETTE_SAMPLE = 10_000
 SILHOUETTE_BLOCK = 256
+MAX_ROUNDS = 300
 
 
 def _vector(df: DataFrame, cols: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol="features").transform(df)
 
 
-def _dist_to(centres: list[list[float]], cols: list[str], cluster: Column) -> Column:
-    """Euclidean distance of each row to the centre chosen by ``cluster`` (centres are a small literal)."""
-    arr = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-    c = F.element_at(arr, cluster + 1)
-    sq = None
-    for i, col in enumerate(cols):
-        t = F.pow(F.col(col) - F.element_at(c, i + 1), 2)
-        sq = t if sq is None else sq + t
-    return F.sqrt(sq)
-
-
 def stage(df: DataFrame) -> DataFrame:
     """Cut the lineage of an input that iterative fits read many times (reliable checkpoint)."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def kmeans(z: DataFrame, cols: list[str], k: int = 4, starts: int = 10, seed: int = 17, data: DataFrame | None = None):
-    """Best of ``starts`` k-means runs (lowest within-cluster sum of squares), iterated to convergence."""
-    if data is None:
-        data = stage(_vector(z, cols).select(*KEYS, *cols, "features"))
-    best = None
-    for s in range(starts):
-        m = KMeans(k=k, seed=seed + s, maxIter=100, tol=0.0, featuresCol="features").fit(data)
-        cost = m.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = (m, cost)
-    return best[0], best[1], data
+def _sample(z: DataFrame, cols: list[str]) -> DataFrame:
+    """At most ``SILHOUETTE_SAMPLE`` rows, drawn evenly by a hash of their keys."""
+    h = F.xxhash64(*[F.col(c) for c in KEYS])
+    return global_rank(z.select(*KEYS, *cols, h.alias("_h")), [F.col("_h").asc(), *[F.col(c) for c in KEYS]],
+                       "_r").where(F.col("_r") <= SILHOUETTE_SAMPLE).drop("_h", "_r")
+
+
+def _totals(x: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
+    """For each centre of each model, the sum and the number of the rows nearest to it, and their squared distances."""
+    out = []
+    for centres in models:
+        square = np.maximum((x**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1) - 2 * x @ centres.T, 0)
+        own = square.argmin(axis=1)
+        member = np.eye(len(centres))[own]
+        out.append(np.column_stack([member.T @ x, member.sum(axis=0), member.T @ square[np.arange(len(x)), own]]))
+    return np.concatenate(out)
+
+
+def _moved(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The mean of each centre's rows; a centre without rows stays."""
+    n = totals[:, -2:-1]
+    return np.where(n > 0, totals[:, :-2] / np.maximum(n, 1), centres)
+
+
+def _seeded(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Centres for the first round: rows drawn far from each other, then settled on the sample itself."""
+    centres = x[rng.integers(len(x))][None]
+    while len(centres) < k:
+        far = ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        centres = np.vstack([centres, x[rng.choice(len(x), p=far / far.sum() if far.sum() else None)]])
+    for _ in range(MAX_ROUNDS):
+        before, centres = centres, _moved(_totals(x, [centres]), centres)
+        if np.allclose(before, centres, rtol=0, atol=1e-9):
+            break
+    return centres
+
+
+def kmeans(z: DataFrame, cols: list[str], ks: list[int], starts: int = 10, seed: int = 17,
+           sample: np.ndarray | None = None) -> dict[int, tuple[np.ndarray, float]]:
+    """For each k the centres with the lowest within-cluster sum of squares of ``starts`` runs, and that sum.
+
+    All runs for all k advance together: one aggregate a round over the whole
+    input, until no centre moves.  First centres come from a bounded sample.
+    """
+    if sample is None:
+        sample = _sample(z, cols).select(*cols).toPandas().to_numpy(dtype=float)
+    runs = [(k, _seeded(sample, k, np.random.default_rng([seed, k, s]))) for k in ks for s in range(starts)] if len(sample) else []
+    sizes = ", ".join(f"t{i} double" for i in range(len(cols) + 2))
+    best: dict[int, tuple[np.ndarray, float]] = {}
+    for turn in range(MAX_ROUNDS):
+        if not runs:
+            break
+        models = [centres for _, centres in runs]
+
+        def add(batches, models=models):
+            total = 0
+            for pdf in batches:
+                total = total + _totals(pdf.to_numpy(dtype=float), models)
+            if np.ndim(total):
+                yield pd.DataFrame(total, columns=[f"t{i}" for i in range(total.shape[1])]).rename_axis("centre").reset_index()
+
+        sums = z.select(*cols).mapInPandas(add, f"centre long, {sizes}").groupBy("centre").sum().orderBy("centre")
+        totals = sums.toPandas().iloc[:, 2:].to_numpy()  # a row for each centre of each run
+        left, at = [], 0
+        for k, centres in runs:
+            mine, at = totals[at:at + k], at + k
+            moved = _moved(mine, centres)
+            if turn + 1 < MAX_ROUNDS and not np.allclose(moved, centres, rtol=0, atol=1e-9):
+                left.append((k, moved))
+            elif k not in best or mine[:, -1].sum() < best[k][1]:
+                best[k] = moved, float(mine[:, -1].sum())
+        runs = left
+    return best
+
+
+def _nearest(centres: np.ndarray, cols: list[str]) -> tuple[Column, Column]:
+    """The nearest centre of a row (ties: the lowest) and its distance."""
+    square = lambda c: sum((F.pow(F.col(col) - float(v), 2) for col, v in zip(cols, c)), F.lit(0.0))
+    squares = F.array(*map(square, centres))
+    least = F.array_min(squares)
+    return (F.array_position(squares, least) - 1).cast("int"), F.sqrt(least)
 
 
 def cluster_companies(z: DataFrame, cols: list[str], k: int = 4, starts: int = 10) -> DataFrame:
     """Cluster id (0..k-1) and distance to its centre for every standardised company-year."""
-    model, _, data = kmeans(z, cols, k, starts)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    out = model.transform(data).withColumnRenamed("prediction", "cluster")
-    return out.select(*KEYS, F.col("cluster").cast("int").alias("cluster"),
-                      _dist_to(centres, cols, F.col("cluster")).alias("distance"))
+    z = stage(z.select(*KEYS, *cols))
+    found = kmeans(z, cols, [k], starts)
+    if not found:
+        return z.select(*KEYS, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+    cluster, distance = _nearest(found[k][0], cols)
+    return z.select(*KEYS, cluster.alias("cluster"), distance.alias("distance"))
 
 
 def _silhouette(points: pd.DataFrame, labels: np.ndarray, sample_x: np.ndarray, sample_l: np.ndarray) -> np.ndarray:
@@ -94,30 +155,26 @@ def _silhouette(points: pd.DataFrame, labels: np.ndarray, sample_x: np.ndarray,
     return out
 
 
-def choose_k(z: DataFrame, cols: list[str], ks=range(2, 11), starts: int = 3) -> DataFrame:
-    """Inertia and silhouette (on a bounded uniform sample) per k; best k by silhouette."""
+def choose_k(z: DataFrame, cols: list[str], ks=range(2, 11), starts: int = 10) -> DataFrame:
+    """Inertia and silhouette (on a bounded uniform sample) per k; best k by silhouette, ties to the smaller."""
     spark = z.sparkSession
-    z = stage(z)
-    data = stage(_vector(z, cols).select(*KEYS, *cols, "features"))
-    h = F.xxhash64(*[F.col(c) for c in KEYS])
-    sample = global_rank(z.select(*KEYS, *cols, h.alias("_h")), [F.col("_h").asc(), *[F.col(c) for c in KEYS]],
-                         "_r").where(F.col("_r") <= SILHOUETTE_SAMPLE).drop("_h", "_r").persist()
-    rows = []
-    for k in ks:
-        model, cost, _ = kmeans(z, cols, k, starts, data=data)
-        labelled = model.transform(_vector(sample, cols)).select(*cols, F.col("prediction").alias("cl"))
-        ref = labelled.toPandas()  # bounded by the sample size; shipped to the scoring tasks
-        sx = ref[cols].to_numpy(dtype=float)
-        sl = ref["cl"].to_numpy()
-
-        def score(batches, sx=sx, sl=sl):
-            for pdf in batches:
-                yield pd.DataFrame({"s": _silhouette(pdf[cols], pdf["cl"].to_numpy(), sx, sl)})
+    z = stage(z.select(*KEYS, *cols))
+    sample = stage(_sample(z, cols))
+    points = sample.select(*cols).toPandas().to_numpy(dtype=float)  # bounded by the sample size
+    models = kmeans(z, cols, list(ks), starts, sample=points)
+    own = {k: ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) for k, (centres, _) in models.items()}
 
-        sil = labelled.mapInPandas(score, "s double").agg(F.avg("s")).first()[0] if len(ref) else None
-        rows.append((int(k), float(cost), sil))
-    best = max(rows, key=lambda r: (r[2] if r[2] is not None else -2, -r[0]))[0]
-    return spark.createDataFrame([(k, c, s, k == best) for k, c, s in rows],
+    def score(batches):
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            for k, (centres, _) in models.items():
+                mine = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+                yield pd.DataFrame({"k": k, "s": _silhouette(pdf, mine, points, own[k])})
+
+    found = sample.select(*cols).mapInPandas(score, "k int, s double").groupBy("k").agg(F.avg("s").alias("s")).collect()
+    silhouette = {r["k"]: r["s"] for r in found}
+    best = max(silhouette, key=lambda k: (silhouette[k], -k), default=None)
+    return spark.createDataFrame([(k, models[k][1], silhouette[k], k == best) for k in sorted(models)],
                                  "k int, inertia double, silhouette double, best boolean")
 
 

@@ -35,6 +35,21 @@ def test_choose_k(spark, sf001):
     assert [r.k for r in sorted(rows)] == list(range(2, 11))
     assert sum(r.best for r in rows) == 1
     assert all(-1 <= r.silhouette <= 1 for r in rows)
+    inertia = {r.k: r.inertia for r in rows}
+    for k in (2, 4, 9):
+        alone = sum(r.distance**2 for r in cl.cluster_companies(spark, sf001, k).collect())
+        assert inertia[k] == pytest.approx(alone, rel=0.01)
+
+
+def test_kmeans_is_as_good_as_other_starts(spark, sf001):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    from ledgerlens.operators.stats import Z_NAMES
+
+    data = VectorAssembler(inputCols=Z_NAMES, outputCol="features").transform(st.standardize(spark, sf001)).cache()
+    other = min(KMeans(k=4, seed=s, maxIter=100).fit(data).summary.trainingCost for s in range(3))
+    assert sum(r.distance**2 for r in cl.cluster_companies(spark, sf001, 4).collect()) <= 1.01 * other
 
 
 def test_pca(spark, sf001):
