@@ -1,12 +1,16 @@
 """Current filing of each company, period and book, kept as filings arrive.
 
-Filings are read as a file stream.  Per key, Spark keeps the newest filing
-(greatest received_at, then filing_id) and the number of versions seen in
-checkpointed state (``applyInPandasWithState``), so a late filing of any age
-still updates its key and a restart resumes from the saved progress.  Each
-micro-batch writes the changed keys, with the year-end totals of their
-current filing, to its own folder (rewriting the same folder if the batch is
-replayed), and the result table is the latest row per key over those folders.
+Filings, balances and accounts arrive together, in partitions named by their
+``arrival``.  Filings are read as a file stream.  Per key, Spark keeps the
+newest filing (greatest received_at, then filing_id) and the number of versions
+seen in checkpointed state (``applyInPandasWithState``), so a late filing of any
+age still updates its key and a restart resumes from the saved progress.
+
+Each micro-batch reads the balances and accounts of its own arrivals only, and
+writes the changed keys to its own folder (the same one if the batch is
+replayed).  A key whose filing stays gets a new count of versions, and keeps its
+totals.  At the end of a run all changes are folded into one row for each key,
+and later runs and readers start from there.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructType
 
 from ledgerlens.functions.amounts import TOTAL
 from ledgerlens.operators import prepare
@@ -24,26 +29,29 @@ from ledgerlens.sources.tables import SCHEMAS
 
 KEY = ["company_id", "period", "book_id"]
 STATE_SCHEMA = "filing_id long, received_at timestamp, versions int"
-OUT_SCHEMA = "company_id string, period int, book_id string, filing_id long, received_at timestamp, versions int"
+OUT_SCHEMA = ("company_id string, period int, book_id string, filing_id long, received_at timestamp, versions int, "
+              "arrival int")
+BEFORE = -1
+TOTALS = ("assets", "liabilities_equity")
 
 
 def _newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    versions = 0
+    """The key's newest filing; its ``arrival`` is ``BEFORE`` unless it came with this batch."""
+    best, versions, arrival = None, 0, BEFORE
     if state.exists:
         fid, ts, versions = state.get
         best = (pd.Timestamp(ts), int(fid))
     for pdf in batches:
         versions += len(pdf)
-        for ts, fid in zip(pdf["received_at"], pdf["filing_id"]):
+        for ts, fid, came in zip(pdf["received_at"], pdf["filing_id"], pdf["arrival"]):
             cand = (pd.Timestamp(ts), int(fid))
             if best is None or cand > best:
-                best = cand
+                best, arrival = cand, int(came)
     state.update((best[1], best[0].to_pydatetime(), versions))
-    yield pd.DataFrame([{
-        "company_id": key[0], "period": key[1], "book_id": key[2], "filing_id": best[1],
-        "received_at": best[0], "versions": versions,
-    }])
+    yield pd.DataFrame({
+        "company_id": [key[0]], "period": [key[1]], "book_id": [key[2]], "filing_id": [best[1]],
+        "received_at": [best[0]], "versions": [versions], "arrival": [arrival],
+    })
 
 
 def filing_totals(filings: DataFrame, balances: DataFrame, accounts: DataFrame, filing_rows: int) -> DataFrame:
@@ -58,35 +66,62 @@ def filing_totals(filings: DataFrame, balances: DataFrame, accounts: DataFrame,
     )
 
 
-def run_current_filing_stream(spark: SparkSession, source: str, balances: DataFrame, accounts: DataFrame,
-                              out: str, checkpoint: str, filing_rows: int = 1_000_000) -> DataFrame:
-    """Process every filing file that has arrived under ``source`` and return the current result."""
-    stream = spark.readStream.schema(SCHEMAS["filings"]).option("maxFilesPerTrigger", 1).parquet(source)
-    keyed = stream.select(*KEY, "filing_id", "received_at").groupBy(*KEY).applyInPandasWithState(
+def _arrived(name: str) -> StructType:
+    return StructType([*SCHEMAS[name].fields]).add("arrival", IntegerType())
+
+
+def run_current_filing_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                              filing_rows: int = 1_000_000) -> DataFrame:
+    """Process everything that has arrived under ``source`` and return the current result.
+
+    ``source`` holds the folders ``filings``, ``balances`` and ``accounts``, each partitioned by ``arrival``.
+    """
+    stream = spark.readStream.schema(_arrived("filings")).option("maxFilesPerTrigger", 1).parquet(f"{source}/filings")
+    keyed = stream.select(*KEY, "filing_id", "received_at", "arrival").groupBy(*KEY).applyInPandasWithState(
         _newest, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        cur = updates.select("filing_id", "company_id", "period")
-        totals = filing_totals(cur, balances, accounts, filing_rows)
+        updates = updates.persist()
+        arrivals = [r[0] for r in updates.where(F.col("arrival") != BEFORE).select("arrival").distinct().collect()]
+        part = lambda name: spark.read.schema(_arrived(name)).parquet(f"{source}/{name}").where(
+            F.col("arrival").isin(arrivals)).drop("arrival")
+        fresh = updates.where(F.col("arrival") != BEFORE).select("filing_id", "company_id", "period")
+        totals = filing_totals(fresh, part("balances"), part("accounts"), filing_rows)
+        total = lambda c: F.when(F.col("arrival") != BEFORE, F.coalesce(c, F.lit(0).cast(TOTAL))).alias(c)
         rows = updates.join(totals, "filing_id", "left").select(
-            *KEY, "filing_id", "received_at", "versions",
-            F.coalesce("assets", F.lit(0).cast(TOTAL)).alias("assets"),
-            F.coalesce("liabilities_equity", F.lit(0).cast(TOTAL)).alias("liabilities_equity"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        rows.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+            *KEY, "filing_id", "received_at", "versions", *map(total, TOTALS))
+        rows.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}/folded=0")
+        updates.unpersist()
 
     q = keyed.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     q.awaitTermination()
+    _fold(spark, out)
     return current_result(spark, out)
 
 
+def _changes(spark: SparkSession, out: str) -> DataFrame:
+    """The last folded result and all changes after it."""
+    rows = spark.read.parquet(f"{out}/updates")
+    last = rows.where("folded = 1").agg(F.max("batch_id")).first()[0]
+    return rows if last is None else rows.where((F.col("batch_id") > last) | ((F.col("batch_id") == last) & (F.col("folded") == 1)))
+
+
+def _latest(changes: DataFrame) -> DataFrame:
+    """One row for each key; its totals come from the last change that brought some."""
+    newest = F.max(F.struct("batch_id", "filing_id", "received_at", "versions")).alias("r")
+    totals = F.max(F.when(F.col("assets").isNotNull(), F.struct("batch_id", *TOTALS))).alias("t")
+    return changes.groupBy(*KEY).agg(newest, totals).select(
+        *KEY, "r.filing_id", "r.received_at", F.col("r.versions").cast("int").alias("versions"), *(f"t.{c}" for c in TOTALS))
+
+
+def _fold(spark: SparkSession, out: str) -> None:
+    changes = _changes(spark, out)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    if not changes.where("folded = 0").isEmpty():
+        _latest(changes).write.mode("overwrite").parquet(f"{out}/updates/batch_id={last}/folded=1")
+
+
 def current_result(spark: SparkSession, out: str) -> DataFrame:
-    """Latest stored row per key across all micro-batch folders."""
-    u = spark.read.parquet(f"{out}/updates")
-    latest = u.groupBy(*KEY).agg(F.max(F.struct(
-        "batch_id", "filing_id", "received_at", "versions", "assets", "liabilities_equity")).alias("r"))
-    return latest.select(*KEY, F.col("r.filing_id").alias("filing_id"), F.col("r.received_at").alias("received_at"),
-                         F.col("r.versions").cast("int").alias("versions"), F.col("r.assets").alias("assets"),
-                         F.col("r.liabilities_equity").alias("liabilities_equity"))
+    """The current filing of every key with its totals."""
+    return _latest(_changes(spark, out))
