@@ -41,9 +41,7 @@ CHUNK_BITS = 16
 FURTHER_ORDERS = (1, 2)
 #: Tokens that a pair must share under the first order; chance matches of a few common phrases stay below.
 SHARED = 6
-#: Pairwise comparison starts once so few pairs (counted again for each token they share) are left for each node,
-PAIRS_PER_NODE = 200
-#: or once a round of stars links less than this share of the nodes.
+#: Pairwise comparison starts once a round of stars links less than this share of the nodes.
 LEAST_LINKED = 0.05
 
 
@@ -109,25 +107,30 @@ def _first(tokens: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
 
 
 def _prefixes(levels, percent: int):
+    """Each set's prefix tokens, and one row without a token for its size and the place where its prefix ends."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, seen = levels.value, set()
         for batch in batches:
-            parts, keys, sizes, lengths = [], [], [], []
+            parts, keys, sizes, ends = [], [], [], []
             for text in batch.column(1):
                 tokens = shingle_set(text.as_py())
                 if not len(tokens) or (key := _set_id(tokens)) in seen:
                     continue
                 seen.add(key)
-                order = (common[_slot(tokens)].astype(np.uint64) << np.uint64(56)) | (mix(tokens) >> np.uint64(8))
-                parts.append(_first(tokens, order, _prefix_length(len(tokens), percent, SHARED)))
+                order = (common[_slot(tokens)].astype(np.uint64) << np.uint64(55)) | (mix(tokens) >> np.uint64(9))
+                k = min(len(tokens), _prefix_length(len(tokens), percent, SHARED))
+                ends.append(int(np.partition(order, k - 1)[k - 1]))
+                parts.append(_first(tokens, order, k))
                 keys.append(key)
                 sizes.append(len(tokens))
-                lengths.append(len(parts[-1]))
             if parts:
+                tokens, k = np.concatenate(parts).view(np.int64), len(keys)
                 yield pa.record_batch([
-                    pa.array(np.concatenate(parts).view(np.int64)),
-                    pa.array(np.repeat(np.array(keys, np.int64), lengths)),
-                    pa.array(np.repeat(np.array(sizes, np.int32), lengths))], ["token", "set_id", "n"])
+                    pa.concat_arrays([pa.array(tokens), pa.nulls(k, pa.int64())]),
+                    pa.array(np.concatenate([np.repeat(np.array(keys, np.int64), list(map(len, parts))), keys])),
+                    pa.concat_arrays([pa.nulls(len(tokens), pa.int32()), pa.array(sizes, pa.int32())]),
+                    pa.concat_arrays([pa.nulls(len(tokens), pa.int64()), pa.array(ends, pa.int64())])],
+                    ["token", "set_id", "n", "end"])
     return run
 
 
@@ -177,6 +180,9 @@ def _linked(percent: int):
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the candidate pairs ``a, b`` that pass every further order and the exact comparison."""
+    pairs = stored(pairs, "pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = sets.join(stored(used, "used"), "set_id", "left_semi")
     side = lambda x: sets.select(F.col("set_id").alias(x), F.col("tokens").alias(f"{x}_tokens"),
                                  F.col("firsts").alias(f"{x}_firsts"))
     wide = pairs.join(side("a"), "a").join(side("b"), "b")
@@ -189,22 +195,54 @@ def _enough(n: Column, percent: int) -> Column:
     return F.least(F.lit(SHARED), F.ceil(n * percent / 100))
 
 
-def _open(labelled: DataFrame, percent: int) -> DataFrame:
-    """Entries ``token, set_id, n, label`` that can still link two components."""
-    split = labelled.groupBy("token").agg(F.min("label").alias("_lo"), F.max("label").alias("_hi")).where("_lo < _hi")
-    met = labelled.join(split.select("token"), "token", "left_semi")
-    able = met.groupBy("set_id", "n").count().where(F.col("count") >= _enough(F.col("n"), percent))
-    return stored(met.join(able.select("set_id"), "set_id", "left_semi"), "open")
+def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
+    """Entries ``token, set_id, n, end, most, label`` of the prefix tokens that several sets hold.
+
+    ``most`` bounds what a set has in common with any set whose prefix ends no
+    earlier: such common tokens lie in both prefixes or in the set's own rest.
+    """
+    tokens = entries.where("token is not null").select("token", "set_id")
+    again = stored(tokens.groupBy("token").count().where("count > 1").select("token"), "again")
+    # Copies of one text in several tasks repeat its entries.
+    met = stored(tokens.join(again, "token", "left_semi").distinct(), "met")
+    several = met.groupBy("token").count().where("count > 1").select("token")
+    met = met.join(several, "token", "left_semi")
+    rest = F.greatest(F.lit(0), F.ceil(F.col("n") * percent / 100) - SHARED)
+    facts = entries.where("token is null").select("set_id", "n", "end").distinct()
+    able = (met.groupBy("set_id").count().join(facts, "set_id")
+            .where(F.col("count") >= _enough(F.col("n"), percent))
+            .select("set_id", "n", "end", (F.col("count") + rest).cast("int").alias("most")))
+    return stored(met.join(able, "set_id").withColumn("label", F.col("set_id")), "shared")
 
 
-def _shared_entries(entries: DataFrame) -> DataFrame:
-    """Each set's prefix tokens that occur again; most occur once and go no further."""
-    again = entries.groupBy("token").count().where("count > 1")
-    return stored(entries.join(again.select("token"), "token", "left_semi").distinct(), "shared")
+def _similar(most: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` tokens with up to ``most`` common ones can be similar."""
+    return most * (100 + percent) >= percent * (n + m)
 
 
-def _sizes_fit(x: str, y: str, percent: int) -> Column:
-    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+def _possible(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can link by their sizes and by the bound of the one whose prefix ends first."""
+    c = lambda side, name: F.col(f"{side}.{name}")
+    most = F.when(c(x, "end") <= c(y, "end"), c(x, "most")).otherwise(c(y, "most"))
+    return _similar(F.least(most, c(x, "n"), c(y, "n")), c(x, "n"), c(y, "n"), percent)
+
+
+def _open(labelled: DataFrame, percent: int) -> DataFrame:
+    """Entries that can still link two components.
+
+    Of two similar sets, the one whose prefix ends first has a bound that
+    allows it.  Heavily edited copies have none, and no partner that ends before
+    them, so they leave every token that they share with a large group.
+    """
+    split = labelled.groupBy("token").agg(
+        F.min("label").alias("_lo"), F.max("label").alias("_hi"), F.min("n").alias("_n")).where("_lo < _hi")
+    met = labelled.join(split.select("token", "_n"), "token")
+    smallest = F.greatest("_n", F.ceil(F.col("n") * percent / 100))
+    met = met.withColumn("_able", _similar(F.col("most"), F.col("n"), smallest, percent)).drop("_n")
+    first = met.where("_able").groupBy("token").agg(F.min("end").alias("_first"))
+    met = met.join(first, "token").where(F.col("_able") | (F.col("end") >= F.col("_first"))).drop("_able", "_first")
+    able = met.groupBy("set_id", "n").count().where(F.col("count") >= _enough(F.col("n"), percent))
+    return stored(met.join(able.select("set_id"), "set_id", "left_semi"), "open")
 
 
 def _can_overlap(n: str, m: str, shared: str, percent: int) -> Column:
@@ -219,15 +257,19 @@ def _can_overlap(n: str, m: str, shared: str, percent: int) -> Column:
 
 
 def _stars(entries: DataFrame, turn: int, percent: int) -> DataFrame:
-    """For each set the representative of another component that it shares most prefix tokens with."""
-    one = F.struct("label", F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n")
-    ends = entries.groupBy("token").agg(F.min(one).alias("lo"), F.max(one).alias("hi"))
+    """For each set the representative of another component that it shares most prefix tokens with.
+
+    The least edited set of a component stands for it: most others are similar to it.
+    """
+    one = lambda edits: F.struct("label", edits.alias("edits"), F.xxhash64("set_id", F.lit(turn)).alias("draw"),
+                                 "set_id", "n", "end", "most")
+    edits = F.col("n") - F.col("most")
+    ends = entries.groupBy("token").agg(F.min(one(edits)).alias("lo"), F.max(one(-edits)).alias("hi"))
     other = F.when(F.col("label") == F.col("lo.label"), F.col("hi")).otherwise(F.col("lo"))
-    met = (entries.join(ends, "token").withColumn("other", other)
-           .select(F.col("set_id").alias("a"), F.col("label").alias("a_label"), "n", F.col("other.set_id").alias("b"),
-                   F.col("other.label").alias("b_label"), F.col("other.n").alias("m"))
-           .where(_sizes_fit("n", "m", percent)).groupBy(*LINK, "n", "m").count()
-           .where(_can_overlap("n", "m", "count", percent)))
+    met = (entries.alias("x").join(ends, "token").withColumn("y", other).where(_possible("x", "y", percent))
+           .select(F.col("x.set_id").alias("a"), F.col("x.label").alias("a_label"), F.col("x.n").alias("n"),
+                   F.col("y.set_id").alias("b"), F.col("y.label").alias("b_label"), F.col("y.n").alias("m"))
+           .groupBy(*LINK, "n", "m").count().where(_can_overlap("n", "m", "count", percent)))
     return met.groupBy("a", "a_label").agg(F.max(F.struct("count", "b", "b_label")).alias("_to")).select(
         "a", "_to.b", "a_label", "_to.b_label")
 
@@ -242,15 +284,8 @@ def _relabelled(entries: DataFrame, found: DataFrame) -> DataFrame:
           .agg(F.min(F.least("a_label", "b_label")).alias("_up")))
     further = up.select(F.col("label").alias("_up"), F.col("_up").alias("_top"))
     to = up.join(further, "_up", "left").select("label", F.coalesce("_top", "_up").alias("_to"))
-    return entries.join(to, "label", "left").select("token", "set_id", "n", F.coalesce("_to", "label").alias("label"))
-
-
-def _open_pairs(entries: DataFrame) -> tuple[int, int]:
-    """Nodes, and an upper bound on the pairs of different components that share a token."""
-    k = entries.groupBy("token", "label").count().groupBy("token").agg(
-        F.sum("count").alias("k"), F.sum(F.col("count") * F.col("count")).alias("own"))
-    pairs = k.agg(F.sum((F.col("k") * F.col("k") - F.col("own")) / 2)).first()[0]
-    return entries.agg(F.approx_count_distinct("set_id")).first()[0], int(pairs or 0)
+    return entries.join(to, "label", "left").select(
+        "token", "set_id", "n", "end", "most", F.coalesce("_to", "label").alias("label"))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -267,8 +302,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
 
     levels = spark.sparkContext.broadcast(_commonness(measured))
     entries = stored(docs.where("doc_id is not null").mapInArrow(
-        _prefixes(levels, percent), "token long, set_id long, n int"), "prefixes")
-    still = _open(_shared_entries(entries).withColumn("label", F.col("set_id")), percent)
+        _prefixes(levels, percent), "token long, set_id long, n int, end long"), "prefixes")
+    still = _open(_shared_entries(entries, percent), percent)
 
     one_each = (rows.join(still.select("set_id").distinct(), "set_id", "left_semi")
                 .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
@@ -276,20 +311,17 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
         _packed(percent), "set_id long, tokens binary, firsts binary"), "sets")
 
     links, turn = None, 0
-    while True:
-        nodes, pairs = _open_pairs(still)
-        if pairs <= PAIRS_PER_NODE * nodes:
-            break
+    while nodes := still.select("set_id").distinct().count():
         found = stored(_verify(_stars(still, turn, percent), sets, percent), "links")
+        links, turn = found if links is None else links.unionByName(found), turn + 1
         if not (linked := found.count()):
             break
-        links, turn = found if links is None else links.unionByName(found), turn + 1
         still = _open(_relabelled(still, found), percent)
         if linked < LEAST_LINKED * nodes:
             break
     x, y = still.alias("x"), still.alias("y")
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label"))
-                  & _sizes_fit("x.n", "y.n", percent)).select(
+                  & _possible("x", "y", percent)).select(
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.label").alias("a_label"),
         F.col("y.label").alias("b_label"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
     rest = rest.groupBy(*LINK, "n", "m").count().where(

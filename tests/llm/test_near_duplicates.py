@@ -40,15 +40,16 @@ def edited(rng, words, n):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("pairs_per_node", [0, 64])
-def test_groups_match_brute_force(spark, monkeypatch, pairs_per_node):
-    monkeypatch.setattr(jaccard_join, "PAIRS_PER_NODE", pairs_per_node)
+@pytest.mark.parametrize("least_linked", [0, 1])
+def test_groups_match_brute_force(spark, monkeypatch, least_linked):
+    monkeypatch.setattr(jaccard_join, "LEAST_LINKED", least_linked)
     rng = random.Random(3)
     passage = [f"p{i}" for i in range(60)]
     texts = [None, "", " \n", "one", "One", "one two", "ONE two", "Éa b c d e", "éa b c d e", "a" * 50_000]
     for group in range(4):
         base = [f"w{rng.randrange(500)}" for _ in range(120)]
         texts += [edited(rng, base, rng.randrange(6)) for _ in range(40)]
+        texts += [" ".join(base[rng.randrange(9):120 - rng.randrange(20)]) for _ in range(10)]
     texts += [" ".join(passage + [f"u{rng.random()}" for _ in range(100)]) for _ in range(30)]
     rng.shuffle(texts)
     rows = list(enumerate(texts, 5))
