@@ -32,26 +32,32 @@ from ledgerlens.llm.shingles import mix
 END = 0
 BLOCK_TOKENS = 1 << 21
 BLOCK_DOCS = 1 << 14
-PIECES = 1 << 18
+PIECES = 1 << 17
 KEYS_PER_BUCKET = 4
 SCHEMA = ("part int, block int, first_id long, last_id long, n_docs int, n_tokens long, payload binary, "
           "ids array<long>, lengths array<int>, seeds binary, fingerprints binary, extents binary")
 
 
+@lru_cache(1)
+def _tokenizer(definition: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
 class Encoder:
     """A byte-level BPE tokenizer that encodes a piece of text once while it is remembered.
 
     Its pre-tokenizer always separates at a blank before a printing character, so
     texts are cut there and the pieces' ids joined.  Pieces not met again while
-    ``PIECES`` others were are forgotten.
+    ``PIECES`` others were are forgotten.  Each task has an encoder of its own, so
+    that reused workers keep only the tokenizer.
     """
 
     CUT = re.compile(r"(?= \S)")
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer = _tokenizer(definition)
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -71,11 +77,6 @@ class Encoder:
         return out
 
 
-@lru_cache(1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
-
-
 def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seeds of the buckets, and the slot of each of the distinct ``keys``: 0 to n - 1, each once."""
     n, slots = len(keys), np.empty(len(keys), np.int64)
@@ -136,7 +137,7 @@ _TYPES = pa.schema([
 
 def _encode(definition):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, number = _encoder(definition.value), TaskContext.get().partitionId(), 0
+        encode, part, number = Encoder(definition.value), TaskContext.get().partitionId(), 0
         end, ids, texts, size = np.array([END], "<u4").tobytes(), [], [], 0
         for batch in batches:
             for id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
