@@ -119,7 +119,7 @@ def sample_mixture(docs: DataFrame, by: tuple[str, ...] = ("source", "lang", "to
     About ``keep`` of all tokens are drawn.  A cell that would need a probability
     above 1 is taken whole, and ``weight`` says how often to repeat it, so that
     weighted tokens meet the targets in expectation.  Nulls form a group of their
-    own.  Documents without tokens are drawn like the rest of their cell; a cell
+    own.  Rows without an id share one draw within a cell.  Documents without tokens are drawn like the rest of their cell; a cell
     without any tokens has no share and is left out.
     """
     keys = {f"_{c}": F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in by}
@@ -127,7 +127,8 @@ def sample_mixture(docs: DataFrame, by: tuple[str, ...] = ("source", "lang", "to
     cells = stored(wide.groupBy(*keys).agg(F.sum(tokens).alias("n_tokens")).where("n_tokens > 0"), "cells")
     targets = {f"_{c}": t.select(F.coalesce(F.col(c).cast("string"), F.lit("\0")).alias(f"_{c}"), "target")
                for c, t in targets.items()} if targets else {c: tempered(cells, c) for c in keys}
-    shares = rake(cells, targets)
+    # Every round reads the targets, so they are computed once.
+    shares = rake(cells, {c: stored(t, "targets") for c, t in targets.items()})
     total = cells.agg(F.sum("n_tokens")).first()[0] or 0
     rates = shares.select(*keys, (F.col("share") * keep * total / F.col("n_tokens")).alias("_rate"))
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id), F.lit("mixture")), 11) / float(1 << 53)
