@@ -11,6 +11,8 @@ false ones.
   from a counting sketch over all documents; its errors change only the order,
   and any order is exact.
 * Texts with equal sets are one node, so copies cost nothing further.
+* Tokens that exactly the same sets hold are one token with a weight: the
+  many shingles that a few copies have in common cost one row for each copy.
 * The number of prefix tokens that two texts share bounds their whole overlap;
   pairs whose bound is too low are dropped before their sets are fetched.
 * Groups of near copies are joined by stars: in each round every node is
@@ -195,21 +197,29 @@ def _enough(n: Column, percent: int) -> Column:
     return F.least(F.lit(SHARED), F.ceil(n * percent / 100))
 
 
+def _weighted(met: DataFrame) -> DataFrame:
+    """One token, with ``weight``, for all that the same sets hold; lists of sets are told apart by 128 bits."""
+    lists = met.groupBy("token").agg(F.count("*").alias("_size"), F.bit_xor("set_id").alias("_ids"),
+                                     F.bit_xor(F.xxhash64("set_id")).alias("_hashes"))
+    one_each = lists.groupBy("_size", "_ids", "_hashes").agg(F.min("token").alias("token"), F.count("*").alias("weight"))
+    return met.join(one_each.select("token", "weight"), "token")
+
+
 def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
-    """Entries ``token, set_id, n, end, most, label`` of the prefix tokens that several sets hold.
+    """Entries ``token, weight, set_id, n, end, most, label`` of the prefix tokens that several sets hold.
 
     ``most`` bounds what a set has in common with any set whose prefix ends no
     earlier: such common tokens lie in both prefixes or in the set's own rest.
     """
-    tokens = entries.where("token is not null").select("token", "set_id")
-    again = stored(tokens.groupBy("token").count().where("count > 1").select("token"), "again")
+    # Dealt by token once; the grouping, the join and the removal of repeated entries all use that.
+    tokens = entries.where("token is not null").select("token", "set_id").repartition("token")
+    several = tokens.groupBy("token").agg(F.min("set_id").alias("_lo"), F.max("set_id").alias("_hi")).where("_lo < _hi")
     # Copies of one text in several tasks repeat its entries.
-    met = stored(tokens.join(again, "token", "left_semi").distinct(), "met")
-    several = met.groupBy("token").count().where("count > 1").select("token")
-    met = met.join(several, "token", "left_semi")
+    met = stored(tokens.join(several.select("token"), "token", "left_semi").distinct(), "met")
+    met = stored(_weighted(met), "weighted")
     rest = F.greatest(F.lit(0), F.ceil(F.col("n") * percent / 100) - SHARED)
     facts = entries.where("token is null").select("set_id", "n", "end").distinct()
-    able = (met.groupBy("set_id").count().join(facts, "set_id")
+    able = (met.groupBy("set_id").agg(F.sum("weight").alias("count")).join(facts, "set_id")
             .where(F.col("count") >= _enough(F.col("n"), percent))
             .select("set_id", "n", "end", (F.col("count") + rest).cast("int").alias("most")))
     return stored(met.join(able, "set_id").withColumn("label", F.col("set_id")), "shared")
@@ -241,7 +251,7 @@ def _open(labelled: DataFrame, percent: int) -> DataFrame:
     met = met.withColumn("_able", _similar(F.col("most"), F.col("n"), smallest, percent)).drop("_n")
     first = met.where("_able").groupBy("token").agg(F.min("end").alias("_first"))
     met = met.join(first, "token").where(F.col("_able") | (F.col("end") >= F.col("_first"))).drop("_able", "_first")
-    able = met.groupBy("set_id", "n").count().where(F.col("count") >= _enough(F.col("n"), percent))
+    able = met.groupBy("set_id", "n").agg(F.sum("weight").alias("count")).where(F.col("count") >= _enough(F.col("n"), percent))
     return stored(met.join(able.select("set_id"), "set_id", "left_semi"), "open")
 
 
@@ -267,11 +277,15 @@ def _stars(entries: DataFrame, turn: int, percent: int) -> DataFrame:
     ends = entries.groupBy("token").agg(F.min(one(edits)).alias("lo"), F.max(one(-edits)).alias("hi"))
     other = F.when(F.col("label") == F.col("lo.label"), F.col("hi")).otherwise(F.col("lo"))
     met = (entries.alias("x").join(ends, "token").withColumn("y", other).where(_possible("x", "y", percent))
-           .select(F.col("x.set_id").alias("a"), F.col("x.label").alias("a_label"), F.col("x.n").alias("n"),
+           .select(F.col("x.set_id").alias("a"), F.col("x.label").alias("a_label"), F.col("x.n").alias("n"), "weight",
                    F.col("y.set_id").alias("b"), F.col("y.label").alias("b_label"), F.col("y.n").alias("m"))
-           .groupBy(*LINK, "n", "m").count().where(_can_overlap("n", "m", "count", percent)))
-    return met.groupBy("a", "a_label").agg(F.max(F.struct("count", "b", "b_label")).alias("_to")).select(
-        "a", "_to.b", "a_label", "_to.b_label")
+           .groupBy(*LINK, "n", "m").agg(F.sum("weight").alias("count")).where(_can_overlap("n", "m", "count", percent)))
+    best = met.groupBy("a", "a_label").agg(F.max(F.struct("count", "b", "b_label")).alias("_to"))
+    # Two sets often choose each other; such a pair is compared once.
+    ends = [F.struct(F.col(x).alias("set_id"), F.col(f"{x}_label").alias("label")) for x in ("a", "_to.b")]
+    pairs = best.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    return pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"),
+                        F.col("a.label").alias("a_label"), F.col("b.label").alias("b_label"))
 
 
 def _relabelled(entries: DataFrame, found: DataFrame) -> DataFrame:
@@ -285,7 +299,7 @@ def _relabelled(entries: DataFrame, found: DataFrame) -> DataFrame:
     further = up.select(F.col("label").alias("_up"), F.col("_up").alias("_top"))
     to = up.join(further, "_up", "left").select("label", F.coalesce("_top", "_up").alias("_to"))
     return entries.join(to, "label", "left").select(
-        "token", "set_id", "n", "end", "most", F.coalesce("_to", "label").alias("label"))
+        "token", "weight", "set_id", "n", "end", "most", F.coalesce("_to", "label").alias("label"))
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
@@ -323,8 +337,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", per
     rest = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.label") < F.col("y.label"))
                   & _possible("x", "y", percent)).select(
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.label").alias("a_label"),
-        F.col("y.label").alias("b_label"), F.col("x.n").alias("n"), F.col("y.n").alias("m"))
-    rest = rest.groupBy(*LINK, "n", "m").count().where(
+        F.col("y.label").alias("b_label"), F.col("x.n").alias("n"), F.col("y.n").alias("m"), F.col("x.weight").alias("weight"))
+    rest = rest.groupBy(*LINK, "n", "m").agg(F.sum("weight").alias("count")).where(
         (F.col("count") >= _enough(F.least("n", "m"), percent)) & _can_overlap("n", "m", "count", percent))
     found = _verify(rest, sets, percent)
     links = stored(found if links is None else links.unionByName(found), "links")
