@@ -211,7 +211,7 @@ def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
     ``most`` bounds what a set has in common with any set whose prefix ends no
     earlier: such common tokens lie in both prefixes or in the set's own rest.
     """
-    # Dealt by token once; the grouping, the join and the removal of repeated entries all use that.
+    # Dealt by token before the grouping: nearly all tokens are unique, so combining them first would save nothing.
     tokens = entries.where("token is not null").select("token", "set_id").repartition("token")
     several = tokens.groupBy("token").agg(F.min("set_id").alias("_lo"), F.max("set_id").alias("_hi")).where("_lo < _hi")
     # Copies of one text in several tasks repeat its entries.
