@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -211,11 +211,13 @@ def _shared_entries(entries: DataFrame, percent: int) -> DataFrame:
     ``most`` bounds what a set has in common with any set whose prefix ends no
     earlier: such common tokens lie in both prefixes or in the set's own rest.
     """
-    # Dealt by token before the grouping: nearly all tokens are unique, so combining them first would save nothing.
-    tokens = entries.where("token is not null").select("token", "set_id").repartition("token")
-    several = tokens.groupBy("token").agg(F.min("set_id").alias("_lo"), F.max("set_id").alias("_hi")).where("_lo < _hi")
-    # Copies of one text in several tasks repeat its entries.
-    met = stored(tokens.join(several.select("token"), "token", "left_semi").distinct(), "met")
+    # One shuffle and one sort find the tokens of several sets and drop the entries that copies in other tasks repeat.
+    sets = Window.partitionBy("token").orderBy("set_id")
+    near = {"_before": F.lag("set_id").over(sets), "_lo": F.min("set_id").over(Window.partitionBy("token")),
+            "_hi": F.max("set_id").over(Window.partitionBy("token"))}
+    met = (entries.where("token is not null").select("token", "set_id").withColumns(near)
+           .where("_lo < _hi and (_before is null or _before < set_id)").select("token", "set_id"))
+    met = stored(met, "met")
     met = stored(_weighted(met), "weighted")
     rest = F.greatest(F.lit(0), F.ceil(F.col("n") * percent / 100) - SHARED)
     facts = entries.where("token is null").select("set_id", "n", "end").distinct()
