@@ -2,6 +2,8 @@
 
 import pytest
 
+from ledgerlens.operators.classify import rule_account_classes
+from ledgerlens.operators.taxonomy import TaxonomyIndex
 from ledgerlens.plans import classification as cl
 from ledgerlens.plans import preparation as pr
 from tests.conftest import assert_same_rows
@@ -59,3 +61,19 @@ def test_reports_match_reference_sql(spark, sf001, name, fn, sql):
     df = fn(spark, sf001)
     assert df.count() > 0
     assert_same_rows(df, sql, sf001)
+
+
+def test_rules_run_once_per_name(spark):
+    """A filter on the class does not carry the keyword rules below the step that makes the names distinct."""
+    taxonomy = spark.createDataFrame(
+        [("1", "Assets", "BS", None, 1, ["assets"], 1), ("1.01", "Cash", "BS", "1", 2, ["cash"], 2)],
+        "code string, name string, kind string, parent_code string, level int, keywords array<string>, position int")
+    facts = spark.createDataFrame(
+        [(1, "a", True, "Cash", "01"), (2, "a", True, "cash", "01"), (3, "a", True, None, None), (4, "a", True, "Cash", None)],
+        "filing_id long, code string, has_leaf boolean, leaf_name string, leaf_nature string")
+    found = rule_account_classes(facts, TaxonomyIndex(taxonomy))
+    assert {r.filing_id: r.class_code for r in found.collect()} == {1: "1.01", 2: "1.01", 3: None, 4: None}
+    plan = found.where("class_code is not null")._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" in plan
+    below = plan[plan.rindex("Aggregate [norm_name"):].split("\n", 1)[1]
+    assert "lambda" not in below
