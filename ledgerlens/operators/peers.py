@@ -152,15 +152,16 @@ def _banded(score: Column, bands: list[tuple[float, str]], floor: str) -> Column
     return e.otherwise(floor)
 
 
-def hybrid_score(wide: DataFrame, grades: DataFrame, kanitz: DataFrame, classified: DataFrame) -> DataFrame:
-    """Composite of peer grades (30%), Kanitz score (40%) and classification confidence (30%)."""
+def hybrid_score(wide: DataFrame, grades: DataFrame, kanitz: DataFrame, sums: DataFrame) -> DataFrame:
+    """Composite of peer grades (30%), Kanitz score (40%) and classification confidence (30%).
+
+    ``sums`` is :func:`~ledgerlens.operators.statements.class_sums`.
+    """
     pts = F.create_map(*[x for k, v in GRADE_POINTS.items() for x in (F.lit(k), F.lit(float(v)))])
     g = grades.groupBy("company_id", "year").agg(
         (F.sum(F.coalesce(F.element_at(pts, F.col("grade")), F.lit(0.0))) / len(PEER_METRICS)).alias("grade_mean")
     )
-    conf = classified.where(F.col("class_code").isNotNull()).groupBy("company_id", "year").agg(
-        F.avg("confidence").alias("confidence")
-    )
+    conf = sums.groupBy("company_id", "year").agg((F.sum("confidence") / F.sum("balances")).alias("confidence"))
     k = kanitz.select("company_id", "year", F.col("score").alias("kanitz_score"))
     j = (
         wide.select("company_id", "year")

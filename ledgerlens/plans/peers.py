@@ -117,7 +117,7 @@ GRADE_BY_THRESHOLDS_SQL = _GRADES + "\nSELECT * FROM graded"
 
 
 def _hybrid(led: Ledger) -> DataFrame:
-    return peers.hybrid_score(led.wide, _threshold_grades(led), led.kanitz("published"), led.classified)
+    return peers.hybrid_score(led.wide, _threshold_grades(led), led.kanitz("published"), led.class_sums)
 
 
 def hybrid_score(spark: SparkSession, path: str) -> DataFrame:
@@ -178,10 +178,11 @@ WHERE h.risk IN ('high', 'critical') OR k.zone = 'insolvent' OR h.score < 40
 
 
 def sector_peer_grading_of(led: Ledger) -> DataFrame:
+    led = led.stored()
     vals = peer_values(led)
     hy = peers.hybrid_score(led.wide, peers.grade_by_thresholds(vals, peers.exact_deciles(vals, [*PEER_GROUP, "metric"]),
                                                                  CY, PEER_GROUP),
-                            led.kanitz("published"), led.classified)
+                            led.kanitz("published"), led.class_sums)
     kz = led.kanitz("published").select(*CY, F.col("factor").alias("kanitz_factor"), "zone")
     bands = ratios.size_bands(led.wide).select(*CY, "band")
     j = hy.join(kz, CY, "left").join(bands, CY, "left").join(company_sector(led.t.companies), CY, "left")

@@ -8,7 +8,10 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlens.plans import clusters as ck
 from ledgerlens.plans import financials as fin
+from ledgerlens.plans import peers as pe
+from ledgerlens.plans import statistics as st
 from ledgerlens.plans.ledger import Ledger
 from ledgerlens.sources.tables import SCHEMAS
 
@@ -102,3 +105,19 @@ def test_filters_reach_the_scan(spark, sf001):
     df = fin.year_end_balances(spark, sf001).where("year = 2020")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("report", [
+    pe.sector_peer_grading,
+])
+def test_reports_read_stored_sums(spark, ledger_dir, report):
+    """Reports that read the statements many times do not go back to the balances for each."""
+    assert not any("balances.parquet" in f for f in report(spark, ledger_dir).inputFiles())
+
+
+@pytest.mark.parametrize("report", [
+])
+def test_points_come_from_stored_sums(spark, ledger_dir, monkeypatch, report):
+    """The points to cluster are made from stored sums, not from the balances."""
+    monkeypatch.setattr(ck.clustering, report, lambda points, *_: points)
+    assert not any("balances.parquet" in f for f in getattr(ck, report)(spark, ledger_dir).inputFiles())
