@@ -122,7 +122,7 @@ def _hybrid(led: Ledger) -> DataFrame:
 
 def hybrid_score(spark: SparkSession, path: str) -> DataFrame:
     """Composite score from peer grades, Kanitz score and classification confidence."""
-    return _hybrid(Ledger.of(spark, path))
+    return _hybrid(Ledger.of(spark, path).stored())
 
 
 _KANITZ = """
