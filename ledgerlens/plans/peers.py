@@ -166,7 +166,7 @@ HYBRID_SCORE_SQL = _GRADES + _KANITZ + "\nSELECT * FROM hybrid"
 
 def critical_companies(spark: SparkSession, path: str) -> DataFrame:
     """Company-years that are high or critical risk, insolvent, or score below 40."""
-    led = Ledger.of(spark, path)
+    led = Ledger.of(spark, path).stored()
     return peers.critical_companies(_hybrid(led), led.kanitz("published"))
 
 

@@ -110,6 +110,7 @@ def test_filters_reach_the_scan(spark, sf001):
 @pytest.mark.parametrize("report", [
     pe.sector_peer_grading,
     pe.hybrid_score,
+    pe.critical_companies,
 ])
 def test_reports_read_stored_sums(spark, ledger_dir, report):
     """Reports that read the statements many times do not go back to the balances for each."""
