@@ -93,7 +93,7 @@ def _threshold_grades(led: Ledger) -> DataFrame:
 
 def grade_by_thresholds(spark: SparkSession, path: str) -> DataFrame:
     """Seven-step grade of each company-year ratio against its peer deciles."""
-    return _threshold_grades(Ledger.of(spark, path))
+    return _threshold_grades(Ledger.of(spark, path).stored())
 
 
 _GRADES = _PEER_BASE + """
