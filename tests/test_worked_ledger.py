@@ -114,6 +114,7 @@ def test_filters_reach_the_scan(spark, sf001):
     pe.grade_by_thresholds,
     st.describe_metrics,
     st.winsorize,
+    ck.anomaly_priority,
 ])
 def test_reports_read_stored_sums(spark, ledger_dir, report):
     """Reports that read the statements many times do not go back to the balances for each."""
