@@ -1,17 +1,13 @@
 """Density clusters of points (DBSCAN), exact on the whole input and without a list of all close pairs.
 
-Space is cut into cells whose diagonal is just below ``eps``, so the points of
-one cell are all neighbours.  Cells in reach of each other are found from the
-top: pairs of large boxes within ``eps`` are split into smaller ones, two
-equi-joins a level, and only boxes that hold points exist.
-
-* A cell with ``min_points`` points is dense: all its points are core and in
-  one cluster, without a comparison.
-* Points are compared one by one only where one side is a cell with fewer
-  points than that, so a cell with half of all points costs one pass for each
-  point near it, and few such points exist.
-* Two dense cells join as soon as two boxes within them are close throughout;
-  their points are compared only if boxes down to a sixteenth of a cell don't settle it.
+Space is cut into blocks of a few thousand points by a tree of medians.  Two
+blocks meet in one group, to which each sends only its points within ``eps`` of
+the other's extent, so a task holds two blocks at most, and points far apart are
+never compared.
+
+* A first meeting counts the neighbours of every point, which tells the core points.
+* The core points of one block fall into few connected sets; a second meeting
+  names the sets that touch, and the sets that a border point touches.
 """
 
 from __future__ import annotations
@@ -19,74 +15,118 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.ranking import global_rank
 from ledgerlens.operators.clustering import KEYS, stage
 
-#: Each level splits a box into four along every axis; so many levels lie below a cell.
-SPLIT, BELOW = 2, 2
-
-
-def _sum(terms) -> Column:
-    return reduce(lambda a, b: a + b, terms)
-
-
-def _apart(a: str, b: str, dims: int) -> Column:
-    return F.sqrt(_sum((F.col(a)[i] - F.col(b)[i]) * (F.col(a)[i] - F.col(b)[i]) for i in range(dims)))
-
-
-def _box(place: Column, shift: int) -> Column:
-    return F.transform(place, lambda c: F.shiftright(c, shift))
-
-
-def _boxes(points: DataFrame, shift: int, dims: int) -> DataFrame:
-    """Non-empty boxes of one level with the extent of the points in them."""
-    low = F.array(*(F.min(F.col("x")[i]) for i in range(dims)))
-    high = F.array(*(F.max(F.col("x")[i]) for i in range(dims)))
-    return points.groupBy(_box(F.col("place"), shift).alias("box")).agg(low.alias("low"), high.alias("high"))
-
-
-def _split(pairs: DataFrame, points: DataFrame, shift: int, dims: int, eps: float) -> DataFrame:
-    """Pairs ``a, b`` of boxes one level down that lie within ``eps``; ``whole`` if all their points do."""
-    boxes = _boxes(points, shift, dims)
-    side = lambda s: boxes.select(_box(F.col("box"), SPLIT).alias(f"{s}_up"), F.col("box").alias(s),
-                                  F.col("low").alias(f"{s}_low"), F.col("high").alias(f"{s}_high"))
-    up = pairs.withColumnsRenamed({"a": "a_up", "b": "b_up"}).drop("whole")
-    gap = lambda i: F.greatest(F.lit(0.0), F.col("a_low")[i] - F.col("b_high")[i], F.col("b_low")[i] - F.col("a_high")[i])
-    span = lambda i: F.greatest(F.col("a_high")[i] - F.col("b_low")[i], F.col("b_high")[i] - F.col("a_low")[i])
-    length = lambda side: F.sqrt(_sum(side(i) * side(i) for i in range(dims)))
-    # Distances near eps are left to the points, so that rounding decides nothing.
-    return (up.join(side("a"), "a_up").join(side("b"), "b_up").where(length(gap) <= eps * (1 + 1e-9))
-            .withColumn("whole", length(span) <= eps * (1 - 1e-9))
-            .drop("a_up", "b_up", "a_low", "a_high", "b_low", "b_high"))
-
-
-def _near_cells(points: DataFrame, dims: int, eps: float, cell: int) -> DataFrame:
-    """All ordered pairs of cells in reach, each cell with itself included."""
-    top = points.agg(F.max(F.array_max("place"))).first()[0]
-    shift = cell + SPLIT * math.ceil(max(top >> cell, 1).bit_length() / SPLIT)
-    root = F.array_repeat(F.lit(0).cast("long"), dims)
-    pairs = points.sparkSession.range(1).select(root.alias("a"), root.alias("b"))
-    while shift > cell:
-        shift -= SPLIT
-        pairs = stage(_split(pairs, points, shift, dims, eps))
-    return pairs
-
-
-def _joined_dense(pairs: DataFrame, points: DataFrame, dims: int, eps: float, cell: int) -> DataFrame:
-    """Those pairs of dense cells that hold two points within ``eps``."""
-    open, found, shift = pairs.select("a", "b", F.col("a").alias("one"), F.col("b").alias("other")), [], cell
-    while shift > 0 and not open.isEmpty():
-        shift -= SPLIT
-        closer = stage(_split(open, points, shift, dims, eps))
-        found.append(closer.where("whole").select("one", "other").distinct())
-        open = closer.where("not whole").join(found[-1], ["one", "other"], "left_anti")
-    side = lambda s: points.select(_box(F.col("place"), 0).alias(s), F.col("x").alias(f"{s}_x"))
-    found.append(open.join(side("a"), "a").join(side("b"), "b").where(_apart("a_x", "b_x", dims) <= eps)
-                 .select("one", "other").distinct())
-    return reduce(DataFrame.unionByName, found).withColumnsRenamed({"one": "a", "other": "b"})
+#: Points of a block, and the sample that places the cuts; the sample decides balance only, never a result.
+BLOCK, SAMPLE = 4096, 16_384
+#: Rows compared at once with a whole block.
+TILE = 512
+
+
+def _cuts(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Axis and cut of each inner node of a binary tree, in heap order; each halves its points on their widest axis."""
+    axis, cut, parts = [], [], [sample]
+    for _ in range(depth):
+        halves = []
+        for part in parts:
+            spread = np.subtract(*np.percentile(part, [90, 10], axis=0)) if len(part) else np.zeros(sample.shape[1])
+            axis.append(int(spread.argmax()))
+            cut.append(float(np.median(part[:, axis[-1]])) if len(part) else 0.0)
+            upper = part[:, axis[-1]] >= cut[-1]
+            halves += [part[~upper], part[upper]]
+        parts = halves
+    return np.array(axis, int), np.array(cut)
+
+
+def _blocks(points: DataFrame, cols: list[str]) -> DataFrame:
+    """Points with the ``block`` they belong to."""
+    sample = points.select(*cols).orderBy(F.xxhash64(*cols)).limit(SAMPLE).toPandas().to_numpy(float)
+    depth = max(0, math.ceil(math.log2(min(points.count() / BLOCK, SAMPLE / 16))))
+    axis, cut = _cuts(sample, depth)
+
+    def place(batches):
+        for pdf in batches:
+            x, node = pdf[cols].to_numpy(float), np.zeros(len(pdf), int)
+            for _ in range(depth):
+                node = 2 * node + 1 + (x[np.arange(len(x)), axis[node]] >= cut[node])
+            yield pdf.assign(leaf=node)
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in points.schema)
+    placed = stage(points.mapInPandas(place, f"{fields}, leaf long"))
+    # A leaf with more points than the sample foretold is several blocks.
+    sizes = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / (2 * BLOCK)).alias("parts"))
+    return placed.join(F.broadcast(sizes), "leaf").withColumn(
+        "block", F.struct("leaf", F.pmod(F.xxhash64("id"), "parts").alias("part"))).drop("leaf", "parts")
+
+
+def _meetings(points: DataFrame, cols: list[str], eps: float) -> DataFrame:
+    """Each point once for its own block and for every other within ``eps``; ``low, high`` name the two blocks."""
+    extent = points.groupBy(F.col("block").alias("other")).agg(
+        *(f(c).alias(f"{name}_{c}") for c in cols for name, f in (("min", F.min), ("max", F.max))))
+    gaps = [F.greatest(F.lit(0.0), F.col(f"min_{c}") - F.col(c), F.col(c) - F.col(f"max_{c}")) for c in cols]
+    near = F.sqrt(reduce(lambda a, b: a + b, (g * g for g in gaps))) <= eps * (1 + 1e-9)
+    met = points.join(F.broadcast(extent), near)
+    return met.select(*points.columns, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def _within(x: np.ndarray, y: np.ndarray, eps: float) -> np.ndarray:
+    """Which rows of ``x`` and ``y`` are at most ``eps`` apart."""
+    xx, yy = (x * x).sum(axis=1), (y * y).sum(axis=1)
+    square = xx[:, None] + yy - 2 * x @ y.T
+    near = square <= eps * eps
+    # The quick form rounds; distances near eps are taken again from the differences.
+    i, j = np.nonzero(np.abs(square - eps * eps) <= 1e-13 * (eps * eps + xx.max(initial=0) + yy.max(initial=0)))
+    near[i, j] = np.sqrt(((x[i] - y[j]) ** 2).sum(axis=1)) <= eps
+    return near
+
+
+def _sides(pdf: pd.DataFrame) -> list[tuple[pd.DataFrame, pd.DataFrame]]:
+    """The points of a meeting against those that they meet: both ways, or a block with itself."""
+    own = pdf["own"].to_numpy()
+    if own.all() and pdf["alone"].iloc[0]:
+        return [(pdf, pdf)]
+    return [(pdf[own], pdf[~own]), (pdf[~own], pdf[own])]
+
+
+def _tiles(left: pd.DataFrame, right: pd.DataFrame, cols: list[str], eps: float):
+    """Slices of ``left`` with their closeness to all of ``right``."""
+    x, y = left[cols].to_numpy(float), right[cols].to_numpy(float)
+    for at in range(0, len(x), TILE):
+        yield slice(at, at + TILE), _within(x[at:at + TILE], y, eps)
+
+
+def _met(points: DataFrame, cols: list[str], eps: float, compare, schema: str) -> DataFrame:
+    """Rows that ``compare`` finds in each meeting of two blocks."""
+    met = _meetings(points, cols, eps).withColumns(
+        {"own": F.col("block") == F.col("low"), "alone": F.col("low") == F.col("high")}).drop("block")
+
+    def both(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([compare(left, right) for left, right in _sides(pdf)])
+
+    return met.groupBy("low", "high").applyInPandas(both, schema)
+
+
+def _connected(core: DataFrame, cols: list[str], eps: float) -> DataFrame:
+    """``id, node``: the least core point among those of the same block that a core point is connected with."""
+    def sets(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("id")
+        near = np.concatenate([tile for _, tile in _tiles(pdf, pdf, cols, eps)])
+        first, open = np.zeros(len(pdf), int), np.ones(len(pdf), bool)
+        for start in range(len(pdf)):
+            front = np.array([start]) if open[start] else np.array([], int)
+            while len(front):
+                first[front], open[front] = start, False
+                front = np.flatnonzero(near[front].any(axis=0) & open)
+        ids = pdf["id"].to_numpy()
+        return pd.DataFrame({"id": ids, "node": ids[first]})
+
+    return core.groupBy("block").applyInPandas(sets, "id long, node long")
 
 
 def least_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -115,49 +155,38 @@ def density_clusters(z: DataFrame, cols: list[str], eps: float = 0.5, min_points
     ``eps`` of a core row take the lowest such cluster.  An empty table gives an
     empty result.
     """
-    dims, cell = len(cols), SPLIT * BELOW
-    side = eps * (1 - 1e-9) / math.sqrt(dims) / 2**cell
-    rows = stage(z.select(*KEYS, F.array(*(F.col(c).cast("double") for c in cols)).alias("x")))
+    rows = stage(z.select(*KEYS, *(F.col(c).cast("double").alias(c) for c in cols)))
     if rows.isEmpty():
         return rows.select(*KEYS, F.lit(False).alias("is_core"), F.lit(-1).alias("cluster"))
-    least = rows.agg(*(F.min(F.col("x")[i]) for i in range(dims))).first()
-    place = F.array(*(F.floor((F.col("x")[i] - F.lit(least[i])) / side) for i in range(dims)))
     # Equal points are one with a weight.
-    points = rows.groupBy("x").agg(F.count(F.lit(1)).alias("weight")).withColumn("place", place)
-    points = stage(points.withColumn("cell", _box(F.col("place"), cell)))
-
-    near = _near_cells(points, dims, eps, cell)
-    cells = stage(points.groupBy("cell").agg(F.sum("weight").alias("n")).withColumn("dense", F.col("n") >= min_points))
-    dense = cells.where("dense").select("cell")
-    sparse = stage(points.join(dense, "cell", "left_anti"))
-    ways = sparse.select("x", F.col("cell").alias("a")).join(near, "a")
-    other = points.select(F.col("cell").alias("b"), F.col("x").alias("y"), "weight")
-    within = _apart("x", "y", dims) <= eps
-    counts = ways.where("whole").join(cells.select(F.col("cell").alias("b"), F.col("n").alias("weight")), "b").select("x", "weight")
-    counts = counts.unionByName(ways.where("not whole").join(other, "b").where(within).select("x", "weight"))
-    core = counts.groupBy("x").agg(F.sum("weight").alias("n")).where(F.col("n") >= min_points).select("x")
-    core = stage(sparse.join(core, "x").select("x", "cell").unionByName(points.join(dense, "cell").select("x", "cell")))
-
-    held = stage(core.select("cell").distinct())
-    end = lambda name: held.select(F.col("cell").alias(name))
-    linked = stage(near.where("a < b").join(end("a"), "a").join(end("b"), "b"))
-    both = linked.where("not whole").join(dense.select(F.col("cell").alias("a"), F.lit(True).alias("a_dense")), "a", "left").join(
-        dense.select(F.col("cell").alias("b"), F.lit(True).alias("b_dense")), "b", "left")
-    few = both.where("a_dense is null or b_dense is null").select("a", "b")
-    few = few.join(core.select(F.col("cell").alias("a"), "x"), "a").join(
-        core.select(F.col("cell").alias("b"), F.col("x").alias("y")), "b").where(within).select("a", "b")
-    many = _joined_dense(both.where("a_dense and b_dense").select("a", "b"), points, dims, eps, cell)
-    edges = linked.where("whole").select("a", "b").unionByName(few).unionByName(many).distinct()
-    edges = stage(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    roots = least_reachable(held.withColumnRenamed("cell", "node"), edges)
+    points = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("weight"))
+    points = stage(_blocks(stage(points.withColumn("id", F.monotonically_increasing_id())), cols))
+
+    def count(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        weight = right["weight"].to_numpy()
+        sums = [near @ weight for _, near in _tiles(left, right, cols, eps)]
+        return pd.DataFrame({"id": left["id"], "n": np.concatenate([*sums, np.array([], int)])})
+
+    counts = _met(points, cols, eps, count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    points = stage(points.join(counts, "id").withColumn("core", F.col("n") >= min_points).drop("n", "weight"))
+    nodes = _connected(points.where("core"), cols, eps)
+    points = stage(points.join(nodes, "id", "left").withColumn("node", F.coalesce("node", "id")))
+
+    def touch(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        right = right[right["core"]]
+        a, b, core = left["node"].to_numpy(), right["node"].to_numpy(), left["core"].to_numpy()
+        found = []
+        for part, near in _tiles(left, right, cols, eps):
+            i, j = np.nonzero(near)
+            found.append(pd.DataFrame({"a": a[part][i], "core": core[part][i], "b": b[j]}).drop_duplicates())
+        return pd.concat([pd.DataFrame({"a": a[:0], "core": core[:0], "b": b[:0]}), *found]).query("a != b").drop_duplicates()
+
+    links = stage(_met(points, cols, eps, touch, "a long, core boolean, b long").distinct())
+    roots = least_reachable(points.where("core").select("node").distinct(), links.where("core").select("a", "b"))
     numbers = global_rank(roots.select("root").distinct(), [F.col("root")], "cluster")
-    clusters = stage(roots.join(numbers, "root").select(F.col("node").alias("cell"), (F.col("cluster") - 1).cast("int").alias("cluster")))
-
-    edge = stage(ways.join(core.select("x"), "x", "left_anti").join(clusters.select(F.col("cell").alias("b"), "cluster"), "b"))
-    border = edge.where("whole").select("x", "cluster").unionByName(
-        edge.where("not whole").join(core.select(F.col("cell").alias("b"), F.col("x").alias("y")), "b").where(within).select("x", "cluster"))
-    border = border.groupBy("x").agg(F.min("cluster").alias("cluster"))
-    known = core.join(clusters, "cell").select("x", F.lit(True).alias("is_core"), "cluster").unionByName(
-        border.select("x", F.lit(False).alias("is_core"), "cluster"))
-    return rows.join(known, "x", "left").select(
-        *KEYS, F.coalesce("is_core", F.lit(False)).alias("is_core"), F.coalesce("cluster", F.lit(-1)).alias("cluster"))
+    clusters = stage(roots.join(numbers, "root").select("node", (F.col("cluster") - 1).cast("int").alias("cluster")))
+    border = links.where("not core").join(clusters.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
+        F.min("cluster").alias("cluster"))
+    known = points.join(clusters.unionByName(border), "node", "left").select(
+        *cols, F.col("core").alias("is_core"), F.coalesce("cluster", F.lit(-1)).alias("cluster"))
+    return rows.join(known, cols).select(*KEYS, "is_core", "cluster")

@@ -1,8 +1,11 @@
 """Density clusters against brute force."""
 
+import time
+
 import numpy as np
 import pytest
 
+from ledgerlens.operators import density
 from ledgerlens.operators.density import density_clusters
 from ledgerlens.operators.stats import Z_NAMES
 from ledgerlens.plans import clusters
@@ -47,6 +50,26 @@ def test_matches_brute_force(spark, dims):
     assert groups > 1 and noise > 0
 
 
+def test_spread_points_take_no_longer_than_dense_ones(spark):
+    """Hardly any of these points share a cell of the clustering radius, so cells alone save no comparison."""
+    points = np.random.default_rng(5).normal(0, 1, (8000, 8))
+    began = time.monotonic()
+    found = run(spark, points)
+    assert time.monotonic() - began < 60
+    some = np.arange(0, len(points), 40)
+    near = np.sqrt(((points[some, None] - points[None]) ** 2).sum(axis=2)) <= 0.5
+    assert [found[i][0] for i in some] == (near.sum(axis=1) >= 10).tolist()
+
+
+@pytest.mark.parametrize("block", [64, 500])
+def test_many_blocks(spark, monkeypatch, block):
+    monkeypatch.setattr(density, "BLOCK", block)
+    rng = np.random.default_rng(block)
+    points = np.concatenate([rng.normal(c, s, (n, 3)) for c, s, n in ((0, 0.3, 900), (2.5, 0.6, 500), (-3, 2.0, 300))])
+    groups, noise = check(points, run(spark, points))
+    assert groups > 1 and noise > 0
+
+
 def test_company_years(spark, sf001):
     z = {(r.company_id, r.year): [r[c] for c in Z_NAMES] for r in st.standardize(spark, sf001).collect()}
     found = {(r.company_id, r.year): (r.is_core, r.cluster) for r in clusters.density_clusters(spark, sf001).collect()}
