@@ -70,6 +70,17 @@ def test_split_shares_on_large_input(spark):
         assert abs(got["train"] - 0.70) <= 0.02 and abs(got["test"] - 0.15) <= 0.02
 
 
+def test_training_rows_are_made_once(spark, sf0001):
+    """Training rows are read from their own store, not from the balances, and hold the usual features."""
+    rows = le._training_rows(Ledger.of(spark, sf0001), min_n=0)
+    assert not rows.inputFiles()
+    columns = ["filing_id", "code", "depth", "name_length", "nature", "abs_opening", "abs_closing", "keyword_hits"]
+    made = rows.select(*columns)
+    usual = le.account_features(spark, sf0001).join(rows.select(*le.KEY), le.KEY, "left_semi").select(*columns)
+    assert made.count() == usual.count() > 0
+    assert made.exceptAll(usual).isEmpty()
+
+
 def test_text_classifier_laws(spark, sf001):
     out = le.fit_text_classifier(spark, sf001).collect()
     assert out
