@@ -210,7 +210,8 @@ def rerun_year_partition(spark: SparkSession, path: str, year: int = 2020, out:
     out = out or scoped_dir(spark, "balance-sheet-by-year", path)
     full = Ledger.of(spark, path).balance_sheet
     write_table(full, out, partition_by=["year"])
-    one_year = Ledger.of(spark, path, year=year).balance_sheet
+    led = Ledger.of(spark, path, year=year)
+    one_year = led.of_accounts(led.current.select("filing_id")).balance_sheet
     for _ in range(2):
         replace_partition(one_year, out, "year", year)
     return spark.read.parquet(out).select(*full.columns)

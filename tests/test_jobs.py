@@ -7,12 +7,22 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import financials as fin
 from ledgerlens.plans import jobs
+from ledgerlens.plans.ledger import Ledger
 
 
 def _scratch():
     return tempfile.mkdtemp(prefix="ledgerlens-test-")
 
 
+def test_ledger_of_some_filings(spark, sf0001):
+    """One year's balance sheet needs the charts of that year's filings only."""
+    year = Ledger.of(spark, sf0001, year=2020)
+    part = year.of_accounts(year.current.select("filing_id"))
+    filings = {r.filing_id for r in year.current.collect()}
+    assert filings and {r.filing_id for r in part.facts.select("filing_id").distinct().collect()} <= filings
+    assert sorted(part.balance_sheet.collect()) == sorted(year.balance_sheet.collect())
+
+
 def test_rerun_year_partition(spark, sf001):
     out = _scratch() + "/bs"
     stored = jobs.rerun_year_partition(spark, sf001, 2020, out)
