@@ -1,26 +1,21 @@
 """Current filing of each company, period and book, kept as filings arrive.
 
 Filings, balances and accounts arrive together, in partitions named by their
-``arrival``.  Filings are read as a file stream.  Per key, Spark keeps the
-newest filing (greatest received_at, then filing_id) and the number of versions
-seen in checkpointed state (``applyInPandasWithState``), so a late filing of any
-age still updates its key and a restart resumes from the saved progress.
-
-Each micro-batch reads the balances and accounts of its own arrivals only, and
-writes the changed keys to its own folder (the same one if the batch is
-replayed).  A key whose filing stays gets a new count of versions, and keeps its
-totals.  At the end of a run all changes are folded into one row for each key,
-and later runs and readers start from there.
+``arrival``.  Filings are read as a file stream.  Each micro-batch writes one row
+for each key that it holds: the key's newest filing in the batch (greatest
+received_at, then filing_id) with its totals, and the number of filings.  It reads
+the balances and accounts of its own arrivals only, and writes to its own folder
+(the same one if the batch is replayed), so a restart neither loses nor repeats any.
+
+The newest of a key's rows is its current filing, and their numbers add up, so a
+late filing of any age still counts.  At the end of a run all rows are folded into
+one for each key, and later runs and readers start from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, StructType
 
 from ledgerlens.functions.amounts import TOTAL
@@ -28,32 +23,9 @@ from ledgerlens.operators import prepare
 from ledgerlens.sources.tables import SCHEMAS
 
 KEY = ["company_id", "period", "book_id"]
-STATE_SCHEMA = "filing_id long, received_at timestamp, versions int"
-OUT_SCHEMA = ("company_id string, period int, book_id string, filing_id long, received_at timestamp, versions int, "
-              "arrival int")
-BEFORE = -1
 TOTALS = ("assets", "liabilities_equity")
 
 
-def _newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The key's newest filing; its ``arrival`` is ``BEFORE`` unless it came with this batch."""
-    best, versions, arrival = None, 0, BEFORE
-    if state.exists:
-        fid, ts, versions = state.get
-        best = (pd.Timestamp(ts), int(fid))
-    for pdf in batches:
-        versions += len(pdf)
-        for ts, fid, came in zip(pdf["received_at"], pdf["filing_id"], pdf["arrival"]):
-            cand = (pd.Timestamp(ts), int(fid))
-            if best is None or cand > best:
-                best, arrival = cand, int(came)
-    state.update((best[1], best[0].to_pydatetime(), versions))
-    yield pd.DataFrame({
-        "company_id": [key[0]], "period": [key[1]], "book_id": [key[2]], "filing_id": [best[1]],
-        "received_at": [best[0]], "versions": [versions], "arrival": [arrival],
-    })
-
-
 def filing_totals(filings: DataFrame, balances: DataFrame, accounts: DataFrame, filing_rows: int) -> DataFrame:
     """Assets (nature 01) and liabilities plus equity (natures 02, 03) of the given filings' year-end balances."""
     facts = prepare.account_facts(accounts)
@@ -77,23 +49,21 @@ def run_current_filing_stream(spark: SparkSession, source: str, out: str, checkp
     ``source`` holds the folders ``filings``, ``balances`` and ``accounts``, each partitioned by ``arrival``.
     """
     stream = spark.readStream.schema(_arrived("filings")).option("maxFilesPerTrigger", 1).parquet(f"{source}/filings")
-    keyed = stream.select(*KEY, "filing_id", "received_at", "arrival").groupBy(*KEY).applyInPandasWithState(
-        _newest, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.persist()
-        arrivals = [r[0] for r in updates.where(F.col("arrival") != BEFORE).select("arrival").distinct().collect()]
+    def write_batch(filings: DataFrame, batch_id: int) -> None:
+        arrivals = [r[0] for r in filings.select("arrival").distinct().collect()]
         part = lambda name: spark.read.schema(_arrived(name)).parquet(f"{source}/{name}").where(
             F.col("arrival").isin(arrivals)).drop("arrival")
-        fresh = updates.where(F.col("arrival") != BEFORE).select("filing_id", "company_id", "period")
-        totals = filing_totals(fresh, part("balances"), part("accounts"), filing_rows)
-        total = lambda c: F.when(F.col("arrival") != BEFORE, F.coalesce(c, F.lit(0).cast(TOTAL))).alias(c)
-        rows = updates.join(totals, "filing_id", "left").select(
-            *KEY, "filing_id", "received_at", "versions", *map(total, TOTALS))
+        newest = filings.groupBy(*KEY).agg(
+            F.max(F.struct("received_at", "filing_id")).alias("r"), F.count("*").cast("int").alias("versions")).select(
+            *KEY, "r.filing_id", "r.received_at", "versions")
+        totals = filing_totals(newest.select("filing_id", "company_id", "period"), part("balances"), part("accounts"),
+                               filing_rows)
+        rows = newest.join(totals, "filing_id", "left").select(
+            *newest.columns, *[F.coalesce(c, F.lit(0).cast(TOTAL)).alias(c) for c in TOTALS])
         rows.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}/folded=0")
-        updates.unpersist()
 
-    q = keyed.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint) \
+    q = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
     q.awaitTermination()
     _fold(spark, out)
@@ -108,11 +78,10 @@ def _changes(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _latest(changes: DataFrame) -> DataFrame:
-    """One row for each key; its totals come from the last change that brought some."""
-    newest = F.max(F.struct("batch_id", "filing_id", "received_at", "versions")).alias("r")
-    totals = F.max(F.when(F.col("assets").isNotNull(), F.struct("batch_id", *TOTALS))).alias("t")
-    return changes.groupBy(*KEY).agg(newest, totals).select(
-        *KEY, "r.filing_id", "r.received_at", F.col("r.versions").cast("int").alias("versions"), *(f"t.{c}" for c in TOTALS))
+    """One row for each key: its newest filing with that filing's totals, and the number of all its filings."""
+    newest = F.max(F.struct("received_at", "filing_id", *TOTALS)).alias("r")
+    return changes.groupBy(*KEY).agg(newest, F.sum("versions").alias("versions")).select(
+        *KEY, "r.filing_id", "r.received_at", F.col("versions").cast("int").alias("versions"), *(f"r.{c}" for c in TOTALS))
 
 
 def _fold(spark: SparkSession, out: str) -> None:
