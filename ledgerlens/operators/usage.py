@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import TOTAL, debit_signed
+from ledgerlens.functions.distinct import distinct_rows
 from ledgerlens.functions.ranking import top_k_ranked
 
 
@@ -20,7 +21,7 @@ def account_usage(balances: DataFrame, year: int | None = None, min_companies: i
         b = b.where(y == balances.select(F.max(y)).scalar())
     else:
         b = b.where(y == year)
-    d = b.dropDuplicates().withColumn("v", debit_signed("closing", "closing_dc"))
+    d = distinct_rows(b, at_most=balances.count()).withColumn("v", debit_signed("closing", "closing_dc"))
     per_slice = d.groupBy("company_id", "reference_code", "period_end", "filing_id", "sub_period").agg(
         F.sum("v").alias("v"))
     latest = per_slice.groupBy("company_id", "reference_code").agg(
@@ -72,7 +73,7 @@ def search_accounts(accounts: DataFrame, filings: DataFrame, pattern: str, group
                     depth: int | None = None, min_companies: int = 1) -> DataFrame:
     """Accounts whose name or code matches a case-insensitive pattern, with usage facets."""
     rx = "(?i)" + pattern
-    d = accounts.where(F.col("code").isNotNull()).dropDuplicates()
+    d = distinct_rows(accounts.where(F.col("code").isNotNull()), at_most=accounts.count())
     m = d.where(F.col("code").rlike(rx) | F.coalesce(F.col("name").rlike(rx), F.lit(False)))
     j = m.join(filings.select("filing_id", "company_id"), "filing_id")
     g = j.groupBy("code", "name").agg(

@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
 from ledgerlens.functions.amounts import flag_known
+from ledgerlens.functions.distinct import distinct_rows
 from ledgerlens.functions.text import is_blank_or_null_text
 from ledgerlens.operators import quality, validate
 from ledgerlens.operators.clustering import stage
@@ -152,9 +153,10 @@ def _clean(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, Observ
     raw = spark.read.parquet(table_path(path, name))
     check_columns(raw, SCHEMAS[name], name)
     seen = Observation()
+    n = raw.count()
     raw = raw.select(*[f.name for f in SCHEMAS[name].fields]).observe(seen, F.count(F.lit(1)).alias("rows"))
     cond, reason = _quality_rule(name)
-    return stage(raw.distinct().select("*", year_col(), F.when(cond, reason).alias("reason"))), seen
+    return stage(distinct_rows(raw, at_most=n).select("*", year_col(), F.when(cond, reason).alias("reason"))), seen
 
 
 def load_filing_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
