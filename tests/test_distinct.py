@@ -10,7 +10,7 @@ from ledgerlens.sources.tables import SCHEMAS
 N = 20_000
 
 
-@pytest.mark.parametrize("query", [prepare.signed_balances])
+@pytest.mark.parametrize("query", [prepare.signed_balances, prepare.drop_immaterial])
 def test_no_task_holds_a_whole_split(spark, monkeypatch, query):
     monkeypatch.setattr(distinct, "ROWS_PER_TASK", 1000)
     made = {"filing_id": F.col("id"), "closing": F.lit(5), "code": F.when(F.col("id") % 2 == 0, "1.01")}
