@@ -2,6 +2,7 @@
 
 import pytest
 
+from ledgerlens.operators import models
 from ledgerlens.plans import learning as le
 from ledgerlens.plans.ledger import Ledger
 from tests.conftest import assert_same_rows
@@ -138,3 +139,13 @@ def test_risk_models(spark, sf001, fn):
     rows = fn(spark, sf001).collect()
     assert rows
     assert all(0 <= r.probability <= 1 for r in rows)
+
+
+def test_models_are_fitted_in_tasks_of_many_rows(spark, monkeypatch):
+    class Pipeline:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    monkeypatch.setattr(models, "TRAINING_ROWS_PER_TASK", 100)
+    rows = spark.range(250, numPartitions=40).selectExpr("if(id % 2 = 0, 'a', 'b') as target")
+    assert models.LabelledModel.fit(Pipeline(), rows).model == (3, 250)
