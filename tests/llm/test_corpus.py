@@ -1,5 +1,6 @@
 """Vectors, quality, mixing, token files and the stages together, on small rows made up for the tests."""
 
+import random
 import os
 
 import numpy as np
@@ -98,6 +99,22 @@ def test_stage_output_meets_target_shares_without_weights(spark):
     assert sum(counts.values()) == pytest.approx(mixing.KEEP * len(rows), rel=0.02)
 
 
+def test_words_are_encoded_once_beside_any_mark():
+    from tokenizers import Tokenizer
+
+    with open(token_files.default_tokenizer(), encoding="utf-8") as f:
+        definition = f.read()
+    plain, encode, draw = Tokenizer.from_str(definition), token_files.Encoder(definition), random.Random(1)
+    encode("A house, a house. A house!")
+    assert " house" in encode
+    # Made-up texts of parts that pre-tokenizers treat differently.
+    parts = ["a", "B", "é", "ª", "÷", "ā", "中", "\u0301", "1", "²", " ", "  ", "\n", "\n\n", "\t", "\r", ",", ".", "'", "'s", "'ll",
+             "!", "-", "_", "<|endoftext|>", "\u00a0", "\u3000", " the", " and", "🙂", "\x00", "\x1c", "\x85"]
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
