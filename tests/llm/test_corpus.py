@@ -115,6 +115,22 @@ def test_words_are_encoded_once_beside_any_mark():
         assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_long_texts_are_encoded_in_small_batches(spark, monkeypatch):
+    def rows_of_batches(_):
+        def run(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist([{"n_docs": len(batch)}], types)
+        return run
+
+    types = token_files._TYPES
+    monkeypatch.setattr(token_files, "_encode", rows_of_batches)
+    docs = spark.range(40, numPartitions=1).selectExpr("id as doc_id", "repeat('word ', 200000) as text")
+    folder = new_folder(docs, "test-batches")
+    token_files.write_tokens(docs, folder, token_files.default_tokenizer())
+    sizes = [r.n_docs for r in spark.read.parquet(folder).select("n_docs").collect()]
+    assert sum(sizes) == 40 and max(sizes) <= 10
+
+
 def test_token_files_round_trip(spark):
     from tokenizers import Tokenizer
 
